@@ -20,6 +20,42 @@ from civicspark.session import new_output_dir, read_table
 from civicspark.sources import tables as sink
 
 
+# DuckDB SQL over the raw tables stating what three budget reports return;
+# tests compare the Spark jobs with it. WS is the outer white space class.
+_WS = r"[\x{09}-\x{0d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_BUDGET_LINES_SQL = f"""
+WITH t AS (
+  SELECT regexp_replace(anio, '[^0-9]', '', 'g') AS y,
+         regexp_replace(coalesce(des_capitulo, ''), '^{_WS}+|{_WS}+$', '', 'g') AS des_capitulo,
+         regexp_replace(credito_total, '^{_WS}+|{_WS}+$', '', 'g') AS s
+  FROM {{table}}),
+p AS (
+  SELECT CASE WHEN y <> '' THEN TRY_CAST(y AS INTEGER) END AS anio, des_capitulo, s,
+         replace(replace(s, '.', ''), ',', '.') AS r
+  FROM t),
+lines AS (
+  SELECT anio, des_capitulo,
+         CASE WHEN s IS NULL OR s = '' OR upper(s) IN ('NA', 'NULL') THEN NULL
+              WHEN regexp_full_match(r, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(r AS DECIMAL(19,2)) END AS credito_total
+  FROM p)"""
+
+EXPENSES_BY_YEAR_SQL = _BUDGET_LINES_SQL.replace("{table}", "expense_rows") + """
+SELECT anio, CAST(sum(credito_total) AS DECIMAL(29,2)) AS total_gastos
+FROM lines WHERE anio IS NOT NULL GROUP BY anio ORDER BY anio"""
+
+REVENUES_BY_YEAR_SQL = _BUDGET_LINES_SQL.replace("{table}", "revenue_rows") + """
+SELECT anio, CAST(sum(credito_total) AS DECIMAL(29,2)) AS total_ingresos
+FROM lines WHERE anio IS NOT NULL GROUP BY anio ORDER BY anio"""
+
+TOP_CHAPTERS_SQL = _BUDGET_LINES_SQL.replace("{table}", "expense_rows") + """,
+totals AS (
+  SELECT des_capitulo, CAST(sum(credito_total) AS DECIMAL(29,2)) AS total
+  FROM lines WHERE des_capitulo <> '' GROUP BY des_capitulo)
+SELECT des_capitulo, total, CAST(total AS DOUBLE) / 1000000 AS total_millones
+FROM totals ORDER BY total DESC NULLS FIRST, des_capitulo LIMIT 10"""
+
+
 class Inputs:
     """Lazy access to the raw tables of one source folder and the loads
     built from them (each built once per job)."""

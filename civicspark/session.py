@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,23 +29,35 @@ def build_session(master: str | None = None, app: str = "civicspark", **conf) ->
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read table `name` stored as `{source}/{name}.parquet`."""
+    ensure_shared_dir(spark)
     return spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet")
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for written tables: the checkpoint folder.
+def ensure_shared_dir(spark: SparkSession) -> str:
+    """The cluster's shared folder for checkpoints and written tables.
 
-    It comes from the session (`spark.checkpoint.dir` or the context's
-    checkpoint folder); jobs never fall back to a machine-local folder.
+    It comes from the session: the context's checkpoint folder, else
+    `spark.checkpoint.dir`. Only a local-mode session (tests, a laptop)
+    with neither set gets a fresh temporary folder; on a cluster the
+    setting is required, never a machine-local folder.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
+        if not path and sc.master.startswith("local"):
+            path = tempfile.mkdtemp(prefix="civicspark-")
+        if not path:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
+        sc.setCheckpointDir(path)
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 
+def shared_dir(spark: SparkSession) -> str:
+    return ensure_shared_dir(spark)
+
+
 def new_output_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
