@@ -41,6 +41,10 @@ GRAPH_TENDER_WORDS = ("software", "informática", "tecnología")
 # Rows per block when dense ids are numbered; bounds the rows one task sorts.
 ID_BLOCK_ROWS = 1 << 20
 
+# Largest side, in rows, that a job broadcasts after counting it; bigger
+# sides are joined by shuffle.
+BROADCAST_MAX_ROWS = 1_000_000
+
 # Default embedding dimension of the code-point encoder, and its name.
 CODEPOINT_DIM = 128
 CODEPOINT_ENCODER = "codepoint"

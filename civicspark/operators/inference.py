@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from civicspark import config as C
 from civicspark.operators.graph_build import TRIPLE_COLUMNS, union_graph
+from civicspark.operators.rows import broadcast_if_small
 
 SUBCLASS = C.RDFS + "subClassOf"
 EQUIVALENT = C.OWL + "equivalentClass"
@@ -48,18 +49,21 @@ def infer_types(triples: DataFrame, max_rounds: int = 50) -> DataFrame:
 
     Direct types come from asserted types and from domain/range axioms
     joined on the predicate; each is then lifted through the closed class
-    hierarchy. Schema tables are small and joined by broadcast.
+    hierarchy. Schema tables are broadcast when a count shows them small,
+    else joined by shuffle.
     """
     closure = class_closure(triples, max_rounds)
     domain = triples.where(F.col("p") == DOMAIN).select(F.col("s").alias("prop"), F.col("o").alias("cls"))
     rng = triples.where(F.col("p") == RANGE).select(F.col("s").alias("prop"), F.col("o").alias("cls"))
     asserted = triples.where(F.col("p") == C.RDF_TYPE).select(F.col("s").alias("x"), F.col("o").alias("cls"))
-    by_domain = triples.join(F.broadcast(domain), F.col("p") == F.col("prop")).select(
+    domain, rng = broadcast_if_small(domain), broadcast_if_small(rng)
+    by_domain = triples.join(domain, F.col("p") == F.col("prop")).select(
         F.col("s").alias("x"), "cls")
     by_range = (triples.where(F.col("o_kind").isin("iri", "bnode"))
-                .join(F.broadcast(rng), F.col("p") == F.col("prop")).select(F.col("o").alias("x"), "cls"))
+                .join(rng, F.col("p") == F.col("prop")).select(F.col("o").alias("x"), "cls"))
     direct = asserted.unionByName(by_domain).unionByName(by_range).distinct()
-    lifted = direct.join(F.broadcast(closure), direct["cls"] == closure["sub"]).select("x", F.col("sup").alias("cls"))
+    closure = broadcast_if_small(closure)
+    lifted = direct.join(closure, direct["cls"] == closure["sub"]).select("x", F.col("sup").alias("cls"))
     types = direct.unionByName(lifted)
     kinds = types.select(
         F.col("x").alias("s"), F.lit(C.RDF_TYPE).alias("p"), F.col("cls").alias("o"),

@@ -70,6 +70,12 @@ def tag_foreign_key(child: DataFrame, child_key: str, parent_keys: DataFrame, pa
     return joined.withColumn(reason_col, reason).drop("_pk", "_hit")
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
+    """`df` marked for broadcast when a count proves it has at most
+    `max_rows` rows; otherwise `df` unchanged, so the join shuffles."""
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def first_half_files(rows: DataFrame) -> DataFrame:
     """Distinct file names whose rank by name is within the first half.
 

@@ -20,41 +20,72 @@ from civicspark.session import new_output_dir, read_table
 from civicspark.sources import tables as sink
 
 
-# DuckDB SQL over the raw tables stating what three budget reports return;
+# DuckDB SQL over the raw tables stating what the budget reports return;
 # tests compare the Spark jobs with it. WS is the outer white space class.
 _WS = r"[\x{09}-\x{0d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-_BUDGET_LINES_SQL = f"""
-WITH t AS (
+
+
+def _budget_lines_sql(table: str, name: str) -> str:
+    """CTEs ending in `name`(anio, des_capitulo, credito_total): the budget
+    lines of `table` read as the loads read them."""
+    return f"""
+{name}_raw AS (
   SELECT regexp_replace(anio, '[^0-9]', '', 'g') AS y,
          regexp_replace(coalesce(des_capitulo, ''), '^{_WS}+|{_WS}+$', '', 'g') AS des_capitulo,
          regexp_replace(credito_total, '^{_WS}+|{_WS}+$', '', 'g') AS s
-  FROM {{table}}),
-p AS (
+  FROM {table}),
+{name}_typed AS (
   SELECT CASE WHEN y <> '' THEN TRY_CAST(y AS INTEGER) END AS anio, des_capitulo, s,
          replace(replace(s, '.', ''), ',', '.') AS r
-  FROM t),
-lines AS (
+  FROM {name}_raw),
+{name} AS (
   SELECT anio, des_capitulo,
          CASE WHEN s IS NULL OR s = '' OR upper(s) IN ('NA', 'NULL') THEN NULL
               WHEN regexp_full_match(r, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
               THEN TRY_CAST(r AS DECIMAL(19,2)) END AS credito_total
-  FROM p)"""
+  FROM {name}_typed)"""
+
+
+_EXPENSES = "WITH" + _budget_lines_sql("expense_rows", "lines")
 
-EXPENSES_BY_YEAR_SQL = _BUDGET_LINES_SQL.replace("{table}", "expense_rows") + """
+EXPENSES_BY_YEAR_SQL = _EXPENSES + """
 SELECT anio, CAST(sum(credito_total) AS DECIMAL(29,2)) AS total_gastos
 FROM lines WHERE anio IS NOT NULL GROUP BY anio ORDER BY anio"""
 
-REVENUES_BY_YEAR_SQL = _BUDGET_LINES_SQL.replace("{table}", "revenue_rows") + """
+REVENUES_BY_YEAR_SQL = "WITH" + _budget_lines_sql("revenue_rows", "lines") + """
 SELECT anio, CAST(sum(credito_total) AS DECIMAL(29,2)) AS total_ingresos
 FROM lines WHERE anio IS NOT NULL GROUP BY anio ORDER BY anio"""
 
-TOP_CHAPTERS_SQL = _BUDGET_LINES_SQL.replace("{table}", "expense_rows") + """,
+TOP_CHAPTERS_SQL = _EXPENSES + """,
 totals AS (
   SELECT des_capitulo, CAST(sum(credito_total) AS DECIMAL(29,2)) AS total
   FROM lines WHERE des_capitulo <> '' GROUP BY des_capitulo)
 SELECT des_capitulo, total, CAST(total AS DOUBLE) / 1000000 AS total_millones
 FROM totals ORDER BY total DESC NULLS FIRST, des_capitulo LIMIT 10"""
 
+FIRST_YEARS_SUMMARY_SQL = _EXPENSES + """
+SELECT anio, count(*) AS registros, CAST(sum(credito_total) AS DECIMAL(29,2)) AS total
+FROM lines WHERE anio IS NOT NULL GROUP BY anio ORDER BY anio LIMIT 5"""
+
+# Each side summed on its own per year, then joined: a year present on
+# either side, 0 where a side is absent or all NULL.
+_BOTH_SIDES = ("WITH" + _budget_lines_sql("expense_rows", "expense_lines") + ","
+               + _budget_lines_sql("revenue_rows", "revenue_lines") + """,
+g AS (SELECT anio, sum(credito_total) AS t FROM expense_lines WHERE anio IS NOT NULL GROUP BY anio),
+i AS (SELECT anio, sum(credito_total) AS t FROM revenue_lines WHERE anio IS NOT NULL GROUP BY anio),
+both_sides AS (
+  SELECT coalesce(g.anio, i.anio) AS anio,
+         CAST(coalesce(g.t, 0) AS DECIMAL(29,2)) AS total_gastos,
+         CAST(coalesce(i.t, 0) AS DECIMAL(29,2)) AS total_ingresos
+  FROM g FULL OUTER JOIN i ON g.anio = i.anio)""")
+
+BUDGET_BY_YEAR_SQL = _BOTH_SIDES + """
+SELECT anio, total_gastos, total_ingresos FROM both_sides ORDER BY anio"""
+
+BUDGET_BALANCE_SQL = _BOTH_SIDES + """
+SELECT anio, total_gastos, total_ingresos,
+       CAST(total_ingresos - total_gastos AS DECIMAL(30,2)) AS balance
+FROM both_sides ORDER BY anio"""
 
 class Inputs:
     """Lazy access to the raw tables of one source folder and the loads
