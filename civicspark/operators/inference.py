@@ -76,7 +76,9 @@ def same_as_closure(triples: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(iri, canonical_iri): the smallest IRI of each sameAs-connected group.
 
     Label propagation: every node starts with its own IRI and repeatedly
-    takes the smallest label among its neighbours. Each round's labels are
+    takes the smallest label among its neighbours and its label's label.
+    Labels are always members of the node's group, so at the fixed point
+    each group carries its smallest member. Each round's labels are
     checkpointed (reliable checkpoint in the shared folder), so lineage
     stays one round deep and a lost executor recomputes one round at most.
     """
@@ -87,8 +89,13 @@ def same_as_closure(triples: DataFrame, max_rounds: int = 100) -> DataFrame:
     for _ in range(max_rounds):
         proposed = (edges.join(labels, edges["o"] == labels["iri"])
                     .groupBy(edges["s"].alias("iri")).agg(F.min("label").alias("cand")))
-        nxt = (labels.join(proposed, "iri", "left")
-               .select("iri", F.least("label", F.coalesce("cand", "label")).alias("label"))
+        stepped = (labels.join(proposed, "iri", "left")
+                   .select("iri", F.least("label", F.coalesce("cand", "label")).alias("label")))
+        # Pointer jumping: also take the label's own label, so a long chain
+        # closes in about log2(length) rounds instead of one per hop.
+        hop = stepped.select(F.col("iri").alias("_via"), F.col("label").alias("_far"))
+        nxt = (stepped.join(hop, stepped["label"] == hop["_via"], "left")
+               .select("iri", F.least("label", F.coalesce("_far", "label")).alias("label"))
                .checkpoint(eager=True))
         changed = nxt.join(labels.withColumnRenamed("label", "old"), "iri").where(F.col("label") != F.col("old"))
         labels = nxt

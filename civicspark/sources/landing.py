@@ -196,6 +196,9 @@ def land_archives(landed: DataFrame, batch: int) -> DataFrame:
 
 BOM = bytes([0xEF, 0xBB, 0xBF])
 
+# Most parsed records held before an Arrow batch is handed back to Spark.
+BATCH_ROWS = 10_000
+
 
 def detect_encoding(content: Column) -> tuple[Column, Column]:
     """(encoding, has_bom): UTF-8 when the bytes after an optional BOM are
@@ -238,9 +241,9 @@ def _parse_csv(columns: list[str]):
                     for c, p in zip(columns, pos):
                         v = record[p] if p is not None and p < len(record) else None
                         out[c].append(v if v != "" else None)
-                if len(out["src_row"]) >= 10000:
-                    yield pa.RecordBatch.from_pydict(out, schema=schema)
-                    out = {n: [] for n in names}
+                    if len(out["src_row"]) >= BATCH_ROWS:
+                        yield pa.RecordBatch.from_pydict(out, schema=schema)
+                        out = {n: [] for n in names}
             yield pa.RecordBatch.from_pydict(out, schema=schema)
     return parse
 
