@@ -82,6 +82,16 @@ def build_graph(gi: GraphInputs, row_filter=None) -> DataFrame:
     return gb.union_graph(parts)
 
 
+# Schema of a stored graph folder: the triple columns plus the folder key.
+STORED_GRAPH_DDL = gb.TRIPLE_DDL + ", pk string"
+
+
+def read_graph(spark: SparkSession, path: str) -> DataFrame:
+    """The triples stored at `path`, read with the fixed schema, so a graph
+    that holds no triples yet reads as empty."""
+    return spark.read.schema(STORED_GRAPH_DDL).parquet(path).select(*gb.TRIPLE_COLUMNS)
+
+
 def store_graph(triples: DataFrame, path: str) -> None:
     """Write a triple table partitioned by predicate key."""
     triples.withColumn("pk", gb.predicate_key(F.col("p"))).write.mode("overwrite").partitionBy("pk").parquet(path)
@@ -94,7 +104,7 @@ def stored_graph(spark: SparkSession, source: str) -> DataFrame:
         path = new_output_dir(spark, "graph")
         store_graph(build_graph(GraphInputs(spark, source)), path)
         _STORED[key] = path
-    return spark.read.parquet(_STORED[key])
+    return spark.read.schema(STORED_GRAPH_DDL).parquet(_STORED[key])
 
 
 def _triples_only(df: DataFrame) -> DataFrame:
@@ -187,7 +197,7 @@ def graph_append_to(spark: SparkSession, path: str, new: DataFrame) -> DataFrame
     (NULL-safe equality on the six key columns); create it when absent."""
     new = new.select(*gb.TRIPLE_COLUMNS).dropDuplicates(list(gb.TRIPLE_KEY))
     try:
-        stored = spark.read.parquet(path).select(*gb.TRIPLE_COLUMNS)
+        stored = read_graph(spark, path)
     except Exception:
         stored = None
     if stored is None:
@@ -196,7 +206,7 @@ def graph_append_to(spark: SparkSession, path: str, new: DataFrame) -> DataFrame
         cond = reduce(lambda a, b: a & b, [new[c].eqNullSafe(stored[c]) for c in gb.TRIPLE_KEY])
         fresh = new.join(stored, cond, "left_anti")
         fresh.withColumn("pk", gb.predicate_key(F.col("p"))).write.mode("append").partitionBy("pk").parquet(path)
-    return spark.read.parquet(path).select(*gb.TRIPLE_COLUMNS)
+    return read_graph(spark, path)
 
 
 def graph_append(spark, source):

@@ -26,6 +26,8 @@ from civicspark.sources import landing as L
 LANDED_SCHEMA = "path string, modificationTime timestamp, length long, content binary, landing_batch int"
 
 EXPENSE_STREAM_COLUMNS = ["src_file", "src_row", "cod_universidad", "anio", "des_capitulo", "credito_total"]
+EXPENSE_STREAM_DDL = ("src_file string, src_row long, cod_universidad string, anio int, des_capitulo string, "
+                      "credito_total decimal(19,2), stream_batch long")
 
 
 def landed_csv_files(listing: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def start_expense_file_load(spark: SparkSession, listing_dir: str, table: str, c
 
 
 def read_expense_stream_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*EXPENSE_STREAM_COLUMNS)
+    return spark.read.schema(EXPENSE_STREAM_DDL).parquet(table).select(*EXPENSE_STREAM_COLUMNS)
 
 
 def start_graph_update(spark: SparkSession, rows_dir: str, graph: str, checkpoint: str, owner_nif: str,
