@@ -117,12 +117,24 @@ class Inputs:
     def revenues(self) -> DataFrame:
         return loads.load_revenues(self.raw("revenue_rows"))
 
+    def expense_lines(self) -> DataFrame:
+        """Every cleaned expense row without ids: what the loaded table holds,
+        minus the numbering, which sums and counts never need."""
+        return loads.clean_budget(self.raw("expense_rows"))
+
+    def revenue_lines(self) -> DataFrame:
+        return loads.clean_budget(self.raw("revenue_rows"))
+
     def calls(self) -> DataFrame:
         return loads.load_calls(self.raw("call_rows"))
 
     def grants(self) -> DataFrame:
         return loads.load_grants(self.raw("grant_rows"), self.calls())[0]
 
+    def grant_lines(self) -> DataFrame:
+        """The kept grants without ids (same rows as `grants()`)."""
+        return loads.tag_grants(self.raw("grant_rows"), self.calls()).where(F.col("reason").isNull())
+
     def tenders(self) -> DataFrame:
         return loads.load_tenders(self.raw("tender_rows"), self.owner_nif)
 
@@ -131,6 +143,12 @@ class Inputs:
                 "PRESUPUESTO_INGRESOS": self.revenues(), "CONVOCATORIA_AYUDA": self.calls(),
                 "AYUDA": self.grants(), "LICITACION": self.tenders()}
 
+    def six_counted(self) -> dict[str, DataFrame]:
+        """The six tables as far as counting their rows needs: the same rows
+        without the dense-id numbering."""
+        return {**self.six_tables(), "PRESUPUESTO_GASTOS": self.expense_lines(),
+                "PRESUPUESTO_INGRESOS": self.revenue_lines(), "AYUDA": self.grant_lines()}
+
 
 # Column cleaning jobs -------------------------------------------------------
 
@@ -270,43 +288,43 @@ def load_relational_tables(spark, source, root: str | None = None, owner_code: s
 # Reports --------------------------------------------------------------------
 
 def table_counts(spark, source):
-    return reports.table_counts(Inputs(spark, source).six_tables())
+    return reports.table_counts(Inputs(spark, source).six_counted())
 
 
 def expenses_by_year(spark, source):
-    return reports.totals_by_year(Inputs(spark, source).expenses(), "total_gastos")
+    return reports.totals_by_year(Inputs(spark, source).expense_lines(), "total_gastos")
 
 
 def revenues_by_year(spark, source):
-    return reports.totals_by_year(Inputs(spark, source).revenues(), "total_ingresos")
+    return reports.totals_by_year(Inputs(spark, source).revenue_lines(), "total_ingresos")
 
 
 def budget_by_year(spark, source):
     inp = Inputs(spark, source)
-    return reports.budget_by_year(inp.expenses(), inp.revenues())
+    return reports.budget_by_year(inp.expense_lines(), inp.revenue_lines())
 
 
 def budget_balance(spark, source):
     inp = Inputs(spark, source)
-    return reports.budget_balance(inp.expenses(), inp.revenues())
+    return reports.budget_balance(inp.expense_lines(), inp.revenue_lines())
 
 
 def balance_by_institution(spark, source):
     inp = Inputs(spark, source)
-    return reports.balance_by_institution(inp.expenses(), inp.revenues())
+    return reports.balance_by_institution(inp.expense_lines(), inp.revenue_lines())
 
 
 def top_chapters(spark, source):
-    return reports.top_chapters(Inputs(spark, source).expenses())
+    return reports.top_chapters(Inputs(spark, source).expense_lines())
 
 
 def first_years_summary(spark, source):
-    return reports.first_years_summary(Inputs(spark, source).expenses())
+    return reports.first_years_summary(Inputs(spark, source).expense_lines())
 
 
 def grants_by_category(spark, source):
     inp = Inputs(spark, source)
-    return reports.grants_by_category(inp.grants(), inp.calls())
+    return reports.grants_by_category(inp.grant_lines(), inp.calls())
 
 
 def top_grants(spark, source):
@@ -316,19 +334,19 @@ def top_grants(spark, source):
 
 def call_grant_coverage(spark, source):
     inp = Inputs(spark, source)
-    return reports.call_grant_coverage(inp.calls(), inp.grants())
+    return reports.call_grant_coverage(inp.calls(), inp.grant_lines())
 
 
 def grant_histogram(spark, source):
-    return reports.grant_histogram(Inputs(spark, source).grants())
+    return reports.grant_histogram(Inputs(spark, source).grant_lines())
 
 
 def grant_describe(spark, source):
-    return reports.grant_describe(Inputs(spark, source).grants())
+    return reports.grant_describe(Inputs(spark, source).grant_lines())
 
 
 def grant_describe_approx(spark, source):
-    return reports.grant_describe(Inputs(spark, source).grants(), approximate=True)
+    return reports.grant_describe(Inputs(spark, source).grant_lines(), approximate=True)
 
 
 def top_tenders(spark, source):
@@ -350,9 +368,9 @@ def tender_keyword_search(spark, source):
 def executive_summary(spark, source):
     inp = Inputs(spark, source)
     return reports.executive_summary(
-        reports.table_counts(inp.six_tables()),
-        reports.budget_by_year(inp.expenses(), inp.revenues()),
-        reports.grants_by_category(inp.grants(), inp.calls()),
+        reports.table_counts(inp.six_counted()),
+        reports.budget_by_year(inp.expense_lines(), inp.revenue_lines()),
+        reports.grants_by_category(inp.grant_lines(), inp.calls()),
         reports.tenders_by_result(inp.tenders()))
 
 
