@@ -275,29 +275,45 @@ def knn_batch(requests: DataFrame, assigned: DataFrame, centroids: DataFrame, de
 
 
 def similar_pairs(corpus: DataFrame, threshold: float = 0.05, id_col: str = "identificador",
-                  column: str = "embedding") -> DataFrame:
+                  column: str = "embedding", dims: int = 4, bound_dims: int = 8) -> DataFrame:
     """Pairs of rows with different ids whose vectors lie within `threshold`.
 
-    Band join: rows are projected onto the corpus's first principal
-    component and cut into cells of width `threshold`. Two vectors within
-    the threshold differ by at most the threshold along any unit direction,
-    so every such pair shares a cell or sits in adjacent cells; only those
-    pairs are compared, and the exact distance decides.
+    Grid band join: rows are projected onto the corpus's first principal
+    components (orthonormal directions) and cut into cells of width
+    `threshold` along the first `dims` of them. Two vectors within the
+    threshold differ by at most the threshold along every unit direction, so
+    their cells differ by at most one step per axis: one side is joined
+    under its own cell, the other under each of its 3^dims neighbouring
+    cells. Before the full distance, the distance between the first
+    `bound_dims` projections, a lower bound of the true distance, drops
+    most candidates cheaply; the exact distance decides the rest.
     """
+    from itertools import product
+
     from pyspark.ml.feature import PCA
     from pyspark.ml.functions import array_to_vector, vector_to_array
 
     # Materialized once: the PCA fit and both join sides read it.
     vecs = corpus.where(F.col(column).isNotNull()).select(id_col, column).checkpoint(eager=True)
+    first = vecs.select(F.size(column).alias("n")).first()
+    if first is None:
+        return vecs.sparkSession.createDataFrame([], f"id_a {dict(vecs.dtypes)[id_col]}, "
+                                                     f"id_b {dict(vecs.dtypes)[id_col]}, distance double")
+    k = max(1, min(max(dims, bound_dims), first["n"]))
+    grid = min(dims, k)
     feats = vecs.withColumn("_f", array_to_vector(F.col(column)))
-    pca = PCA(k=1, inputCol="_f", outputCol="_p").fit(feats)
-    projected = pca.transform(feats).select(id_col, column, vector_to_array("_p")[0].alias("_x"))
-    cells = projected.withColumn("_cell", F.floor(F.col("_x") / F.lit(threshold)).cast("long"))
-    left = cells.select(F.col(id_col).alias("id_a"), F.col(column).alias("va"), "_cell")
-    right = cells.select(F.col(id_col).alias("id_b"), F.col(column).alias("vb"),
-                         F.explode(F.array(F.col("_cell"), F.col("_cell") - 1)).alias("_cell"))
+    pca = PCA(k=k, inputCol="_f", outputCol="_p").fit(feats)
+    projected = pca.transform(feats).select(id_col, column, vector_to_array("_p").alias("_x"))
+    cells = projected.select(id_col, column, "_x", F.transform(
+        F.slice("_x", 1, grid), lambda x: F.floor(x / F.lit(threshold)).cast("long")).alias("_cell"))
+    offsets = F.array(*[F.array(*[F.lit(d) for d in off]) for off in product((-1, 0, 1), repeat=grid)])
+    left = cells.select(F.col(id_col).alias("id_a"), F.col(column).alias("va"), F.col("_x").alias("xa"), "_cell")
+    right = cells.select(F.col(id_col).alias("id_b"), F.col(column).alias("vb"), F.col("_x").alias("xb"),
+                         F.explode(F.transform(offsets, lambda off: F.zip_with(
+                             F.col("_cell"), off, lambda c, d: c + d))).alias("_cell"))
     pairs = left.join(right, "_cell").where(F.col("id_a") != F.col("id_b"))
-    close = pairs.withColumn("distance", l2_distance("va", "vb")).where(F.col("distance") <= F.lit(threshold))
+    near = pairs.where(l2_distance("xa", "xb") <= F.lit(threshold))
+    close = near.withColumn("distance", l2_distance("va", "vb")).where(F.col("distance") <= F.lit(threshold))
     ordered = close.select(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"),
                            "distance")
     return ordered.groupBy("id_a", "id_b").agg(F.min("distance").alias("distance"))
