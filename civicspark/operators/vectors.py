@@ -234,44 +234,87 @@ def knn_ivf(assigned: DataFrame, centroids: DataFrame, query: Column, k: int = 5
     return knn_exact(rows, query, k, id_col, column)
 
 
+def project_components(fit_on: DataFrame, dims: int, column: str = "embedding"):
+    """A function adding `_x`, the projection of `column` onto the first
+    `dims` principal components of `fit_on` (NULL for a NULL vector).
+
+    The components are orthonormal, so the distance between two projections
+    never exceeds the distance between the vectors: a lower bound that
+    costs `dims` products instead of the full dimension.
+    """
+    from pyspark.ml.feature import PCA
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    first = fit_on.where(F.col(column).isNotNull()).select(F.size(column).alias("n")).first()
+    if first is None:
+        return lambda df, col=column: df.withColumn("_x", F.lit(None).cast("array<double>"))
+    feats = fit_on.where(F.col(column).isNotNull()).select(array_to_vector(F.col(column)).alias("_f"))
+    model = PCA(k=max(1, min(dims, first["n"])), inputCol="_f", outputCol="_p").fit(feats)
+
+    def project(df: DataFrame, col: str = column) -> DataFrame:
+        present = model.transform(df.where(F.col(col).isNotNull()).withColumn("_f", array_to_vector(F.col(col))))
+        present = present.withColumn("_x", vector_to_array("_p")).drop("_f", "_p")
+        absent = df.where(F.col(col).isNull()).withColumn("_x", F.lit(None).cast("array<double>"))
+        return present.unionByName(absent)
+    return project
+
+
 def knn_batch(requests: DataFrame, assigned: DataFrame, centroids: DataFrame, default_k: int = 5,
               probes: int | None = 1, id_col: str = "identificador", column: str = "embedding",
-              tiebreak: list[str] | None = None) -> DataFrame:
+              tiebreak: list[str] | None = None, bound_dims: int = 8) -> DataFrame:
     """Per request, the k nearest rows among candidate lists.
 
     `requests` has request_id, query (vector) and k. With `probes` set, the
-    candidates are the rows of that many nearest lists (approximate). With
-    `probes=None` the search is exact: a first pass over the nearest list
-    gives each request a k-th distance D; the second pass takes every list
-    whose lower bound d(query, centroid) - radius is at most D, which
-    provably holds all true neighbours.
+    candidates are the rows of that many nearest lists (approximate).
+
+    With `probes=None` the search is exact. Rows and queries are projected
+    onto the first `bound_dims` principal components, whose distance is a
+    lower bound of the true one. A first pass takes, in the nearest list,
+    the k rows nearest by projection; the largest true distance among them,
+    D, bounds the k-th neighbour distance from above. The second pass takes
+    every list whose lower bound d(query, centroid) - radius is at most D,
+    and inside it only rows whose projected distance is at most D; the true
+    distance ranks those. Every true neighbour passes both bounds.
     """
     k = F.coalesce(F.col("k"), F.lit(default_k))
     # The per-request centroid distances are materialized (requests x lists
     # values): exploding them straight from the inlined centroid constant
     # makes the optimizer copy that constant into every derived filter.
     req = requests.select("request_id", F.col("query"), k.alias("k"),
-                          _centroid_distances(centroids, F.col("query")).alias("_cd")).checkpoint(eager=True)
-
-    def search(lists: DataFrame) -> DataFrame:
-        cand = lists.join(assigned, "list_id")
+                          _centroid_distances(centroids, F.col("query")).alias("_cd"))
+
+    def search(lists: DataFrame, rows: DataFrame) -> DataFrame:
+        cand = lists.join(rows, "list_id")
+        if "_dk" in cand.columns:
+            lower = l2_distance("_x", "_xq")
+            cand = cand.where(F.col("_dk").isNull() | F.col("_xq").isNull()
+                              | (lower <= F.col("_dk") * F.lit(1 + 1e-9) + F.lit(1e-9)))
         pairs = cand.withColumn("distance", l2_distance(F.col(column), F.col("query")))
         return top_k_per_query(pairs, F.col("k"), id_col, tiebreak)
 
     if probes is not None:
+        req = req.checkpoint(eager=True)
         lists = req.select("request_id", "query", "k", F.explode(F.slice("_cd", 1, probes)).alias("c")) \
             .select("request_id", "query", "k", F.col("c.list_id").alias("list_id"))
-        return search(lists)
-    first = req.select("request_id", "query", "k", F.col("_cd")[0]["list_id"].alias("list_id"))
-    kth = (search(first).groupBy("request_id")
+        return search(lists, assigned)
+
+    project = project_components(assigned, bound_dims, column)
+    rows = project(assigned).checkpoint(eager=True)
+    req = project(req, "query").withColumnRenamed("_x", "_xq").checkpoint(eager=True)
+    first = req.select("request_id", "query", "_xq", "k", F.col("_cd")[0]["list_id"].alias("list_id"))
+    near = (first.join(rows, "list_id").withColumn("_lb", l2_distance("_x", "_xq"))
+            .withColumn("_r", F.row_number().over(Window.partitionBy("request_id").orderBy(
+                F.asc_nulls_last("_lb"), F.col(id_col), *[F.col(c) for c in (tiebreak or [])])))
+            .where(F.col("_r") <= F.col("k")))
+    kth = (near.withColumn("distance", l2_distance(F.col(column), F.col("query"))).groupBy("request_id")
            .agg(F.max("distance").alias("_dk"), F.count(F.lit(1)).alias("_n")))
     bound = (req.join(kth, "request_id", "left")
-             .select("request_id", "query", "k",
+             .select("request_id", "query", "_xq", "k",
                      F.when(F.coalesce(F.col("_n"), F.lit(0)) >= F.col("k"), F.col("_dk")).alias("_dk"),
                      F.explode("_cd").alias("c")))
     lists = bound.where(F.col("_dk").isNull() | (F.col("c.d") - F.col("c.radius") <= F.col("_dk") + F.lit(1e-9))) \
-        .select("request_id", "query", "k", F.col("c.list_id").alias("list_id"))
-    return search(lists)
+        .select("request_id", "query", "_xq", "k", "_dk", F.col("c.list_id").alias("list_id"))
+    return search(lists, rows).drop("_x", "_xq", "_dk")
 
 
 def similar_pairs(corpus: DataFrame, threshold: float = 0.05, id_col: str = "identificador",
