@@ -213,15 +213,49 @@ def _centroid_distances(centroids: DataFrame, query: Column) -> Column:
     return F.array_sort(_scored(centroid_constant(centroids, with_radius=True), query, with_radius=True))
 
 
-def top_k_per_query(pairs: DataFrame, k_col: Column, id_col: str, tiebreak: list[str] | None = None) -> DataFrame:
+def top_k_per_query(pairs: DataFrame, k_col: Column, id_col: str, tiebreak: list[str] | None = None,
+                    order: list[Column] | None = None) -> DataFrame:
     """Rank candidate (query, row) pairs per query and keep the first k.
 
-    `row_number() <= k` lets Spark apply the limit per partition before the
-    shuffle (window group limit), so a query with a huge candidate list is
-    trimmed map-side."""
-    order = [F.asc_nulls_last("distance"), F.col(id_col)] + [F.col(c) for c in (tiebreak or [])]
+    Pairs come from a join on (list_id, _blk). The first k per (block,
+    query) are kept inside the join's own partitions (the window clusters
+    on the join keys plus request_id, so it adds no shuffle); only those
+    few rows per block are shuffled by request_id for the final ranking.
+    A query whose candidates span a hot list thus never ships all of them.
+    """
+    order = order or [F.asc_nulls_last("distance"), F.col(id_col)] + [F.col(c) for c in (tiebreak or [])]
+    local = Window.partitionBy("list_id", "_blk", "request_id").orderBy(*order)
+    kept = pairs.withColumn("_lr", F.row_number().over(local)).where(F.col("_lr") <= k_col).drop("_lr")
     w = Window.partitionBy("request_id").orderBy(*order)
-    return pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k_col)
+    return kept.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k_col)
+
+
+# Most rows of one list joined in one group; a larger list is split into
+# hash blocks, and each request probing it is copied once per block.
+BLOCK_ROWS = 50_000
+
+
+def list_blocks(rows: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """(list_id, _blocks): how many hash blocks each list is split into.
+
+    One row per list, so its size is bounded by the index's `lists`
+    parameter, never by the corpus; it is broadcast to both join sides."""
+    sizes = rows.groupBy("list_id").agg(F.count(F.lit(1)).alias("_n"))
+    return F.broadcast(sizes.select(
+        "list_id", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows))).cast("int").alias("_blocks")))
+
+
+def blocked_rows(rows: DataFrame, blocks: DataFrame, id_col: str, column: str) -> DataFrame:
+    """Rows tagged with their block: a hash of the row's id and vector."""
+    return (rows.join(blocks, "list_id")
+            .withColumn("_blk", F.pmod(F.xxhash64(F.col(id_col), F.col(column)), F.col("_blocks")).cast("int"))
+            .drop("_blocks"))
+
+
+def blocked_probes(lists: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each (request, list) probe copied once per block of the list."""
+    return (lists.join(blocks, "list_id")
+            .withColumn("_blk", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).drop("_blocks"))
 
 
 def knn_ivf(assigned: DataFrame, centroids: DataFrame, query: Column, k: int = 5, probes: int = 1,
@@ -261,7 +295,8 @@ def project_components(fit_on: DataFrame, dims: int, column: str = "embedding"):
 
 def knn_batch(requests: DataFrame, assigned: DataFrame, centroids: DataFrame, default_k: int = 5,
               probes: int | None = 1, id_col: str = "identificador", column: str = "embedding",
-              tiebreak: list[str] | None = None, bound_dims: int = 8) -> DataFrame:
+              tiebreak: list[str] | None = None, bound_dims: int = 8,
+              block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Per request, the k nearest rows among candidate lists.
 
     `requests` has request_id, query (vector) and k. With `probes` set, the
@@ -275,6 +310,10 @@ def knn_batch(requests: DataFrame, assigned: DataFrame, centroids: DataFrame, de
     every list whose lower bound d(query, centroid) - radius is at most D,
     and inside it only rows whose projected distance is at most D; the true
     distance ranks those. Every true neighbour passes both bounds.
+
+    Lists larger than `block_rows` are joined in hash blocks (see
+    `list_blocks`), and each block keeps its own k best before the
+    per-request ranking, so a hot list is spread over many tasks.
     """
     k = F.coalesce(F.col("k"), F.lit(default_k))
     # The per-request centroid distances are materialized (requests x lists
@@ -284,7 +323,7 @@ def knn_batch(requests: DataFrame, assigned: DataFrame, centroids: DataFrame, de
                           _centroid_distances(centroids, F.col("query")).alias("_cd"))
 
     def search(lists: DataFrame, rows: DataFrame) -> DataFrame:
-        cand = lists.join(rows, "list_id")
+        cand = blocked_probes(lists, blocks).join(rows, ["list_id", "_blk"])
         if "_dk" in cand.columns:
             lower = l2_distance("_x", "_xq")
             cand = cand.where(F.col("_dk").isNull() | F.col("_xq").isNull()
@@ -292,20 +331,20 @@ def knn_batch(requests: DataFrame, assigned: DataFrame, centroids: DataFrame, de
         pairs = cand.withColumn("distance", l2_distance(F.col(column), F.col("query")))
         return top_k_per_query(pairs, F.col("k"), id_col, tiebreak)
 
+    blocks = list_blocks(assigned, block_rows)
     if probes is not None:
         req = req.checkpoint(eager=True)
         lists = req.select("request_id", "query", "k", F.explode(F.slice("_cd", 1, probes)).alias("c")) \
             .select("request_id", "query", "k", F.col("c.list_id").alias("list_id"))
-        return search(lists, assigned)
+        return search(lists, blocked_rows(assigned, blocks, id_col, column)).drop("_blk")
 
     project = project_components(assigned, bound_dims, column)
-    rows = project(assigned).checkpoint(eager=True)
+    rows = blocked_rows(project(assigned), blocks, id_col, column).checkpoint(eager=True)
     req = project(req, "query").withColumnRenamed("_x", "_xq").checkpoint(eager=True)
     first = req.select("request_id", "query", "_xq", "k", F.col("_cd")[0]["list_id"].alias("list_id"))
-    near = (first.join(rows, "list_id").withColumn("_lb", l2_distance("_x", "_xq"))
-            .withColumn("_r", F.row_number().over(Window.partitionBy("request_id").orderBy(
-                F.asc_nulls_last("_lb"), F.col(id_col), *[F.col(c) for c in (tiebreak or [])])))
-            .where(F.col("_r") <= F.col("k")))
+    by_bound = [F.asc_nulls_last("_lb"), F.col(id_col)] + [F.col(c) for c in (tiebreak or [])]
+    near = top_k_per_query(blocked_probes(first, blocks).join(rows, ["list_id", "_blk"])
+                           .withColumn("_lb", l2_distance("_x", "_xq")), F.col("k"), id_col, order=by_bound)
     kth = (near.withColumn("distance", l2_distance(F.col(column), F.col("query"))).groupBy("request_id")
            .agg(F.max("distance").alias("_dk"), F.count(F.lit(1)).alias("_n")))
     bound = (req.join(kth, "request_id", "left")
@@ -314,7 +353,7 @@ def knn_batch(requests: DataFrame, assigned: DataFrame, centroids: DataFrame, de
                      F.explode("_cd").alias("c")))
     lists = bound.where(F.col("_dk").isNull() | (F.col("c.d") - F.col("c.radius") <= F.col("_dk") + F.lit(1e-9))) \
         .select("request_id", "query", "_xq", "k", "_dk", F.col("c.list_id").alias("list_id"))
-    return search(lists, rows).drop("_x", "_xq", "_dk")
+    return search(lists, rows).drop("_x", "_xq", "_dk", "_blk")
 
 
 def similar_pairs(corpus: DataFrame, threshold: float = 0.05, id_col: str = "identificador",

@@ -56,11 +56,13 @@ def _requests(spark, arr, n=9):
     return qs, spark.createDataFrame(qs, "request_id int, query array<double>, k int")
 
 
-def test_batch_exact_search_matches_brute_force(spark, corpus):
+@pytest.mark.parametrize("block_rows", [50_000, 3])
+def test_batch_exact_search_matches_brute_force(spark, corpus, block_rows):
+    # block_rows=3 splits every list into many hash blocks.
     df, arr = corpus
     centroids, assigned = V.ivf_build(df, lists=6, seed=1)
     qs, req = _requests(spark, arr)
-    got = V.knn_batch(req, assigned, centroids, probes=None).collect()
+    got = V.knn_batch(req, assigned, centroids, probes=None, block_rows=block_rows).collect()
     by_req = {}
     for r in sorted(got, key=lambda r: (r["request_id"], r["rank"])):
         by_req.setdefault(r["request_id"], []).append(r["identificador"])
@@ -68,6 +70,16 @@ def test_batch_exact_search_matches_brute_force(spark, corpus):
         assert by_req[rid] == _brute(arr, np.array(q), k)
 
 
+def test_blocked_approximate_search_equals_unblocked(spark, corpus):
+    df, arr = corpus
+    centroids, assigned = V.ivf_build(df, lists=4, seed=5)
+    _, req = _requests(spark, arr, 12)
+    cols = ["request_id", "rank", "identificador", "distance"]
+    whole = V.knn_batch(req, assigned, centroids, probes=2).select(*cols)
+    split = V.knn_batch(req, assigned, centroids, probes=2, block_rows=2).select(*cols)
+    assert sorted(whole.collect()) == sorted(split.collect())
+
+
 def test_ivf_lists_hold_every_vector_at_its_nearest_centroid(spark, corpus):
     df, arr = corpus
     centroids, assigned = V.ivf_build(df, lists=5, seed=3)
