@@ -38,7 +38,7 @@ from civicspark.session import new_output_dir
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 3 << 20
 SMALL_LIMIT = 64
 FAMILY_DOCS = 3000
 _EXTRA = 10  # of a hundred shingles, so many more are looked at in step 2

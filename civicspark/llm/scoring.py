@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicspark.llm.exchange import SHARD_KEYS, joined, requests, split, summed
+from civicspark.llm.texts import BLOCK_BYTES as PART_BYTES
 from civicspark.llm.texts import Block
 from civicspark.session import new_output_dir
 
@@ -115,11 +116,16 @@ def _counted(keys: np.ndarray, learn: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all tokens, an end for each text, and their texts."""
-    block = Block(0, data, offsets)
-    starts, ends, at = block.words()
-    n = len(offsets) - 1
-    return (np.concatenate((block.hashes(starts, ends), np.full(n, _END_WORD))),
-            np.concatenate((np.repeat(np.arange(n), np.diff(at)), np.arange(n))))
+    n, first = len(offsets) - 1, 0
+    words, counts = [np.full(n, _END_WORD)], np.zeros(n, dtype=np.int64)
+    while first < n:  # a part at a time, as hashing takes many times the text's memory
+        stop = max(first + 1, int(np.searchsorted(offsets, offsets[first] + PART_BYTES, side="right")) - 1)
+        part = Block(first, data[offsets[first]:offsets[stop]], offsets[first:stop + 1] - offsets[first])
+        starts, ends, at = part.words()
+        words.append(part.hashes(starts, ends))
+        counts[first:stop] = np.diff(at)
+        first = stop
+    return np.concatenate(words), np.concatenate((np.arange(n), np.repeat(np.arange(n), counts)))
 
 
 def _run_counts(row: dict) -> tuple[np.ndarray, np.ndarray]:
