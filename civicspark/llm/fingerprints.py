@@ -50,7 +50,7 @@ def _sections(tree: Column) -> Column:
 
 def paragraphs(tree: Column) -> Column:
     """Distinct paragraph digests of a fingerprint."""
-    leaves = F.regexp_replace(F.substring_index(tree, ":", -1), "[0-9a-f]*=|,", "")
+    leaves = F.array_join(F.transform(_sections(tree), lambda s: F.substring_index(s, "=", -1)), "")
     return F.array_distinct(F.regexp_extract_all(leaves, F.lit(f"([0-9a-f]{{{DIGITS}}})"), F.lit(0)))
 
 
