@@ -37,7 +37,8 @@ def fit_in_one_task(sample: DataFrame, fit: Callable[[pd.DataFrame], bytes]) ->
     """
     def run(batches):
         parts = list(batches)
-        rows = pd.concat(parts) if parts else pd.DataFrame({"doc_id": [], "text": [], "label": []})
-        yield pd.DataFrame({"model": [fit(rows.sort_values(["doc_id", "text"], ignore_index=True))]})
+        if parts:
+            yield pd.DataFrame({"model": [fit(pd.concat(parts).sort_values(["doc_id", "text"], ignore_index=True))]})
 
-    return bytes(sample.repartition(1).mapInPandas(run, "model binary").first()["model"])
+    found = sample.repartition(1).mapInPandas(run, "model binary").first()
+    return bytes(found["model"]) if found else fit(pd.DataFrame({"doc_id": [], "text": [], "label": []}))
