@@ -2,9 +2,8 @@
 
 Both iterate DataFrame joins to a fixed point. The schema side (classes
 and properties) is tiny and closed first; the instance side is then typed
-in one pass of joins against that closed schema. The sameAs closure
-propagates the smallest label along edges, cutting lineage every round by
-checkpointing to the session's shared checkpoint folder.
+in one pass of joins against that closed schema. The sameAs groups are the
+connected components of the links.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicspark import config as C
+from civicspark.operators.components import connected_components
 from civicspark.operators.graph_build import TRIPLE_COLUMNS, union_graph
 from civicspark.operators.rows import broadcast_if_small
 
@@ -23,7 +23,7 @@ RANGE = C.RDFS + "range"
 SAME_AS = C.OWL + "sameAs"
 
 
-def class_closure(triples: DataFrame, max_rounds: int = 50) -> DataFrame:
+def class_closure(triples: DataFrame) -> DataFrame:
     """Pairs (sub, sup) of the reflexive-transitive subclass relation, with
     equivalence as subclass both ways. Runs on the schema triples only."""
     sub = triples.where(F.col("p") == SUBCLASS).select(F.col("s").alias("sub"), F.col("o").alias("sup"))
@@ -32,18 +32,17 @@ def class_closure(triples: DataFrame, max_rounds: int = 50) -> DataFrame:
     edges = edges.distinct().cache()
     closure = edges
     size = closure.count()
-    for _ in range(max_rounds):
-        step = (closure.alias("a").join(edges.alias("b"), F.col("a.sup") == F.col("b.sub"))
+    while True:  # paths double in length each round
+        step = (closure.alias("a").join(closure.alias("b"), F.col("a.sup") == F.col("b.sub"))
                 .select(F.col("a.sub").alias("sub"), F.col("b.sup").alias("sup")))
         nxt = closure.unionByName(step).distinct().cache()
         n = nxt.count()
         if n == size:
             return nxt
         closure, size = nxt, n
-    raise RuntimeError("subclass closure did not converge")
 
 
-def infer_types(triples: DataFrame, max_rounds: int = 50) -> DataFrame:
+def infer_types(triples: DataFrame) -> DataFrame:
     """The input plus every rdf:type implied by domain, range, subclass and
     equivalence axioms (literals are never typed).
 
@@ -52,7 +51,7 @@ def infer_types(triples: DataFrame, max_rounds: int = 50) -> DataFrame:
     hierarchy. Schema tables are broadcast when a count shows them small,
     else joined by shuffle.
     """
-    closure = class_closure(triples, max_rounds)
+    closure = class_closure(triples)
     domain = triples.where(F.col("p") == DOMAIN).select(F.col("s").alias("prop"), F.col("o").alias("cls"))
     rng = triples.where(F.col("p") == RANGE).select(F.col("s").alias("prop"), F.col("o").alias("cls"))
     asserted = triples.where(F.col("p") == C.RDF_TYPE).select(F.col("s").alias("x"), F.col("o").alias("cls"))
@@ -72,33 +71,8 @@ def infer_types(triples: DataFrame, max_rounds: int = 50) -> DataFrame:
     return union_graph([triples.select(*TRIPLE_COLUMNS), kinds])
 
 
-def same_as_closure(triples: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(iri, canonical_iri): the smallest IRI of each sameAs-connected group.
-
-    Label propagation: every node starts with its own IRI and repeatedly
-    takes the smallest label among its neighbours and its label's label.
-    Labels are always members of the node's group, so at the fixed point
-    each group carries its smallest member. Each round's labels are
-    checkpointed (reliable checkpoint in the shared folder), so lineage
-    stays one round deep and a lost executor recomputes one round at most.
-    """
-    links = triples.where((F.col("p") == SAME_AS) & (F.col("o_kind") == "iri")).select("s", "o")
-    edges = links.unionByName(links.select(F.col("o").alias("s"), F.col("s").alias("o"))).distinct()
-    edges = edges.checkpoint(eager=True)
-    labels = edges.select(F.col("s").alias("iri")).distinct().withColumn("label", F.col("iri"))
-    for _ in range(max_rounds):
-        proposed = (edges.join(labels, edges["o"] == labels["iri"])
-                    .groupBy(edges["s"].alias("iri")).agg(F.min("label").alias("cand")))
-        stepped = (labels.join(proposed, "iri", "left")
-                   .select("iri", F.least("label", F.coalesce("cand", "label")).alias("label")))
-        # Pointer jumping: also take the label's own label, so a long chain
-        # closes in about log2(length) rounds instead of one per hop.
-        hop = stepped.select(F.col("iri").alias("_via"), F.col("label").alias("_far"))
-        nxt = (stepped.join(hop, stepped["label"] == hop["_via"], "left")
-               .select("iri", F.least("label", F.coalesce("_far", "label")).alias("label"))
-               .checkpoint(eager=True))
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "iri").where(F.col("label") != F.col("old"))
-        labels = nxt
-        if changed.limit(1).count() == 0:
-            return labels.select("iri", F.col("label").alias("canonical_iri"))
-    raise RuntimeError("sameAs closure did not converge")
+def same_as_closure(triples: DataFrame) -> DataFrame:
+    """(iri, canonical_iri): the smallest IRI of each sameAs-connected group."""
+    links = triples.where((F.col("p") == SAME_AS) & (F.col("o_kind") == "iri"))
+    groups = connected_components(links.select(F.col("s").alias("a"), F.col("o").alias("b")))
+    return groups.select(F.col("node").alias("iri"), F.col("component").alias("canonical_iri"))

@@ -161,3 +161,8 @@ def load_tenders(rows: DataFrame, owner_nif: str, keep_lineage: bool = False) ->
     """Owner tenders, first row per raw identificador (as written), typed."""
     first = keep_first(owner_tenders(rows, owner_nif), ["identificador"])
     return type_tenders(first, keep_lineage)
+
+
+def owner_tag(owner_iri: str) -> str:
+    """Short lower-case name of the owner, as its node's IRI gives it."""
+    return owner_iri[len(config.UNI):].rsplit("-", 1)[0].lower()

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from civicspark.functions.text import strip_ws
 
+# What reports call the loaded tables.
+TABLE_NAMES = {"UNIVERSIDAD": "institutions", "PRESUPUESTO_GASTOS": "expenses", "PRESUPUESTO_INGRESOS": "revenues",
+               "CONVOCATORIA_AYUDA": "calls", "AYUDA": "grants", "LICITACION": "tenders"}
 VIOLATION_COLUMNS = ("tabla", "regla", "columna", "valor", "n")
 
 # Character limits of the typed tables' string columns.
@@ -32,7 +35,7 @@ PRIMARY_KEYS = {
 
 
 def _violations(df: DataFrame, tabla: str, regla: str, columna: str, valor) -> DataFrame:
-    return df.select(F.lit(tabla).alias("tabla"), F.lit(regla).alias("regla"),
+    return df.select(F.lit(TABLE_NAMES[tabla]).alias("tabla"), F.lit(regla).alias("regla"),
                      F.lit(columna).alias("columna"), valor.cast("string").alias("valor"), F.col("n"))
 
 

@@ -6,6 +6,8 @@ every top-k has a total order (explicit NULL placement and tie-breakers).
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from collections.abc import Sequence
 from functools import reduce
 
@@ -152,8 +154,8 @@ def grant_histogram(grants: DataFrame, bins: int = 50) -> DataFrame:
     stats = amounts.agg(F.min("cuantia_total").alias("lo"), F.max("cuantia_total").alias("hi"))
     lo_s = stats.select("lo").scalar()
     hi_s = stats.select("hi").scalar()
-    lo0 = F.when(lo_s == hi_s, lo_s - F.lit(0.5)).otherwise(lo_s)
-    hi0 = F.when(lo_s == hi_s, hi_s + F.lit(0.5)).otherwise(hi_s)
+    lo0 = F.when(lo_s == hi_s, lo_s - F.lit(Decimal("0.5"))).otherwise(lo_s)
+    hi0 = F.when(lo_s == hi_s, hi_s + F.lit(Decimal("0.5"))).otherwise(hi_s)
 
     def cents(c):
         return (c * 100).cast("decimal(38,0)")

@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -62,7 +63,7 @@ def hashing_encoder(dim: int) -> Callable[[list[str]], np.ndarray]:
         for i, t in enumerate(texts):
             padded = f"  {t.lower()} "
             for j in range(len(padded) - 2):
-                h = int.from_bytes(padded[j:j + 3].encode("utf-8")[:8].ljust(8, b"\0"), "little")
+                h = int.from_bytes(padded[j:j + 3].encode("utf-8"), "little")
                 out[i, (h * 0x9E3779B97F4A7C15 >> 7) % dim] += 1.0
             n = np.linalg.norm(out[i])
             if n > 0:
@@ -145,13 +146,15 @@ def ivf_build(corpus: DataFrame, lists: int = 100, seed: int = 42, max_iter: int
         centroids = spark.createDataFrame([(i, c) for i, c in enumerate(centers)],
                                           "list_id int, centroid array<double>")
     assigned = assign_lists(vecs, centroids, column).checkpoint(eager=True)
-    for _ in range(max_iter):
+    cost = math.inf
+    while True:
         centroids = mean_vectors(assigned, column).checkpoint(eager=True)
         nxt = assign_lists(vecs, centroids, column).checkpoint(eager=True)
         moved = (nxt.alias("n").join(assigned.alias("o"), "_rk")
                  .where(F.col("n.list_id") != F.col("o.list_id")).limit(1).count())
-        assigned = nxt
-        if moved == 0:
+        assigned, before = nxt, cost
+        cost = assigned.agg(F.sum(F.col("_d") * F.col("_d"))).first()[0] or 0.0
+        if moved == 0 or cost >= before:  # no gain is left but rounding
             break
     radius = assigned.groupBy("list_id").agg(F.max("_d").alias("radius"))
     centroids = centroids.join(radius, "list_id", "left")

@@ -19,10 +19,10 @@ from civicspark.functions.text import clean_text
 from civicspark.operators import graph_build as gb
 from civicspark.operators import inference
 from civicspark.operators.graph_match import match, optional
-from civicspark.operators.loads import load_expenses, owner_node
+from civicspark.operators.loads import load_expenses, owner_node, owner_tag
 from civicspark.operators.reports import first_years_summary
 from civicspark.operators.rows import first_half_files
-from civicspark.session import new_output_dir, read_table
+from civicspark.session import new_output_dir, path_exists, read_table
 from civicspark.sources import landing
 
 _STORED: dict[tuple[str, str, str], str] = {}
@@ -48,8 +48,7 @@ class GraphInputs:
         return read_table(self.spark, self.source, MAPPINGS[entity])
 
     def owner_tag(self) -> str:
-        short = self.owner_iri[len(C.UNI):].rsplit("-", 1)[0]
-        return short.lower()
+        return owner_tag(self.owner_iri)
 
     def catalog(self, row_tables: dict[str, DataFrame] | None = None) -> DataFrame:
         """Catalog of the landed CSV files plus every file the row tables
@@ -196,16 +195,11 @@ def graph_append_to(spark: SparkSession, path: str, new: DataFrame) -> DataFrame
     """Append to the stored graph at `path` only triples not stored yet
     (NULL-safe equality on the six key columns); create it when absent."""
     new = new.select(*gb.TRIPLE_COLUMNS).dropDuplicates(list(gb.TRIPLE_KEY))
-    try:
+    if path_exists(spark, path):
         stored = read_graph(spark, path)
-    except Exception:
-        stored = None
-    if stored is None:
-        store_graph(new, path)
-    else:
         cond = reduce(lambda a, b: a & b, [new[c].eqNullSafe(stored[c]) for c in gb.TRIPLE_KEY])
-        fresh = new.join(stored, cond, "left_anti")
-        fresh.withColumn("pk", gb.predicate_key(F.col("p"))).write.mode("append").partitionBy("pk").parquet(path)
+        new = new.join(stored, cond, "left_anti")
+    new.withColumn("pk", gb.predicate_key(F.col("p"))).write.mode("append").partitionBy("pk").parquet(path)
     return read_graph(spark, path)
 
 
@@ -220,6 +214,21 @@ def graph_append(spark, source):
     return graph_append_to(spark, path, build_graph(gi))
 
 
+def shape_results(spark, source):
+    """Tender triples made readable: shortened texts, local names for IRIs and
+    placeholders for what is unbound, so that no value is NULL."""
+    def local_name(iri):
+        return F.substring_index(F.substring_index(iri, "#", -1), "/", -1)
+
+    text = F.coalesce("o", F.lit(""))
+    return tender_triples(spark, source).select(
+        F.right("s", F.lit(50)).alias("subject"), local_name(F.col("p")).alias("predicate"),
+        F.left(text, F.lit(50)).alias("object"), F.concat(F.left(text, F.lit(60)), F.lit("...")).alias("etiqueta"),
+        F.coalesce(local_name(F.col("o_datatype")), F.lit("N/A")).alias("tipo"),
+        F.coalesce("o_lang", F.lit("N/A")).alias("idioma"),
+        F.coalesce("o_num", F.lit(0)).cast("decimal(28,10)").alias("valor"))
+
+
 # Pattern queries ------------------------------------------------------------------
 
 ONT, SCHEMA, DCTERMS, RDF_TYPE = C.ONT, C.SCHEMA, C.DCTERMS, C.RDF_TYPE

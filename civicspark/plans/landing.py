@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicspark import config
+from civicspark.operators.loads import owner_node, owner_tag
 from civicspark.session import new_output_dir, read_table
 from civicspark.sources import landing as L
 from civicspark.sources import tables as sink
@@ -68,7 +70,11 @@ def classify_files(spark, source):
     return L.classify_files(landed(spark, source))
 
 
-def dataset_catalog(spark, source, tag: str = "uam"):
+def dataset_catalog(spark, source, tag: str | None = None):
+    """Catalog of the landed CSV files; `tag` names their owner in the dataset
+    ids, by default as the institution register does."""
+    if tag is None:
+        tag = owner_tag(owner_node(read_table(spark, source, "institutions"), config.OWNER_CODE)[1])
     files = landed(spark, source).select("path", L.file_name(F.col("path")).alias("file_name"))
     return L.dataset_catalog(files, tag).select("path", "entity", "fiscal_year", "dataset_id", "keywords",
                                                 "title", "description")

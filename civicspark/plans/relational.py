@@ -273,8 +273,8 @@ def load_relational_tables(spark, source, root: str | None = None, owner_code: s
     version = sink.new_version_id()
     paths = sink.write_version({**tables, "AUDIT": audit_inputs(inp)}, root, version)
     written = {name: spark.read.parquet(paths[name]) for name in tables}
-    violations = quality.check_constraints(written).groupBy("tabla").agg(F.sum("n").alias("v"))
-    counts = reports.table_counts(written)
+    violations = quality.check_constraints(written).groupBy("tabla").agg(F.count(F.lit(1)).alias("v"))
+    counts = reports.table_counts(written).replace(quality.TABLE_NAMES, subset=["tabla"])
     status = counts.join(violations, "tabla", "left").select(
         "tabla", "registros", F.coalesce(F.col("v"), F.lit(0)).cast("bigint").alias("violaciones"))
     rows = status.collect()

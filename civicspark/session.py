@@ -54,10 +54,12 @@ def ensure_shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def shared_dir(spark: SparkSession) -> str:
-    return ensure_shared_dir(spark)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the store that `path` names."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
 
 
 def new_output_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
-    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{ensure_shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"

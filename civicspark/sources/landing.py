@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -89,7 +91,7 @@ def classify_files(landed: DataFrame) -> DataFrame:
             .where(F.col("entity").isNotNull()))
 
 
-def dataset_catalog(files: DataFrame, tag: str = "uam") -> DataFrame:
+def dataset_catalog(files: DataFrame, tag: str) -> DataFrame:
     """Catalog entries for CSV files: entity, fiscal year, ids, keywords.
 
     `files` has `path` and `file_name` columns. The lookup of per-entity
@@ -137,20 +139,21 @@ def _zip_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = {k: [] for k in ("archive", "member_index", "member", "file_name", "length", "content")}
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+            members = []
             try:
                 with zipfile.ZipFile(io.BytesIO(content or b"")) as zf:
                     for i, info in enumerate(zf.infolist()):
                         if info.is_dir() or not info.filename.lower().endswith(".csv"):
                             continue
                         data = zf.read(info)
-                        out["archive"].append(path)
-                        out["member_index"].append(i)
-                        out["member"].append(info.filename)
-                        out["file_name"].append(info.filename.replace("\\", "/").rsplit("/", 1)[-1])
-                        out["length"].append(len(data))
-                        out["content"].append(data)
-            except (zipfile.BadZipFile, OSError, ValueError, EOFError, NotImplementedError, RuntimeError):
+                        name = info.filename.replace("\\", "/").rsplit("/", 1)[-1]
+                        members.append((path, i, info.filename, name, len(data), data))
+            except (zipfile.BadZipFile, OSError, ValueError, EOFError, NotImplementedError, RuntimeError,
+                    zlib.error):
                 continue
+            for member in members:
+                for column, value in zip(out.values(), member):
+                    column.append(value)
         yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
             ("archive", pa.string()), ("member_index", pa.int64()), ("member", pa.string()),
             ("file_name", pa.string()), ("length", pa.int64()), ("content", pa.binary())]))
@@ -229,7 +232,8 @@ def _parse_csv(columns: list[str]):
                 if data.startswith(BOM):
                     data = data[3:]
                 text = data.decode("utf-8" if encoding == "UTF-8" else "latin-1")
-                reader = csv.reader(io.StringIO(text, newline=""))
+                csv.field_size_limit(sys.maxsize)
+                reader = filter(None, csv.reader(io.StringIO(text, newline="")))  # without blank lines
                 header = next(reader, None)
                 if header is None:
                     continue

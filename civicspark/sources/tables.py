@@ -14,13 +14,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicspark.session import path_exists
+
 # Tables partitioned by year on disk, so year filters prune whole folders.
 PARTITION_BY = {"PRESUPUESTO_GASTOS": ["anio"], "PRESUPUESTO_INGRESOS": ["anio"]}
 
 
 def new_version_id() -> str:
     """Version ids sort in creation order."""
-    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -49,10 +51,9 @@ def commit_version(spark: SparkSession, root: str, version: str) -> None:
 
 def published_version(spark: SparkSession, root: str) -> str | None:
     """The newest committed version under `root`, or None."""
-    try:
-        commits = spark.read.parquet(f"{root}/commits/*")
-    except Exception:
+    if not path_exists(spark, f"{root}/commits"):
         return None
+    commits = spark.read.parquet(f"{root}/commits/*")
     row = commits.agg(F.max("version").alias("v")).first()
     return row["v"] if row else None
 
