@@ -69,7 +69,7 @@ def fit_ftrl(sample: pd.DataFrame) -> bytes:
         return np.where(np.abs(z) <= L1, 0.0, (np.sign(z) * L1 - z) / ((BETA + np.sqrt(squares[slots])) / ALPHA + L2))
 
     rows = []
-    for block in blocks(pa.array(sample["text"], type=pa.large_string())):
+    for block in blocks(pa.array(sample["text"].tolist(), type=pa.large_string())):
         slots, at = word_features(block)
         for i in range(len(block)):
             own, counts = np.unique(slots[at[i]:at[i + 1]], return_counts=True)

@@ -136,7 +136,7 @@ def fit_quality(sample: pd.DataFrame) -> bytes:
         return np.append(weights, [1.0, 10.0]).astype("<f4").tobytes()
     held = np.arange(len(labels)) % 5 == 4
     rows, slots, values = [], [], []
-    for block in blocks(pa.array(sample["text"], type=pa.large_string())):
+    for block in blocks(pa.array(sample["text"].tolist(), type=pa.large_string())):
         chars, char_text, words, word_text = _features(block)
         for slot, text in ((chars, char_text), (words, word_text)):
             pair, count = np.unique(text * len(weights) + slot, return_counts=True)
