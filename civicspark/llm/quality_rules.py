@@ -134,30 +134,35 @@ def fit_quality(sample: pd.DataFrame) -> bytes:
     labels = sample["label"].to_numpy(dtype=np.float64)
     if len(set(labels)) < 2:
         return np.append(weights, [1.0, 10.0]).astype("<f4").tobytes()
-    held = np.arange(len(labels)) % 5 == 4
-    rows, slots, values = [], [], []
+    n, held = len(labels), np.arange(len(labels)) % 5 == 4
+    parts = []  # per block: rows, slots and values of its features
     for block in blocks(pa.array(sample["text"].tolist(), type=pa.large_string())):
         chars, char_text, words, word_text = _features(block)
         for slot, text in ((chars, char_text), (words, word_text)):
             pair, count = np.unique(text * len(weights) + slot, return_counts=True)
             own = pair // len(weights)
-            rows.append(own + block.first)
-            slots.append(pair % len(weights))
-            values.append(count / np.bincount(text, minlength=len(block))[own])
-    rows, slots, values = map(np.concatenate, (rows, slots, values))
-    used = ~held[rows]
-    n, fit = len(labels), ~held
+            share = count / np.bincount(text, minlength=len(block))[own]
+            parts.append(((own + block.first).astype(np.int32), (pair % len(weights)).astype(np.int32),
+                          share.astype(np.float32)))
+
+    def margins() -> np.ndarray:
+        out = np.full(n, weights[-1])
+        for rows, slots, values in parts:
+            out += np.bincount(rows, weights=weights[slots] * values, minlength=n)
+        return out
+
+    fit = ~held
     balance = np.where(labels == 1, 0.5 / max(1, (labels[fit] == 1).sum()), 0.5 / max(1, (labels[fit] == 0).sum()))
     seen = np.full(len(weights), 1e-12)
     for _ in range(_EPOCHS):
-        margin = np.bincount(rows, weights=weights[slots] * values, minlength=n) + weights[-1]
-        error = np.where(fit, (_sigmoid(margin) - labels) * balance, 0)
-        step = np.bincount(slots[used], weights=(error[rows] * values)[used], minlength=len(weights))
+        error = np.where(fit, (_sigmoid(margins()) - labels) * balance, 0)
+        step = np.zeros(len(weights))
+        for rows, slots, values in parts:
+            step += np.bincount(slots, weights=error[rows] * values, minlength=len(weights))
         step[-1] = error.sum()
         seen += step * step
         weights -= 0.5 * step / np.sqrt(seen)
-    margin = np.bincount(rows, weights=weights[slots] * values, minlength=n) + weights[-1]
-    return np.append(weights, calibrate(margin[held], labels[held])).astype("<f4").tobytes()
+    return np.append(weights, calibrate(margins()[held], labels[held])).astype("<f4").tobytes()
 
 
 def calibrate(margin: np.ndarray, labels: np.ndarray) -> tuple[float, float]:

@@ -11,7 +11,7 @@ import numpy as np
 import tiktoken
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_CACHED = 400_000
+MAX_CACHED = 200_000
 
 
 class _Chunks(dict):
