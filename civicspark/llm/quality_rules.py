@@ -22,6 +22,7 @@ MIN_PROBABILITY = 0.5
 
 _CHARS, _WORDS = 1 << BITS, 1 << BITS
 _EPOCHS = 40
+_PART = 1 << 20  # features that a step of the fit takes at once
 _REPEAT = np.uint64(1)
 _SYMBOLS = np.zeros(256, dtype=bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
@@ -145,6 +146,9 @@ def fit_quality(sample: pd.DataFrame) -> bytes:
             parts.append(((own + block.first).astype(np.int32), (pair % len(weights)).astype(np.int32),
                           share.astype(np.float32)))
 
+    columns = [np.concatenate(column) for column in zip(*parts)]
+    parts = [[c[i:i + _PART] for c in columns] for i in range(0, len(columns[0]), _PART)]
+
     def margins() -> np.ndarray:
         out = np.full(n, weights[-1])
         for rows, slots, values in parts:
