@@ -10,6 +10,7 @@ of all mappings is the graph.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,10 +59,11 @@ def triple(s, p, o, kind: str = "literal", datatype: str | None = None, lang: st
     return F.when(cond, t)
 
 
-def explode_triples(df: DataFrame, structs: list[Column]) -> DataFrame:
-    """Rows to triples: one array per row, NULL entries dropped, inlined."""
+def explode_triples(df: DataFrame, structs: list[Column], keep: Sequence[str] = ()) -> DataFrame:
+    """Rows to triples: one array per row, NULL entries dropped, inlined.
+    Columns of the rows named in `keep` go with each triple."""
     arr = F.filter(F.array(*structs), lambda x: x.isNotNull())
-    return df.select(F.inline(arr))
+    return df.select(*keep, F.inline(arr))
 
 
 def decimal_lexical(num: Column) -> Column:
@@ -110,7 +112,7 @@ def raw_text(c: str) -> Column:
 
 # Row mappings ---------------------------------------------------------------
 
-def tender_triples(rows: DataFrame, owner_nif: str, owner_iri: str) -> DataFrame:
+def tender_triples(rows: DataFrame, owner_nif: str, owner_iri: str, keep: Sequence[str] = ()) -> DataFrame:
     """Every raw tender lot row (any owner) to up to 15 triples."""
     lot = F.concat(F.lit(C.DATA + "licitacion-"), slug("identificador"), F.lit("-"), slug("lote"))
     awardee = F.concat(F.lit(C.UNI + "empresa-"), slug("identificador_adjudicatario_de_la_licitacion_o_lote"))
@@ -128,7 +130,7 @@ def tender_triples(rows: DataFrame, owner_nif: str, owner_iri: str) -> DataFrame
         triple(lot, C.SCHEMA + "awardee", awardee, "iri"),
         triple(lot, PROVENANCE, distribution_iri("tenders", F.col("src_file")), "iri"),
     ]
-    return explode_triples(rows, structs)
+    return explode_triples(rows, structs, keep)
 
 
 def _owner_link(predicate: str, owner_code: str, owner_iri: str, subject: Column) -> Column:
@@ -298,6 +300,45 @@ def ontology_triples(spark: SparkSession, vocabulary: list[tuple] | None = None)
     return spark.createDataFrame(rows, TRIPLE_DDL)
 
 
+# What a user's vocabulary table may say of a term.
+TERM_TYPES = {"class": "Class", "data": "DatatypeProperty", "object": "ObjectProperty", "ontology": "Ontology"}
+TERM_LINKS = {"subclass_of": C.RDFS + "subClassOf", "equivalent_to": C.OWL + "equivalentClass",
+              "domain": C.RDFS + "domain", "range": C.RDFS + "range"}
+TERM_PREFIXES = {"schema:": C.SCHEMA, "dcat:": C.DCAT, "xsd:": C.XSD}
+
+
+def term_iri(name: Column) -> Column:
+    """IRI of a vocabulary name: known prefixes expand, others are own names."""
+    iri = F.concat(F.lit(C.ONT), name)
+    for prefix, namespace in TERM_PREFIXES.items():
+        iri = F.when(name.startswith(prefix), F.concat(
+            F.lit(namespace), F.substring(name, len(prefix) + 1, 1 << 30))).otherwise(iri)
+    return iri
+
+
+def vocabulary_triples(terms: DataFrame) -> DataFrame:
+    """The triples of a vocabulary table: each row's type, links and label.
+
+    An empty `term` is the vocabulary itself. Values are stripped, and NULL or
+    empty ones give no triple.
+    """
+    def value(column: str) -> Column:
+        return F.nullif(strip_ws(F.col(column)), F.lit(""))
+
+    term = term_iri(F.coalesce(value("term"), F.lit("")))
+    kinds = F.create_map(*[F.lit(x) for kind, name in TERM_TYPES.items() for x in (kind, C.OWL + name)])
+    structs = [triple(term, TYPE, F.try_element_at(kinds, value("kind")), "iri"),
+               *[triple(term, link, term_iri(value(column)), "iri") for column, link in TERM_LINKS.items()],
+               triple(term, C.RDFS + "label", value("label"), lang="es")]
+    return explode_triples(terms, structs)
+
+
+def undefined_terms(triples: DataFrame) -> DataFrame:
+    """Own names that a vocabulary refers to but never gives a type."""
+    named = triples.where((F.col("o_kind") == "iri") & F.col("o").startswith(C.ONT)).select(F.col("o").alias("term"))
+    return named.distinct().join(triples.where(F.col("p") == TYPE).select(F.col("s").alias("term")), "term", "left_anti")
+
+
 def union_graph(parts: list[DataFrame]) -> DataFrame:
     """Set union of triple tables (NULL-safe on every key column)."""
     return reduce(DataFrame.unionByName, [p.select(*TRIPLE_COLUMNS) for p in parts]).dropDuplicates(list(TRIPLE_KEY))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicspark.functions.text import strip_ws
@@ -34,57 +34,45 @@ PRIMARY_KEYS = {
 }
 
 
-def _violations(df: DataFrame, tabla: str, regla: str, columna: str, valor) -> DataFrame:
-    return df.select(F.lit(TABLE_NAMES[tabla]).alias("tabla"), F.lit(regla).alias("regla"),
-                     F.lit(columna).alias("columna"), valor.cast("string").alias("valor"), F.col("n"))
-
-
-def key_violations(df: DataFrame, tabla: str, column: str, rule: str) -> list[DataFrame]:
-    """NULL keys (one row, valor NULL) and repeated keys (one row per value)."""
-    nulls = df.where(F.col(column).isNull()).agg(F.count(F.lit(1)).alias("n")).where("n > 0")
-    dups = (df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-            .where("n > 1"))
-    return [_violations(nulls, tabla, "not_null", column, F.lit(None)),
-            _violations(dups, tabla, rule, column, F.col(column))]
-
+# Columns that refer to a parent table, and the parent's table and column.
+PARENTS = {
+    "cod_universidad": ("UNIVERSIDAD", "cod_universidad"),
+    "cod_convocatoria_ayuda": ("CONVOCATORIA_AYUDA", "cod_convocatoria"),
+    "nif_oc": ("UNIVERSIDAD", "nifoc"),
+}
 
-def fk_violations(child: DataFrame, tabla: str, column: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    """Child values absent from the parent, with their row counts."""
-    keys = parent.select(F.col(parent_col).alias(column)).distinct()
-    missing = (child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
-               .groupBy(column).agg(F.count(F.lit(1)).alias("n")))
-    return _violations(missing, tabla, "fk", column, F.col(column))
 
+def checked_values(df: DataFrame, tabla: str) -> DataFrame:
+    """(tabla, regla, columna, valor, n): every key, every reference to a parent
+    and every text over its limit, with its row count, in one pass."""
+    def entry(column: str, rule: Column, when: Column | None = None) -> Column:
+        found = F.struct(rule.alias("regla"), F.lit(column).alias("columna"), F.col(column).cast("string").alias("valor"))
+        return found if when is None else F.when(when, found)
 
-def length_violations(df: DataFrame, tabla: str, limits: dict[str, int]) -> list[DataFrame]:
-    out = []
-    for column, limit in limits.items():
-        bad = (df.where(F.char_length(F.col(column)) > limit).groupBy(column)
-               .agg(F.count(F.lit(1)).alias("n")))
-        out.append(_violations(bad, tabla, "length", column, F.col(column)))
-    return out
+    keys = {PRIMARY_KEYS[tabla]: "pk"} | ({"nifoc": "unique"} if tabla == "UNIVERSIDAD" else {})
+    entries = [entry(c, F.when(F.col(c).isNull(), "not_null").otherwise(rule)) for c, rule in keys.items()]
+    entries += [entry(c, F.lit("fk"), F.col(c).isNotNull()) for c, (parent, _) in PARENTS.items()
+                if c in df.columns and parent != tabla]
+    entries += [entry(c, F.lit("length"), F.char_length(c) > limit) for c, limit in LENGTH_LIMITS[tabla].items()]
+    values = df.select(F.inline(F.filter(F.array(*entries), lambda e: e.isNotNull())))
+    return values.groupBy("regla", "columna", "valor").agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit(TABLE_NAMES[tabla]).alias("tabla"), "*")
 
 
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per violated (tabla, regla, columna, valor) with its row count.
 
     `tables` maps UNIVERSIDAD, PRESUPUESTO_GASTOS, PRESUPUESTO_INGRESOS,
-    CONVOCATORIA_AYUDA, AYUDA and LICITACION to the loaded DataFrames.
-    No rows means the load may be published.
+    CONVOCATORIA_AYUDA, AYUDA and LICITACION to the loaded DataFrames. Each is
+    read once, and parents once more for their keys. References are counted
+    before they meet the parents. No rows means the load may be published.
     """
-    parts: list[DataFrame] = []
-    for tabla, pk in PRIMARY_KEYS.items():
-        parts += key_violations(tables[tabla], tabla, pk, "pk")
-    parts += key_violations(tables["UNIVERSIDAD"], "UNIVERSIDAD", "nifoc", "unique")
-    inst = tables["UNIVERSIDAD"]
-    for tabla in ("PRESUPUESTO_GASTOS", "PRESUPUESTO_INGRESOS", "CONVOCATORIA_AYUDA", "AYUDA"):
-        parts.append(fk_violations(tables[tabla], tabla, "cod_universidad", inst, "cod_universidad"))
-    parts.append(fk_violations(tables["AYUDA"], "AYUDA", "cod_convocatoria_ayuda",
-                               tables["CONVOCATORIA_AYUDA"], "cod_convocatoria"))
-    parts.append(fk_violations(tables["LICITACION"], "LICITACION", "nif_oc", inst, "nifoc"))
-    for tabla, limits in LENGTH_LIMITS.items():
-        parts += length_violations(tables[tabla], tabla, limits)
-    return reduce(DataFrame.unionByName, parts)
+    counted = reduce(DataFrame.unionByName, [checked_values(tables[t], t) for t in PRIMARY_KEYS])
+    suspects = counted.where(~F.col("regla").isin("pk", "unique") | (F.col("n") > 1))
+    parents = reduce(DataFrame.unionByName, [
+        tables[table].select(F.lit("fk").alias("regla"), F.lit(c).alias("columna"), F.col(key).alias("valor"))
+        for c, (table, key) in PARENTS.items()])
+    return suspects.join(parents, ["regla", "columna", "valor"], "left_anti").select(*VIOLATION_COLUMNS)
 
 
 def load_audit(call_rows: DataFrame, calls_kept: DataFrame, grants_tagged: DataFrame,

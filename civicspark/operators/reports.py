@@ -86,6 +86,44 @@ def balance_by_institution(expenses: DataFrame, revenues: DataFrame) -> DataFram
                          (ti - tg).alias("balance"))
 
 
+def version_totals(rows: DataFrame) -> DataFrame:
+    """(editor, ejercicio, fichero, total): the file that counts for each
+    publisher and fiscal year, and the sum of its totals.
+
+    Both are read from the file name. A closing budget counts before a modified
+    one, that before an initial one, and among several the largest name. Rows
+    that repeat a file's row number count once.
+    """
+    escaped = F.replace(F.col("src_file"), F.lit("+"), F.lit("%2B"))  # a plus sign stands for itself
+    name = F.lower(F.coalesce(F.try_url_decode(escaped), F.col("src_file")))
+    rank = F.when(name.contains("cierre"), 3).when(name.contains("modificado"), 2).when(name.contains("inicial"), 1)
+    chosen = (
+        rows.where(F.col("src_file").isNotNull()).select("src_file").distinct()
+        .groupBy(F.regexp_extract(name, "^([^-_]*)", 1).alias("editor"),
+                 F.coalesce(F.nullif(F.regexp_extract(name, "([0-9]{4})", 1), F.lit("")), F.lit("2023")).alias("ejercicio"))
+        .agg(F.max(F.struct(F.coalesce(rank, F.lit(0)).alias("rank"), "src_file")).alias("best"))
+        .select("editor", "ejercicio", F.col("best.src_file").alias("src_file")))
+    totals = (
+        rows.select("src_file", "src_row", parse_eu_amount("credito_total").alias("amount"))
+        .join(chosen.select("src_file"), "src_file", "left_semi")
+        .groupBy("src_file", "src_row").agg(F.max("amount").alias("amount"))
+        .groupBy("src_file").agg(F.sum("amount").alias("total")))
+    return chosen.join(totals, "src_file").select(
+        "editor", "ejercicio", F.col("src_file").alias("fichero"), F.col("total").cast(MONEY_SUM).alias("total"))
+
+
+def balance_single_version(expense_rows: DataFrame, revenue_rows: DataFrame) -> DataFrame:
+    """Revenue minus expense per publisher and fiscal year, from one file a side."""
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return version_totals(rows).withColumnsRenamed({"fichero": f"fichero_{name}", "total": f"total_{name}"})
+
+    zero = F.lit(0).cast(MONEY_SUM)
+    spent, earned = F.coalesce("total_gastos", zero), F.coalesce("total_ingresos", zero)
+    return side(expense_rows, "gastos").join(side(revenue_rows, "ingresos"), ["editor", "ejercicio"], "full").select(
+        "editor", "ejercicio", "fichero_gastos", "fichero_ingresos", spent.alias("total_gastos"),
+        earned.alias("total_ingresos"), (earned - spent).alias("balance"))
+
+
 def top_chapters(expenses: DataFrame, k: int = 10) -> DataFrame:
     """Top chapters by summed total (NULL totals first), also in millions."""
     agg = (expenses.where(F.col("des_capitulo") != "").groupBy("des_capitulo")

@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,6 +73,14 @@ def hashing_encoder(dim: int) -> Callable[[list[str]], np.ndarray]:
     return encode
 
 
+def character_encoder(dim: int) -> Callable[[list[str]], np.ndarray]:
+    """A stand-in encoder that counts characters by code point modulo `dim`."""
+    def encode(texts: list[str]) -> np.ndarray:
+        points = [np.frombuffer(t.encode("utf-32-le"), "<u4") % dim for t in texts]
+        return np.array([np.bincount(p, minlength=dim) for p in points], dtype=np.float32).reshape(len(texts), dim)
+    return encode
+
+
 def embed_with_model(df: DataFrame, text: Column, encoder_factory: Callable[[], Callable[[list[str]], np.ndarray]],
                      encoder_name: str, dim: int, column: str = "embedding") -> DataFrame:
     """Distributed batch inference with a caller-supplied encoder.
@@ -116,6 +125,90 @@ def knn_exact(corpus: DataFrame, query: Column, k: int = 5, id_col: str = "ident
             .orderBy(F.asc_nulls_last("distance"), id_col).limit(k))
 
 
+# Rows of the corpus, and requests, that one task compares at a time.
+CORPUS_BLOCK, REQUEST_BLOCK = 8192, 512
+
+
+def _packed(rows: DataFrame, id_col: str, vector: str, dim: int, size: int, extra: str | None = None) -> DataFrame:
+    """Rows packed into blocks of at most `size`: ids (lists) and a matrix."""
+    from pyspark import TaskContext
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for first in range(0, batch.num_rows, size):
+                part = batch.slice(first, size)
+                matrix = part.column(1).flatten().to_numpy(zero_copy_only=False).astype("<f4")
+                if len(matrix) != part.num_rows * dim:
+                    raise ValueError(f"vectors do not all have dimension {dim}")
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([number]), pa.array([part.column(0).to_pylist()], pa.list_(pa.int64())),
+                     pa.array([part.column(2).to_pylist()], pa.list_(pa.int32())), pa.array([matrix.tobytes()], pa.binary())],
+                    ["block", "ids", "k", "matrix"])
+                number += 1
+
+    k = F.col(extra) if extra else F.lit(None)
+    return rows.where(F.col(vector).isNotNull()).select(F.col(id_col).cast("bigint"), vector, k.cast("int")).mapInArrow(
+        pack, "block bigint, ids array<bigint>, k array<int>, matrix binary")
+
+
+def nearest_in_block(vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, k: int,
+                     rough: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and distances of the k nearest vectors, ties by id.
+
+    `rough` holds squared distances from a matrix product. They only choose
+    whom to measure exactly, with a margin for their rounding.
+    """
+    near = np.arange(len(rough))
+    if k < len(rough):
+        margin = 1e-9 * (1 + np.abs(rough).max() + float(query @ query))
+        near = np.flatnonzero(rough <= np.partition(rough, k - 1)[k - 1] + margin)
+    exact = np.sqrt(((vectors[near] - query) ** 2).sum(axis=1))
+    best = np.lexsort((ids[near], exact))[:k]
+    return near[best], exact[best]
+
+
+def knn_blocks(requests: DataFrame, corpus: DataFrame, dim: int, id_col: str = "identificador",
+               column: str = "embedding") -> DataFrame:
+    """Per request (request_id, query, k) its k nearest rows of the corpus.
+
+    Exact. Requests and corpus are packed into blocks, every two blocks meet
+    in one matrix product, and each keeps its own k best before the final
+    ranking, so a task holds two blocks whatever the sizes. NULL ids come last
+    in ties; a request with k of 0 or less gets no rows.
+    """
+    asked = _packed(requests.where("k > 0"), "request_id", "query", dim, REQUEST_BLOCK, "k").checkpoint()
+    stored = _packed(corpus, id_col, column, dim, CORPUS_BLOCK)
+    last = np.iinfo(np.int64).max
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                ids = np.array([last if i is None else i for i in row["ids"]], dtype=np.int64)
+                vectors, queries = (np.frombuffer(row[m], "<f4").reshape(-1, dim).astype(np.float64)
+                                    for m in ("matrix", "queries"))
+                rough = (queries ** 2).sum(axis=1)[:, None] + (vectors ** 2).sum(axis=1) - 2 * queries @ vectors.T
+                best = [nearest_in_block(vectors, ids, query, k, own)
+                        for k, query, own in zip(row["wanted"], queries, rough)]
+                counts = [len(places) for places, _ in best]
+                found = ids[np.concatenate([places for places, _ in best])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(row["requests"], counts), pa.int64()),
+                     pa.array(np.repeat(row["wanted"], counts), pa.int32()),
+                     pa.array(found, mask=found == last), pa.array(np.concatenate([d for _, d in best]))],
+                    ["request_id", "k", id_col, "distance"])
+
+    # Every block of requests is compared with every block of the corpus.
+    numbers = asked.select(F.col("block").alias("asked")).agg(F.collect_list("asked").alias("all"))
+    pairs = stored.select("ids", "matrix", F.explode(numbers.scalar()).alias("asked")).join(
+        asked.select(F.col("block").alias("asked"), F.col("ids").alias("requests"), F.col("k").alias("wanted"),
+                     F.col("matrix").alias("queries")), "asked")
+    found = pairs.drop("asked").mapInArrow(compare, f"request_id bigint, k int, {id_col} bigint, distance double")
+    order = Window.partitionBy("request_id").orderBy("distance", F.asc_nulls_last(id_col))
+    return found.withColumn("rank", F.row_number().over(order)).where("rank <= k").select(
+        "request_id", "rank", id_col, "distance")
+
+
 # Inverted-file index -----------------------------------------------------------
 
 def ivf_build(corpus: DataFrame, lists: int = 100, seed: int = 42, max_iter: int = 50,

@@ -22,10 +22,11 @@ from civicspark.operators.graph_match import match, optional
 from civicspark.operators.loads import load_expenses, owner_node, owner_tag
 from civicspark.operators.reports import first_years_summary
 from civicspark.operators.rows import first_half_files
-from civicspark.session import new_output_dir, path_exists, read_table
+from civicspark.session import new_output_dir, path_exists, read_table, table_state
 from civicspark.sources import landing
+from civicspark.sources import tables as sink
 
-_STORED: dict[tuple[str, str, str], str] = {}
+_STORED: dict[tuple, str] = {}
 
 MAPPINGS = {
     "tenders": "tender_rows",
@@ -97,8 +98,11 @@ def store_graph(triples: DataFrame, path: str) -> None:
 
 
 def stored_graph(spark: SparkSession, source: str) -> DataFrame:
-    """The stored graph of `source`, built on first use in this session."""
-    key = (spark.sparkContext.applicationId, source, spark.sparkContext.getCheckpointDir() or "")
+    """The stored graph of `source`, built on first use in this session and
+    again after one of its tables has changed."""
+    tables = ("institutions", "landed_files", *MAPPINGS.values())
+    key = (spark.sparkContext.applicationId, source, spark.sparkContext.getCheckpointDir() or "",
+           *[table_state(spark, source, name) for name in tables])
     if key not in _STORED:
         path = new_output_dir(spark, "graph")
         store_graph(build_graph(GraphInputs(spark, source)), path)
@@ -112,6 +116,15 @@ def _triples_only(df: DataFrame) -> DataFrame:
 
 # Mapping jobs -------------------------------------------------------------------
 
+def ontology_triples(spark, source, undefined_out: str | None = None):
+    """The default vocabulary with a user's further terms and labels. Own names
+    that are referred to but not defined are listed in `undefined_out`."""
+    default = gb.ontology_triples(spark).where(F.col("p") != C.RDFS + "label")
+    triples = gb.union_graph([default, gb.vocabulary_triples(read_table(spark, source, "vocabulary_terms"))])
+    sink.write_table(gb.undefined_terms(triples), undefined_out or new_output_dir(spark, "undefined-terms"))
+    return triples
+
+
 def institution_triples(spark, source):
     return gb.institution_triples(read_table(spark, source, "institutions"))
 
@@ -214,6 +227,36 @@ def graph_append(spark, source):
     return graph_append_to(spark, path, build_graph(gi))
 
 
+# A graph stored by source file, so that a reissued file can be replaced.
+FILE_GRAPH_DDL = gb.TRIPLE_DDL + ", src_file string"
+FILE_PARTS = 16  # most tasks that write one file's triples
+
+
+def replace_file_triples(path: str, files: DataFrame, triples: DataFrame) -> None:
+    """Make `triples` all that the graph at `path` holds from `files`.
+
+    Both have a column `src_file`. Only the folders of these files are written,
+    whatever the size of the graph. Each also gets a row without a triple, so
+    that a file that gives none any more is replaced as well.
+    """
+    part = F.pmod(F.xxhash64("s"), F.lit(FILE_PARTS))
+    rows = triples.withColumn("part", part).repartition("src_file", "part").dropDuplicates(
+        [*gb.TRIPLE_KEY, "src_file", "part"]).drop("part")
+    rows.unionByName(files.select("src_file").distinct(), allowMissingColumns=True).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("src_file").parquet(path)
+
+
+def read_file_graph(spark: SparkSession, path: str) -> DataFrame:
+    """The distinct triples of a graph stored by source file."""
+    stored = spark.read.schema(FILE_GRAPH_DDL).parquet(path).where(F.col("s").isNotNull())
+    return _triples_only(stored).dropDuplicates(list(gb.TRIPLE_KEY))
+
+
+def tender_file_triples(gi: GraphInputs, rows: DataFrame) -> DataFrame:
+    """Triples of tender rows, each with its `src_file`."""
+    return gb.tender_triples(rows, gi.owner_nif, gi.owner_iri, keep=["src_file"])
+
+
 def shape_results(spark, source):
     """Tender triples made readable: shortened texts, local names for IRIs and
     placeholders for what is unbound, so that no value is NULL."""

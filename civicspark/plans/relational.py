@@ -131,6 +131,9 @@ class Inputs:
     def grants(self) -> DataFrame:
         return loads.load_grants(self.raw("grant_rows"), self.calls())[0]
 
+    def rejected_grants(self) -> DataFrame:
+        return loads.load_grants(self.raw("grant_rows"), self.calls())[1]
+
     def grant_lines(self) -> DataFrame:
         """The kept grants without ids (same rows as `grants()`)."""
         return loads.tag_grants(self.raw("grant_rows"), self.calls()).where(F.col("reason").isNull())
@@ -233,8 +236,12 @@ def load_calls(spark, source):
     return Inputs(spark, source).calls()
 
 
-def load_grants(spark, source):
-    return Inputs(spark, source).grants()
+def load_grants(spark, source, rejected_out: str | None = None):
+    """Grants whose call exists. The others are written to `rejected_out`, each
+    with its file, row and reason."""
+    inp = Inputs(spark, source)
+    sink.write_table(inp.rejected_grants(), rejected_out or new_output_dir(spark, "rejected-grants"))
+    return inp.grants()
 
 
 def load_tenders(spark, source):
@@ -263,7 +270,7 @@ def load_relational_tables(spark, source, root: str | None = None, owner_code: s
     """Whole relational load, published all or nothing.
 
     Loads the six tables parents first, checks constraints, writes them as a
-    new version (with the per-file audit) and commits the version only when
+    new version (with the per-file audit and the rejected grants) and commits the version only when
     no table has a violation. Returns one row per table with its row count,
     its violations and whether the load was published.
     """
@@ -271,7 +278,8 @@ def load_relational_tables(spark, source, root: str | None = None, owner_code: s
     inp = Inputs(spark, source, owner_code, owner_nif)
     tables = inp.six_tables()
     version = sink.new_version_id()
-    paths = sink.write_version({**tables, "AUDIT": audit_inputs(inp)}, root, version)
+    beside = {"AUDIT": audit_inputs(inp), "REJECTED_GRANTS": inp.rejected_grants()}
+    paths = sink.write_version({**tables, **beside}, root, version)
     written = {name: spark.read.parquet(paths[name]) for name in tables}
     violations = quality.check_constraints(written).groupBy("tabla").agg(F.count(F.lit(1)).alias("v"))
     counts = reports.table_counts(written).replace(quality.TABLE_NAMES, subset=["tabla"])
@@ -314,6 +322,11 @@ def balance_by_institution(spark, source):
     return reports.balance_by_institution(inp.expense_lines(), inp.revenue_lines())
 
 
+def budget_balance_single_version(spark, source):
+    inp = Inputs(spark, source)
+    return reports.balance_single_version(inp.raw("expense_rows"), inp.raw("revenue_rows"))
+
+
 def top_chapters(spark, source):
     return reports.top_chapters(Inputs(spark, source).expense_lines())
 

@@ -3,7 +3,11 @@ Each public job takes (spark, source folder)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicspark import config as C
@@ -13,7 +17,7 @@ from civicspark.functions.vectors import codepoint_embedding, vector_literal
 from civicspark.operators import loads
 from civicspark.operators import vectors as V
 from civicspark.plans.relational import Inputs
-from civicspark.session import new_output_dir, read_table
+from civicspark.session import new_output_dir, path_exists, read_table
 from civicspark.sources import tables as sink
 
 CORPUS_COLUMNS = ["identificador", "nif_oc", "objeto_licitacion_o_lote", "descripcion_de_la_financiacion_europea",
@@ -143,31 +147,98 @@ def search_then_lookup(spark, source, lists: int = 100):
         loads.AWARDED_COL, "resultado_licitacion_o_lote")
 
 
-def ingest_document_rows(rows: DataFrame, text_col: str = "content", id_col: str = "id",
-                         dim: int = C.CODEPOINT_DIM) -> tuple[DataFrame, DataFrame]:
+@dataclass(frozen=True)
+class Encoder:
+    """A caller's text encoder. `load()` runs once per task and returns a
+    function from texts to a matrix with a row of `dim` numbers for each."""
+
+    name: str
+    dim: int
+    load: Callable[[], Callable[[list[str]], np.ndarray]]
+
+    def embed(self, rows: DataFrame, text: Column, column: str = "embedding") -> DataFrame:
+        return V.embed_with_model(rows, text, self.load, self.name, self.dim, column)
+
+
+CHARACTER_COUNTS = Encoder("character-counts", 384, lambda: V.character_encoder(384))
+
+
+def search_with_encoder(spark, source, encoder: Encoder = CHARACTER_COUNTS, default_k: int = 5,
+                        corpus: str | None = None):
+    """The tenders nearest each search request by a caller's encoder.
+
+    `corpus` is a table embedded before; another encoder or dimension than the
+    one recorded there is an error. Without it, the owner's tenders are embedded.
+    """
+    if corpus is None:
+        corpus = new_output_dir(spark, "encoded-tenders")
+        text = combine_text("objeto_licitacion_o_lote", "descripcion_de_la_financiacion_europea")
+        tenders = Inputs(spark, source).tenders().select("identificador", text.alias("text"))
+        sink.write_table(encoder.embed(tenders, F.col("text")), corpus)
+    stored = spark.read.parquet(corpus)
+    V.require_encoder(stored, encoder.name, encoder.dim)
+    asked = read_table(spark, source, "search_requests").select(
+        "request_id", F.coalesce("query_text", F.lit("")).alias("text"), F.coalesce("k", F.lit(default_k)).alias("k"))
+    return V.knn_blocks(encoder.embed(asked.distinct(), F.col("text"), "query"), stored, encoder.dim)
+
+
+def ingest_rows(rows: DataFrame, text: Column, id_col: str,
+                embed: Callable[[DataFrame, Column], DataFrame]) -> tuple[DataFrame, DataFrame]:
     """(ingested rows, rejected rows): ids checked, text split and embedded."""
-    missing = [c for c in (text_col, id_col) if c not in rows.columns]
-    if missing:
-        raise ValueError(f"missing columns: {missing}")
-    ident = parse_document_id(F.col(id_col))
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    subject, description = split_first_line(text)
-    tagged = rows.withColumn("_id", ident)
-    ok = V.embed_codepoints(tagged.where(F.col("_id").isNotNull()), text, dim).select(
+    tagged = rows.select("src_file", "src_row", F.col(id_col).alias("id"), parse_document_id(F.col(id_col)).alias("_id"),
+                         F.coalesce(text, F.lit("")).alias("_content"))
+    subject, description = split_first_line("_content")
+    ok = embed(tagged.where(F.col("_id").isNotNull()), F.col("_content")).select(
         F.col("_id").alias("identificador"), subject.alias("objeto_licitacion_o_lote"),
         description.alias("descripcion_de_la_financiacion_europea"), "embedding")
-    rejected = tagged.where(F.col("_id").isNull()).select("src_file", "src_row", F.col(id_col).alias("id"))
-    return ok, rejected
+    return ok, tagged.where(F.col("_id").isNull()).select("src_file", "src_row", "id")
+
+
+def require_columns(rows: DataFrame, *names: str) -> None:
+    missing = [c for c in names if c not in rows.columns]
+    if missing:
+        raise ValueError(f"missing columns: {missing}")
+
+
+def ingest_with_encoder(spark, source, encoder: Encoder = CHARACTER_COUNTS, id_col: str = "identificador",
+                        text_col: str | None = None, table: str | None = None):
+    """Append tender rows, embedded by a caller's encoder, to `table`.
+
+    Without `text_col` a row's text is its subject and funding text joined.
+    Rows without a valid id go to a table of rejects. Missing columns are an
+    error before anything is written; without rows nothing is written.
+    """
+    rows = read_table(spark, source, "tender_rows")
+    joined = ("objeto_licitacion_o_lote", "descripcion_de_la_financiacion_europea")
+    require_columns(rows, id_col, *([text_col] if text_col else joined))
+    text = F.col(text_col) if text_col else combine_text(*joined)
+    ok, rejected = ingest_rows(rows, text, id_col, encoder.embed)
+    if rows.isEmpty():
+        return ok
+    table = table or new_output_dir(spark, "ingested-tenders")
+    if path_exists(spark, table):
+        V.require_encoder(spark.read.parquet(table), encoder.name, encoder.dim)
+    sink.write_table(rejected, new_output_dir(spark, "rejected-tenders"))
+    ok.write.mode("append").parquet(table)
+    return ok
 
 
 def ingest_documents(spark, source, text_col: str = "content", id_col: str = "id", dim: int = C.CODEPOINT_DIM):
-    """Append ingested document rows to the embedded tenders table."""
+    """Append ingested document rows to the embedded tenders table.
+
+    Missing columns are an error before anything is written; without rows
+    nothing is written.
+    """
+    rows = read_table(spark, source, "doc_rows")
+    require_columns(rows, text_col, id_col)
+    ok, rejected = ingest_rows(rows, F.col(text_col), id_col, lambda df, text: V.embed_codepoints(df, text, dim))
+    if rows.isEmpty():
+        return ok
     root = new_output_dir(spark, "ingest")
     table = f"{root}/tenders"
     embed_tender_corpus(spark, source, dim, out=table)
     stored = spark.read.parquet(table)
     V.require_encoder(stored, C.CODEPOINT_ENCODER, dim)
-    ok, rejected = ingest_document_rows(read_table(spark, source, "doc_rows"), text_col, id_col, dim)
     sink.write_table(rejected, f"{root}/rejected")
     missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in stored.schema if f.name not in ok.columns]
     ok.select(*ok.columns, *missing).select(*stored.columns).write.mode("append").parquet(table)

@@ -60,6 +60,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
 
 
+def table_state(spark: SparkSession, source: str, name: str) -> tuple[int, int, int]:
+    """Bytes, files and last change of a table: another once it is rewritten."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(f"{source.rstrip('/')}/{name}.parquet")
+    store = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    content = store.getContentSummary(where)
+    return content.getLength(), content.getFileCount(), store.getFileStatus(where).getModificationTime()
+
+
 def new_output_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return f"{ensure_shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -6,8 +6,9 @@ from decimal import Decimal
 
 from civicspark import config as C
 from civicspark.operators import inference
-from civicspark.operators.graph_build import TRIPLE_DDL, union_graph
+from civicspark.operators.graph_build import TRIPLE_DDL, undefined_terms, union_graph, vocabulary_triples
 from civicspark.operators.graph_match import match, optional
+from civicspark.plans.graph import FILE_GRAPH_DDL, read_file_graph, replace_file_triples
 
 EX = "http://example.org/"
 TYPE, SUB, EQ, DOM, RNG, SAME = (C.RDF_TYPE, inference.SUBCLASS, inference.EQUIVALENT,
@@ -106,3 +107,35 @@ def test_match_and_optional(spark):
 def test_union_graph_is_a_set(spark):
     part = _triples(spark, [_lit(EX + "s", EX + "p", "o"), _lit(EX + "s", EX + "p", "o")])
     assert union_graph([part, part]).count() == 1
+
+
+def test_vocabulary_terms_and_undefined_names(spark):
+    terms = spark.createDataFrame(
+        [("Obra", " class ", "Obra", " PartidaGasto ", "schema:Thing", None, None), ("", "ontology", "Voc", None, "", None, None),
+         ("coste", "data", None, None, None, "Nada", "xsd:decimal"), ("coste", "other", None, None, None, None, None)],
+        "term string, kind string, label string, subclass_of string, equivalent_to string, domain string, range string")
+    got = vocabulary_triples(terms)
+    assert {(r["s"].removeprefix(C.ONT), r["p"], r["o"], r["o_lang"]) for r in got.collect()} == {
+        ("Obra", TYPE, C.OWL + "Class", None), ("Obra", SUB, C.ONT + "PartidaGasto", None),
+        ("Obra", EQ, C.SCHEMA + "Thing", None), ("Obra", C.RDFS + "label", "Obra", "es"),
+        ("", TYPE, C.OWL + "Ontology", None), ("", C.RDFS + "label", "Voc", "es"),
+        ("coste", TYPE, C.OWL + "DatatypeProperty", None), ("coste", DOM, C.ONT + "Nada", None),
+        ("coste", RNG, C.XSD + "decimal", None)}
+    assert {r["term"] for r in undefined_terms(got).collect()} == {C.ONT + "PartidaGasto", C.ONT + "Nada"}
+
+
+def test_replacing_files_leaves_no_outdated_triples(spark, tmp_path):
+    def rows(*items):
+        return spark.createDataFrame([(*_lit(EX + s, EX + "p", "o"), f) for s, f in items], FILE_GRAPH_DDL)
+
+    def stored():
+        return sorted(r["s"].removeprefix(EX) for r in read_file_graph(spark, path).collect())
+
+    path = str(tmp_path / "graph")
+    first = rows(("a", "1.csv"), ("b", "1.csv"), ("b", "2.csv"), ("c", "2.csv"), ("d", "3.csv"))
+    replace_file_triples(path, first, first)
+    assert stored() == ["a", "b", "c", "d"]
+    reissued = first.where("src_file <> '1.csv'")
+    for _ in range(2):  # 3.csv gives no triple any more
+        replace_file_triples(path, reissued, rows(("e", "2.csv"), ("e", "2.csv")))
+        assert stored() == ["a", "b", "e"]

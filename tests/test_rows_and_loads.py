@@ -4,7 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from civicspark.operators import loads, rows
+from civicspark.operators import loads, quality, reports, rows
 
 
 def test_keep_first_takes_smallest_file_then_row(spark):
@@ -107,3 +107,38 @@ def test_load_tenders_filters_owner_and_keeps_first_per_id(spark, data_dir):
     owner = raw.where(F.trim("nif_oc") == nif)
     assert out.count() == owner.select("identificador").distinct().count()
     assert out.where(F.col("nif_oc") != nif).count() == 0
+
+
+def test_check_constraints_lists_every_kind_of_violation(spark):
+    def table(ddl, *items):
+        return spark.createDataFrame(list(items), ddl)
+
+    budget = "cod_universidad string, des_capitulo string, des_articulo string, des_concepto string"
+    tables = {
+        "UNIVERSIDAD": table("cod_universidad string, nifoc string, des_universidad string, nombre_corto string",
+                             ("001", "Q1", "", ""), ("002", "Q1", "", ""), (None, "Q3", "", "")),
+        "PRESUPUESTO_GASTOS": table("id_gasto long, " + budget, (1, "001", "x" * 256, "", ""), (1, "009", "", "", ""),
+                                    (2, "009", "", "", "")),
+        "PRESUPUESTO_INGRESOS": table("id_ingreso long, " + budget, (1, "001", "", "", "")),
+        "CONVOCATORIA_AYUDA": table("cod_convocatoria string, cod_universidad string, des_categoria string", ("C", "001", "")),
+        "AYUDA": table("id_ayuda long, cod_universidad string, cod_convocatoria_ayuda string", (1, "001", "C"), (2, None, "D")),
+        "LICITACION": table("identificador long, nif_oc string, resultado_licitacion_o_lote string, "
+                            "identificador_adjudicatario_de_la_licitacion_o_lote string", (None, "Q1", "", ""), (None, "Q1", "", "")),
+    }
+    assert {tuple(r) for r in quality.check_constraints(tables).collect()} == {
+        ("institutions", "unique", "nifoc", "Q1", 2), ("institutions", "not_null", "cod_universidad", None, 1),
+        ("expenses", "pk", "id_gasto", "1", 2), ("expenses", "fk", "cod_universidad", "009", 2),
+        ("expenses", "length", "des_capitulo", "x" * 256, 1), ("grants", "fk", "cod_convocatoria_ayuda", "D", 1),
+        ("tenders", "not_null", "identificador", None, 2)}
+
+
+def test_single_version_balance_takes_one_file_a_side(spark):
+    ddl = "src_file string, src_row int, credito_total string"
+    spent = spark.createDataFrame([
+        ("uni-gastos-inicial-2020.csv", 1, "5,00"), ("uni-gastos-cierre-2020.csv", 1, "7,00"),
+        ("uni-gastos-cierre-2020.csv", 1, "7,00"), ("uni-gastos-cierre-2020.csv", 2, "NA"), ("otra%2Dgastos.csv", 1, "NA")], ddl)
+    earned = spark.createDataFrame([("UNI_ingresos-2020-a.csv", 1, "1,00"), ("UNI_ingresos-2020-b.csv", 1, "9,50")], ddl)
+    got = {tuple(r) for r in reports.balance_single_version(spent, earned).collect()}
+    assert got == {
+        ("uni", "2020", "uni-gastos-cierre-2020.csv", "UNI_ingresos-2020-b.csv", Decimal("7.00"), Decimal("9.50"), Decimal("2.50")),
+        ("otra", "2023", "otra%2Dgastos.csv", None, Decimal("0.00"), Decimal("0.00"), Decimal("0.00"))}

@@ -126,3 +126,28 @@ def test_align_embedding_column_resets_only_on_dimension_change(spark, corpus):
     assert V.vector_metadata(reset)["dim"] == DIM + 2
     added = V.align_embedding_column(df.drop("embedding"), 8)
     assert "embedding" in added.columns
+
+
+def test_block_search_matches_brute_force(spark, corpus, monkeypatch):
+    monkeypatch.setattr(V, "CORPUS_BLOCK", 7)
+    monkeypatch.setattr(V, "REQUEST_BLOCK", 4)
+    df, arr = corpus
+    qs = [(i, [float(x) for x in arr[i * 9]], k) for i, k in enumerate((3, 500, 0, 7, 1, 5))]
+    req = spark.createDataFrame(qs, "request_id int, query array<float>, k int")
+    got = sorted(V.knn_blocks(req, df, DIM).collect())
+    for rid, q, k in qs:
+        assert [r["identificador"] for r in got if r["request_id"] == rid] == _brute(arr, np.float32(q).astype(float), k)
+
+
+def test_character_encoder_counts_code_points():
+    got = V.character_encoder(384)(["aab", "", chr(384 + 97)])
+    assert got.shape == (3, 384) and got[0, 97] == 2 and got[0, 98] == 1 and got[1].sum() == 0 and got[2, 97] == 1
+    assert V.character_encoder(8)([]).shape == (0, 8)
+
+
+def test_another_encoder_is_rejected(spark, corpus):
+    tagged = V.with_vector_metadata(corpus[0], "embedding", "one", DIM)
+    V.require_encoder(tagged, "one", DIM)
+    for name, dim in (("other", DIM), ("one", DIM + 1)):
+        with pytest.raises(ValueError):
+            V.require_encoder(tagged, name, dim)
