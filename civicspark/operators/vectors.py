@@ -4,15 +4,13 @@
   run as an iterator pandas UDF that loads the model once per task.
 * The vector column records its encoder and dimension in field metadata,
   so a search with another encoder or dimension is rejected.
-* Exact search for one query is a scan with a top-k. Batches of queries use
-  an inverted-file index (k-means lists): candidates come from the lists
-  whose lower distance bound can still beat the current k-th neighbour, so
-  the answer stays exact while most lists are never paired with a query.
+* Exact search for one query is a scan with a top-k. Batches of queries meet
+  the corpus block by block in matrix products.
+* Approximate search reads only the nearest lists of an inverted-file index.
 """
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Callable, Iterator
 
@@ -211,119 +209,82 @@ def knn_blocks(requests: DataFrame, corpus: DataFrame, dim: int, id_col: str = "
 
 # Inverted-file index -----------------------------------------------------------
 
-def ivf_build(corpus: DataFrame, lists: int = 100, seed: int = 42, max_iter: int = 50,
+# Values of a distance matrix that a task holds at a time.
+_MATRIX_VALUES = 1 << 22
+
+
+def _nearest_lists(centroids: DataFrame, count: int | None = 1) -> Callable[[Column], Column]:
+    """A function from a vector column to its `count` nearest lists (None:
+    all), ties to the smaller one, and the distance to the first of them.
+
+    Centroids go to every task. They are as many as the index has lists, a
+    parameter, whatever the size of the corpus.
+    """
+    rows = centroids.orderBy("list_id").collect()
+    ids = np.array([r["list_id"] for r in rows], dtype=np.int64)
+    centers = np.array([r["centroid"] for r in rows], dtype=np.float64)
+    count = len(ids) if count is None else min(count, len(ids))
+
+    @F.pandas_udf("struct<lists:array<int>,distance:double>")
+    def nearest(vectors: pd.Series) -> pd.DataFrame:
+        lists, distances = [], []
+        size = max(1, _MATRIX_VALUES // max(1, len(ids)))
+        for first in range(0, len(vectors) if count > 0 else 0, size):
+            x = np.stack(vectors.iloc[first:first + size].to_numpy()).astype(np.float64)
+            rough = (x * x).sum(axis=1)[:, None] + (centers * centers).sum(axis=1) - 2 * x @ centers.T
+            best = rough.argmin(axis=1)
+            found = ids[best][:, None].tolist()
+            distance = np.sqrt(((x - centers[best]) ** 2).sum(axis=1))
+            close = (rough <= rough.min(axis=1, keepdims=True) + 1e-9 * (1 + np.abs(rough).max())).sum(axis=1)
+            for i in np.flatnonzero((close > 1) | (count > 1)):
+                places, exact = nearest_in_block(centers, ids, x[i], count, rough[i])
+                found[i], distance[i] = ids[places].tolist(), exact[0]
+            lists += found
+            distances.append(distance)
+        if not distances:
+            return pd.DataFrame({"lists": [[]] * len(vectors), "distance": [math.nan] * len(vectors)})
+        return pd.DataFrame({"lists": lists, "distance": np.concatenate(distances)})
+
+    return nearest
+
+
+def ivf_build(corpus: DataFrame, lists: int = 100, seed: int = 42, max_iter: int = 20, starts: int = 3,
               column: str = "embedding") -> tuple[DataFrame, DataFrame]:
-    """(centroids(list_id, centroid, radius), assigned rows with list_id).
-
-    MLlib k-means (seeded) trains the centroids; Lloyd steps then run in
-    DataFrames until no vector changes list, so every vector's list is its
-    nearest centroid (ties to the smaller list) and every centroid is the
-    mean of its vectors. `lists` is capped at the number of distinct
-    vectors. The corpus is checkpointed once with a stable row key; each
-    step's centroids are checkpointed, keeping lineage one step deep.
+    """(centroids(list_id, centroid), rows of the corpus with their list_id).
+
+    k-means from several random starts, of which the tightest is kept: a poor
+    start can leave most vectors in one list. Its steps go on until the lists
+    get no tighter, so every vector's list is its nearest centroid (ties to
+    the smaller list) and every centroid the mean of its vectors. `lists` is
+    capped at the number of distinct vectors; NULL vectors are left out.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
-
-    vecs = (corpus.where(F.col(column).isNotNull())
-            .withColumn("_rk", F.monotonically_increasing_id()).checkpoint(eager=True))
-    distinct = vecs.select(column).distinct().count()
-    k = max(1, min(lists, distinct))
-    spark = corpus.sparkSession
-    if k == 1:
-        centroids = mean_vectors(vecs.withColumn("list_id", F.lit(0)), column)
+    from pyspark.ml.stat import Summarizer
+
+    spark, schema = corpus.sparkSession, "list_id int, centroid array<double>"
+    vecs = corpus.where(F.col(column).isNotNull()).checkpoint()
+    features = vecs.select(column, array_to_vector(F.col(column)).alias("features"))
+    k = min(lists, vecs.select(column).distinct().count())
+    if k > 1:
+        models = [KMeans(k=k, seed=seed + i, maxIter=max_iter, initMode="random").fit(features) for i in range(starts)]
+        centers = min(models, key=lambda m: m.summary.trainingCost).clusterCenters()
+    elif k == 1:
+        centers = [features.agg(Summarizer.mean(F.col("features")).alias("m")).first()["m"]]
     else:
-        feats = vecs.select(array_to_vector(F.col(column)).alias("features"))
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, initMode="k-means||").fit(feats)
-        centers = [[float(x) for x in c] for c in model.clusterCenters()]
-        centroids = spark.createDataFrame([(i, c) for i, c in enumerate(centers)],
-                                          "list_id int, centroid array<double>")
-    assigned = assign_lists(vecs, centroids, column).checkpoint(eager=True)
+        centers = []
+    centroids = spark.createDataFrame([(i, [float(x) for x in c]) for i, c in enumerate(centers)], schema)
     cost = math.inf
-    while True:
-        centroids = mean_vectors(assigned, column).checkpoint(eager=True)
-        nxt = assign_lists(vecs, centroids, column).checkpoint(eager=True)
-        moved = (nxt.alias("n").join(assigned.alias("o"), "_rk")
-                 .where(F.col("n.list_id") != F.col("o.list_id")).limit(1).count())
-        assigned, before = nxt, cost
-        cost = assigned.agg(F.sum(F.col("_d") * F.col("_d"))).first()[0] or 0.0
-        if moved == 0 or cost >= before:  # no gain is left but rounding
+    while k > 1:
+        placed = features.withColumn("_near", _nearest_lists(centroids)(F.col(column)))
+        means = placed.groupBy(F.col("_near.lists")[0].alias("list_id")).agg(
+            Summarizer.mean(F.col("features")).alias("m"), F.sum(F.pow("_near.distance", F.lit(2))).alias("cost")).collect()
+        now = math.fsum(row["cost"] for row in means)
+        if now >= cost:
             break
-    radius = assigned.groupBy("list_id").agg(F.max("_d").alias("radius"))
-    centroids = centroids.join(radius, "list_id", "left")
-    return centroids, assigned.drop("_d", "_rk")
-
-
-def mean_vectors(assigned: DataFrame, column: str = "embedding") -> DataFrame:
-    """Element-wise mean vector per list_id: one partial aggregate per
-    (list, position), then the positions gathered back in order."""
-    slots = assigned.select("list_id", F.posexplode(column).alias("pos", "x"))
-    means = slots.groupBy("list_id", "pos").agg(F.avg(F.col("x").cast("double")).alias("m"))
-    gathered = means.groupBy("list_id").agg(F.sort_array(F.collect_list(F.struct("pos", "m"))).alias("a"))
-    return gathered.select("list_id", F.transform("a", lambda s: s["m"]).alias("centroid"))
-
-
-# Most centroid values one index may inline into a plan (lists x dim).
-MAX_CENTROID_VALUES = 4_000_000
-
-
-def centroid_constant(centroids: DataFrame, with_radius: bool = False) -> Column:
-    """The centroid table as one constant array of structs, sorted by list_id.
-
-    The table has `lists` rows (a parameter of the index), so its size is
-    bounded independently of the corpus; it is checked, then inlined as a
-    folded constant that every task evaluates locally, like a broadcast,
-    without a join.
-    """
-    fields = ["list_id", "centroid"] + (["radius"] if with_radius else [])
-    rows = centroids.select(*fields).orderBy("list_id").collect()
-    values = sum(len(r["centroid"] or []) for r in rows)
-    if values > MAX_CENTROID_VALUES:
-        raise ValueError(f"centroid table has {values} values; lower `lists` or the dimension")
-    payload = json.dumps([r.asDict() for r in rows])
-    schema = "array<struct<list_id:int,centroid:array<double>" + (",radius:double" if with_radius else "") + ">>"
-    return F.from_json(F.lit(payload), schema)
-
-
-def _scored(table: Column, v: Column, with_radius: bool = False) -> Column:
-    def score(c):
-        d = F.sqrt(F.aggregate(F.zip_with(v, c["centroid"], lambda x, y: (x.cast("double") - y) * (x.cast("double") - y)),
-                               F.lit(0.0).cast("double"), lambda a, b: a + b))
-        parts = [d.alias("d"), c["list_id"].alias("list_id")]
-        if with_radius:
-            parts.append(c["radius"].alias("radius"))
-        return F.struct(*parts)
-    return F.transform(table, score)
-
-
-def assign_lists(vecs: DataFrame, centroids: DataFrame, column: str = "embedding") -> DataFrame:
-    """Tag each vector with its nearest centroid (ties to the smaller list):
-    a narrow per-row expression over the inlined centroid table."""
-    best = F.array_min(_scored(centroid_constant(centroids), F.col(column)))
-    return vecs.withColumn("_best", best).withColumn("list_id", F.col("_best.list_id")) \
-        .withColumn("_d", F.col("_best.d")).drop("_best")
-
-
-def _centroid_distances(centroids: DataFrame, query: Column) -> Column:
-    """Per-row array of (distance to centroid, list_id, radius), ascending."""
-    return F.array_sort(_scored(centroid_constant(centroids, with_radius=True), query, with_radius=True))
-
-
-def top_k_per_query(pairs: DataFrame, k_col: Column, id_col: str, tiebreak: list[str] | None = None,
-                    order: list[Column] | None = None) -> DataFrame:
-    """Rank candidate (query, row) pairs per query and keep the first k.
-
-    Pairs come from a join on (list_id, _blk). The first k per (block,
-    query) are kept inside the join's own partitions (the window clusters
-    on the join keys plus request_id, so it adds no shuffle); only those
-    few rows per block are shuffled by request_id for the final ranking.
-    A query whose candidates span a hot list thus never ships all of them.
-    """
-    order = order or [F.asc_nulls_last("distance"), F.col(id_col)] + [F.col(c) for c in (tiebreak or [])]
-    local = Window.partitionBy("list_id", "_blk", "request_id").orderBy(*order)
-    kept = pairs.withColumn("_lr", F.row_number().over(local)).where(F.col("_lr") <= k_col).drop("_lr")
-    w = Window.partitionBy("request_id").orderBy(*order)
-    return kept.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k_col)
+        cost = now
+        centroids = spark.createDataFrame([(row["list_id"], [float(x) for x in row["m"]]) for row in means], schema)
+    return centroids, vecs.withColumn("list_id", _nearest_lists(centroids)(F.col(column))["lists"][0])
 
 
 # Most rows of one list joined in one group; a larger list is split into
@@ -331,125 +292,45 @@ def top_k_per_query(pairs: DataFrame, k_col: Column, id_col: str, tiebreak: list
 BLOCK_ROWS = 50_000
 
 
-def list_blocks(rows: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """(list_id, _blocks): how many hash blocks each list is split into.
-
-    One row per list, so its size is bounded by the index's `lists`
-    parameter, never by the corpus; it is broadcast to both join sides."""
-    sizes = rows.groupBy("list_id").agg(F.count(F.lit(1)).alias("_n"))
-    return F.broadcast(sizes.select(
-        "list_id", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows))).cast("int").alias("_blocks")))
-
-
-def blocked_rows(rows: DataFrame, blocks: DataFrame, id_col: str, column: str) -> DataFrame:
-    """Rows tagged with their block: a hash of the row's id and vector."""
-    return (rows.join(blocks, "list_id")
-            .withColumn("_blk", F.pmod(F.xxhash64(F.col(id_col), F.col(column)), F.col("_blocks")).cast("int"))
-            .drop("_blocks"))
-
-
-def blocked_probes(lists: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each (request, list) probe copied once per block of the list."""
-    return (lists.join(blocks, "list_id")
-            .withColumn("_blk", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).drop("_blocks"))
-
-
 def knn_ivf(assigned: DataFrame, centroids: DataFrame, query: Column, k: int = 5, probes: int = 1,
             id_col: str = "identificador", column: str = "embedding") -> DataFrame:
-    """Exact distances over the rows of the `probes` lists nearest the query."""
-    spark = assigned.sparkSession
-    probed = (spark.range(1).select(F.explode(F.slice(_centroid_distances(centroids, query), 1, probes))
-                                    .alias("c")).select(F.col("c.list_id").alias("list_id")))
-    rows = assigned.join(F.broadcast(probed), "list_id", "left_semi")
-    return knn_exact(rows, query, k, id_col, column)
-
+    """Exact distances over the rows of the `probes` lists nearest the query.
 
-def project_components(fit_on: DataFrame, dims: int, column: str = "embedding"):
-    """A function adding `_x`, the projection of `column` onto the first
-    `dims` principal components of `fit_on` (NULL for a NULL vector).
-
-    The components are orthonormal, so the distance between two projections
-    never exceeds the distance between the vectors: a lower bound that
-    costs `dims` products instead of the full dimension.
+    The lists are known before the search starts, so a table partitioned by
+    `list_id` is read in their folders only.
     """
-    from pyspark.ml.feature import PCA
-    from pyspark.ml.functions import array_to_vector, vector_to_array
-
-    first = fit_on.where(F.col(column).isNotNull()).select(F.size(column).alias("n")).first()
-    if first is None:
-        return lambda df, col=column: df.withColumn("_x", F.lit(None).cast("array<double>"))
-    feats = fit_on.where(F.col(column).isNotNull()).select(array_to_vector(F.col(column)).alias("_f"))
-    model = PCA(k=max(1, min(dims, first["n"])), inputCol="_f", outputCol="_p").fit(feats)
-
-    def project(df: DataFrame, col: str = column) -> DataFrame:
-        present = model.transform(df.where(F.col(col).isNotNull()).withColumn("_f", array_to_vector(F.col(col))))
-        present = present.withColumn("_x", vector_to_array("_p")).drop("_f", "_p")
-        absent = df.where(F.col(col).isNull()).withColumn("_x", F.lit(None).cast("array<double>"))
-        return present.unionByName(absent)
-    return project
+    near = centroids.orderBy(l2_distance(F.col("centroid"), query), "list_id").limit(probes).select("list_id").collect()
+    return knn_exact(assigned.where(F.col("list_id").isin([row["list_id"] for row in near])), query, k, id_col, column)
 
 
 def knn_batch(requests: DataFrame, assigned: DataFrame, centroids: DataFrame, default_k: int = 5,
               probes: int | None = 1, id_col: str = "identificador", column: str = "embedding",
-              tiebreak: list[str] | None = None, bound_dims: int = 8,
               block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Per request, the k nearest rows among candidate lists.
-
-    `requests` has request_id, query (vector) and k. With `probes` set, the
-    candidates are the rows of that many nearest lists (approximate).
-
-    With `probes=None` the search is exact. Rows and queries are projected
-    onto the first `bound_dims` principal components, whose distance is a
-    lower bound of the true one. A first pass takes, in the nearest list,
-    the k rows nearest by projection; the largest true distance among them,
-    D, bounds the k-th neighbour distance from above. The second pass takes
-    every list whose lower bound d(query, centroid) - radius is at most D,
-    and inside it only rows whose projected distance is at most D; the true
-    distance ranks those. Every true neighbour passes both bounds.
-
-    Lists larger than `block_rows` are joined in hash blocks (see
-    `list_blocks`), and each block keeps its own k best before the
-    per-request ranking, so a hot list is spread over many tasks.
+    """Per request (request_id, query, k), the k nearest rows of its `probes`
+    nearest lists; with None of all lists, which is exact.
+
+    Lists larger than `block_rows` are joined in hash blocks. Each block keeps
+    its own k best before the ranking per request, so a hot list is spread
+    over many tasks and few of its rows are shuffled again. Requests without a
+    vector, or with a k of 0 or less, get no rows.
     """
-    k = F.coalesce(F.col("k"), F.lit(default_k))
-    # The per-request centroid distances are materialized (requests x lists
-    # values): exploding them straight from the inlined centroid constant
-    # makes the optimizer copy that constant into every derived filter.
-    req = requests.select("request_id", F.col("query"), k.alias("k"),
-                          _centroid_distances(centroids, F.col("query")).alias("_cd"))
-
-    def search(lists: DataFrame, rows: DataFrame) -> DataFrame:
-        cand = blocked_probes(lists, blocks).join(rows, ["list_id", "_blk"])
-        if "_dk" in cand.columns:
-            lower = l2_distance("_x", "_xq")
-            cand = cand.where(F.col("_dk").isNull() | F.col("_xq").isNull()
-                              | (lower <= F.col("_dk") * F.lit(1 + 1e-9) + F.lit(1e-9)))
-        pairs = cand.withColumn("distance", l2_distance(F.col(column), F.col("query")))
-        return top_k_per_query(pairs, F.col("k"), id_col, tiebreak)
-
-    blocks = list_blocks(assigned, block_rows)
-    if probes is not None:
-        req = req.checkpoint(eager=True)
-        lists = req.select("request_id", "query", "k", F.explode(F.slice("_cd", 1, probes)).alias("c")) \
-            .select("request_id", "query", "k", F.col("c.list_id").alias("list_id"))
-        return search(lists, blocked_rows(assigned, blocks, id_col, column)).drop("_blk")
-
-    project = project_components(assigned, bound_dims, column)
-    rows = blocked_rows(project(assigned), blocks, id_col, column).checkpoint(eager=True)
-    req = project(req, "query").withColumnRenamed("_x", "_xq").checkpoint(eager=True)
-    first = req.select("request_id", "query", "_xq", "k", F.col("_cd")[0]["list_id"].alias("list_id"))
-    by_bound = [F.asc_nulls_last("_lb"), F.col(id_col)] + [F.col(c) for c in (tiebreak or [])]
-    near = top_k_per_query(blocked_probes(first, blocks).join(rows, ["list_id", "_blk"])
-                           .withColumn("_lb", l2_distance("_x", "_xq")), F.col("k"), id_col, order=by_bound)
-    kth = (near.withColumn("distance", l2_distance(F.col(column), F.col("query"))).groupBy("request_id")
-           .agg(F.max("distance").alias("_dk"), F.count(F.lit(1)).alias("_n")))
-    bound = (req.join(kth, "request_id", "left")
-             .select("request_id", "query", "_xq", "k",
-                     F.when(F.coalesce(F.col("_n"), F.lit(0)) >= F.col("k"), F.col("_dk")).alias("_dk"),
-                     F.explode("_cd").alias("c")))
-    lists = bound.where(F.col("_dk").isNull() | (F.col("c.d") - F.col("c.radius") <= F.col("_dk") + F.lit(1e-9))) \
-        .select("request_id", "query", "_xq", "k", "_dk", F.col("c.list_id").alias("list_id"))
-    return search(lists, rows).drop("_x", "_xq", "_dk", "_blk")
+    # One row per list, so the table is as small as the index has lists.
+    blocks = F.broadcast(assigned.groupBy("list_id").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias("_blocks")))
+    rows = assigned.join(blocks, "list_id").withColumn(
+        "_block", F.pmod(F.xxhash64(id_col, column), F.col("_blocks")).cast("int")).drop("_blocks")
+    asked = requests.select("request_id", "query", F.coalesce("k", F.lit(default_k)).alias("k")).where(
+        F.col("query").isNotNull() & (F.col("k") > 0))
+    asked = asked.withColumn("list_id", F.explode(_nearest_lists(centroids, probes)(F.col("query"))["lists"]))
+    asked = asked.join(blocks, "list_id").withColumn(
+        "_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).drop("_blocks")
+
+    order = [F.asc("distance"), F.asc_nulls_last(id_col)]
+    met = asked.join(rows, ["list_id", "_block"]).withColumn("distance", l2_distance(F.col(column), F.col("query")))
+    inside = Window.partitionBy("list_id", "_block", "request_id").orderBy(*order)
+    best = met.withColumn("_place", F.row_number().over(inside)).where("_place <= k").drop("_place", "_block")
+    whole = Window.partitionBy("request_id").orderBy(*order)
+    return best.withColumn("rank", F.row_number().over(whole)).where("rank <= k")
 
 
 def similar_pairs(corpus: DataFrame, threshold: float = 0.05, id_col: str = "identificador",

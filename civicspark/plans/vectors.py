@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 from civicspark import config as C
 from civicspark.functions.numbers import parse_document_id
 from civicspark.functions.text import combine_text, split_first_line
-from civicspark.functions.vectors import codepoint_embedding, vector_literal
+from civicspark.functions.vectors import codepoint_embedding, l2_distance, vector_literal
 from civicspark.operators import loads
 from civicspark.operators import vectors as V
 from civicspark.plans.relational import Inputs
-from civicspark.session import new_output_dir, path_exists, read_table
+from civicspark.session import new_output_dir, path_exists, read_table, table_state
 from civicspark.sources import tables as sink
 
 CORPUS_COLUMNS = ["identificador", "nif_oc", "objeto_licitacion_o_lote", "descripcion_de_la_financiacion_europea",
                   "embedding"]
 
+# Folders of the indexes trained in this session.
+_INDEXES: dict[tuple, str] = {}
+
 
 def tender_corpus(spark: SparkSession, source: str, dim: int = C.CODEPOINT_DIM) -> DataFrame:
     """The owner's loaded tenders with the code-point embedding of their
@@ -92,19 +95,34 @@ def _requests(spark: SparkSession, source: str, dim: int) -> DataFrame:
     return V.embed_codepoints(req, F.col("query_text"), dim, "query").select("request_id", "query", "k")
 
 
-def ivf_index(spark: SparkSession, source: str, lists: int = 100, dim: int = C.CODEPOINT_DIM):
-    corpus = tender_corpus(spark, source, dim)
-    return V.ivf_build(corpus, lists)
+def write_index(spark: SparkSession, source: str, lists: int, root: str) -> None:
+    """Train an index; write its centroids, and the tenders by list."""
+    centroids, assigned = V.ivf_build(tender_corpus(spark, source), lists)
+    sink.write_table(centroids, f"{root}/centroids")
+    # Few files per list, and several tasks for a large one.
+    rows = assigned.select(*CORPUS_COLUMNS, "list_id").hint("rebalance", "list_id")
+    sink.write_table(rows, f"{root}/vectors", ["list_id"])
 
 
-def ivf_build(spark, source, lists: int = 100, out: str | None = None):
-    """Train the index, write the centroid table and the vectors partitioned
-    by list, and return (identificador, list_id)."""
-    centroids, assigned = ivf_index(spark, source, lists)
-    root = out or new_output_dir(spark, "ivf")
-    sink.write_table(centroids, f"{root}/centroids")
-    sink.write_table(assigned, f"{root}/vectors", ["list_id"])
-    return spark.read.parquet(f"{root}/vectors").select("identificador", F.col("list_id").cast("int"))
+def ivf_index(spark: SparkSession, source: str, lists: int = 100) -> tuple[DataFrame, DataFrame]:
+    """(centroids, tenders with their list) of the stored index, trained on
+    first use in this session and again after one of its tables has changed."""
+    key = (spark.sparkContext.applicationId, source, lists,
+           *[table_state(spark, source, name) for name in ("tender_rows", "institutions")])
+    if key not in _INDEXES:
+        root = new_output_dir(spark, "ivf")
+        write_index(spark, source, lists, root)
+        _INDEXES[key] = root
+    rows = ", ".join(f"{name} {kind}" for name, kind in (
+        ("identificador", "bigint"), ("nif_oc", "string"), ("objeto_licitacion_o_lote", "string"),
+        ("descripcion_de_la_financiacion_europea", "string"), ("embedding", "array<float>"), ("list_id", "int")))
+    return (spark.read.schema("list_id int, centroid array<double>").parquet(f"{_INDEXES[key]}/centroids"),
+            spark.read.schema(rows).parquet(f"{_INDEXES[key]}/vectors"))
+
+
+def ivf_build(spark, source, lists: int = 100):
+    """The list of every tender in the stored index."""
+    return ivf_index(spark, source, lists)[1].select("identificador", "list_id")
 
 
 def knn_ivf(spark, source, q: str | None = None, k: int = 5, probes: int = 1, lists: int = 100):
@@ -114,37 +132,36 @@ def knn_ivf(spark, source, q: str | None = None, k: int = 5, probes: int = 1, li
     return res.select(*CORPUS_COLUMNS[:-1], "distance")
 
 
-def knn_batch_exact(spark, source, lists: int = 100):
-    centroids, assigned = ivf_index(spark, source, lists)
-    res = V.knn_batch(_requests(spark, source, C.CODEPOINT_DIM), assigned, centroids, probes=None,
-                      tiebreak=["src_file", "src_row"])
-    return res.select("request_id", F.col("rank").cast("int"), "identificador", "distance")
+def knn_batch_exact(spark, source, default_k: int = 5):
+    asked = _requests(spark, source, C.CODEPOINT_DIM).withColumn("k", F.coalesce("k", F.lit(default_k)))
+    return V.knn_blocks(asked, tender_corpus(spark, source), C.CODEPOINT_DIM)
 
 
 def knn_batch_ivf(spark, source, probes: int = 1, lists: int = 100):
     centroids, assigned = ivf_index(spark, source, lists)
-    res = V.knn_batch(_requests(spark, source, C.CODEPOINT_DIM), assigned, centroids, probes=probes,
-                      tiebreak=["src_file", "src_row"])
-    return res.select("request_id", F.col("rank").cast("int"), "identificador", "distance")
+    res = V.knn_batch(_requests(spark, source, C.CODEPOINT_DIM), assigned, centroids, probes=probes)
+    return res.select("request_id", "rank", "identificador", "distance")
 
 
 def similar_tender_pairs(spark, source, threshold: float = 0.05):
     return V.similar_pairs(tender_corpus(spark, source), threshold)
 
 
-def search_then_lookup(spark, source, lists: int = 100):
-    """Each request's single nearest tender row (exact), fetched by row key."""
-    centroids, assigned = ivf_index(spark, source, lists)
-    req = _requests(spark, source, C.CODEPOINT_DIM).withColumn("k", F.lit(1))
-    best = V.knn_batch(req, assigned, centroids, probes=None, tiebreak=["src_file", "src_row"])
-    best = best.select("request_id", "distance", "src_file", "src_row")
-    inp = Inputs(spark, source)
-    tenders = loads.load_tenders(inp.raw("tender_rows"), inp.owner_nif, keep_lineage=True)
-    all_req = read_table(spark, source, "search_requests").select("request_id")
-    hits = best.join(tenders, ["src_file", "src_row"], "left")
-    return all_req.join(hits, "request_id", "left").select(
-        "request_id", "identificador", "distance", "objeto_licitacion_o_lote",
-        loads.AWARDED_COL, "resultado_licitacion_o_lote")
+def search_then_lookup(spark, source):
+    """Each request's single nearest tender row (exact).
+
+    The search finds its id and distance. Several tenders can share an id; of
+    those the nearest is taken, then the first by file and row.
+    """
+    asked = _requests(spark, source, C.CODEPOINT_DIM).withColumn("k", F.lit(1))
+    tenders = tender_corpus(spark, source)
+    best = V.knn_blocks(asked, tenders, C.CODEPOINT_DIM).withColumnRenamed("identificador", "found")
+    same_id = asked.join(best, "request_id").join(tenders, F.col("found").eqNullSafe(F.col("identificador")))
+    shown = ["identificador", "objeto_licitacion_o_lote", loads.AWARDED_COL, "resultado_licitacion_o_lote"]
+    hits = same_id.groupBy("request_id").agg(F.min_by(
+        F.struct("distance", *shown), F.struct(l2_distance("embedding", "query"), "src_file", "src_row")).alias("hit"))
+    return asked.select("request_id").join(hits, "request_id", "left").select(
+        "request_id", "hit.identificador", "hit.distance", *[f"hit.{name}" for name in shown[1:]])
 
 
 @dataclass(frozen=True)

@@ -91,6 +91,22 @@ def test_ivf_lists_hold_every_vector_at_its_nearest_centroid(spark, corpus):
         assert np.linalg.norm(v - cents[r["list_id"]]) <= np.linalg.norm(v - cents[best]) + 1e-9
 
 
+def test_ivf_centroids_are_means_and_odd_corpora_are_indexed(spark, corpus):
+    df, arr = corpus
+    centroids, assigned = V.ivf_build(df, lists=5, seed=3)
+    members = {}
+    for r in assigned.collect():
+        members.setdefault(r["list_id"], []).append(r["embedding"])
+    for r in centroids.collect():
+        assert np.allclose(r["centroid"], np.mean(members[r["list_id"]], axis=0), rtol=1e-6, atol=1e-9)
+    same = df.where("identificador = 1").union(df.where("identificador = 1"))
+    assert [r["list_id"] for r in V.ivf_build(same, lists=5)[1].collect()] == [0, 0]
+    centroids, assigned = V.ivf_build(df.where("embedding is null"), lists=5)
+    assert centroids.count() == assigned.count() == 0
+    _, req = _requests(spark, arr, 2)
+    assert V.knn_batch(req, assigned, centroids, probes=None).count() == 0
+
+
 def test_ivf_probing_all_lists_is_exact_and_one_list_has_good_recall(spark, corpus):
     df, arr = corpus
     centroids, assigned = V.ivf_build(df, lists=4, seed=5)
