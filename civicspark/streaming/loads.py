@@ -14,12 +14,15 @@ the same batch id harmless:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civicspark.operators import loads
 from civicspark.operators import graph_build as gb
+from civicspark.plans.graph import graph_append_to
 from civicspark.sources import landing as L
 
 # Schema of a landed-file listing (a binary-file listing plus its batch).
@@ -74,13 +77,16 @@ def read_expense_stream_table(spark: SparkSession, table: str) -> DataFrame:
 
 def start_graph_update(spark: SparkSession, rows_dir: str, graph: str, checkpoint: str, owner_nif: str,
                        owner_iri: str, rows_schema: str, files_per_trigger: int = 1,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True,
+                       append: Callable[[SparkSession, str, DataFrame], object] = graph_append_to) -> StreamingQuery:
     """Stream raw tender lot rows from `rows_dir` (parquet) into the stored
-    graph at `graph`, mapping each row as the batch tender mapping does."""
-    from civicspark.plans.graph import graph_append_to
+    graph at `graph`, mapping each row as the batch tender mapping does.
 
+    `append` adds triples to the graph. It may see a batch twice, the first
+    time in part, and must then add only what isn't stored yet.
+    """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        graph_append_to(spark, graph, gb.tender_triples(batch, owner_nif, owner_iri))
+        append(spark, graph, gb.tender_triples(batch, owner_nif, owner_iri))
 
     stream = spark.readStream.schema(rows_schema).option("maxFilesPerTrigger", files_per_trigger).parquet(rows_dir)
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
