@@ -16,6 +16,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -218,28 +219,84 @@ def csv_mixed_encoding(landed: DataFrame) -> DataFrame:
     return files.select("path", enc.alias("encoding"), bom.alias("has_bom"))
 
 
+# Size from which a CSV file is cut into parts for several tasks.
+PART_BYTES = 4 << 20
+
+
+def csv_parts(data: bytes, part_bytes: int | None = None) -> Iterator[tuple[int, bytes]]:
+    """Cut a CSV file between records: for each part the number of its first
+    record, and the header line with the part's records.
+
+    A line break ends a record unless an odd number of quotes comes before it.
+    That holds where every quote opens or closes a field or is doubled inside
+    one, and lines end in a line feed. Any other file stays whole.
+    """
+    part_bytes = part_bytes or PART_BYTES
+    data = data.removeprefix(BOM)
+    raw = np.frombuffer(data, dtype=np.uint8)
+    quotes, last = np.flatnonzero(raw == ord('"')), len(raw) - 1
+    beside = np.isin(np.arange(256), list(b',"\r\n'))
+    opening, closing = quotes[::2], quotes[1::2]
+
+    def outside(places: np.ndarray) -> np.ndarray:
+        return places[np.searchsorted(quotes, places) % 2 == 0]
+
+    returns = outside(np.flatnonzero(raw == 13))
+    if (len(raw) <= part_bytes or len(quotes) % 2
+            or not (beside[raw[opening - 1]] | (opening == 0)).all()
+            or not (beside[raw[np.minimum(closing + 1, last)]] | (closing == last)).all()
+            or not (raw[np.minimum(returns + 1, last)] == 10).all()):
+        yield 0, data
+        return
+    breaks = outside(np.flatnonzero(raw == 10))
+    starts, ends = np.append(0, breaks + 1), np.append(breaks, len(raw))
+    blank = (ends == starts) | (ends == starts + 1) & (raw[np.minimum(starts, last)] == 13)
+    starts = np.append(starts[~blank], len(raw))
+    if len(starts) < 3:  # no record after the header
+        yield 0, data
+        return
+    header, records = data[starts[0]:starts[1]], starts[1:]
+    firsts = np.append(np.unique(records[:-1] // part_bytes, return_index=True)[1], len(records) - 1)
+    for first, end in zip(firsts[:-1].tolist(), firsts[1:].tolist()):
+        yield first, header + data[records[first]:records[end]]
+
+
+def split_csv_files(files: DataFrame) -> DataFrame:
+    """Files (file_name, content, encoding and others) in parts of a few
+    megabytes, each with its header and `first_row`, spread over tasks."""
+    schema = files.select("*", F.lit(0).cast("long").alias("first_row")).schema
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, cell in enumerate(batch.column("content")):
+                others = batch.slice(i, 1)
+                for first, part in csv_parts(cell.as_py() or b""):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([part], pa.binary()) if name == "content" else others.column(name)
+                         for name in others.schema.names] + [pa.array([first], pa.int64())],
+                        [*others.schema.names, "first_row"])
+
+    return files.mapInArrow(cut, schema).repartition("file_name", "first_row")
+
+
 def _parse_csv(columns: list[str]):
+    names = ["src_file", "src_row", *columns]
+    schema = pa.schema([("src_file", pa.string()), ("src_row", pa.int64()), *[(c, pa.string()) for c in columns]])
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["src_file", "src_row", *columns]
-        schema = pa.schema([("src_file", pa.string()), ("src_row", pa.int64()),
-                            *[(c, pa.string()) for c in columns]])
+        csv.field_size_limit(sys.maxsize)
         for batch in batches:
             out = {n: [] for n in names}
-            for name, content, encoding in zip(batch.column("file_name").to_pylist(),
-                                               batch.column("content").to_pylist(),
-                                               batch.column("encoding").to_pylist()):
-                data = content or b""
-                if data.startswith(BOM):
-                    data = data[3:]
-                text = data.decode("utf-8" if encoding == "UTF-8" else "latin-1")
-                csv.field_size_limit(sys.maxsize)
+            for name, content, encoding, first in zip(*(batch.column(c) for c in (
+                    "file_name", "content", "encoding", "first_row"))):
+                text = content.as_py().decode("utf-8" if encoding.as_py() == "UTF-8" else "latin-1")
                 reader = filter(None, csv.reader(io.StringIO(text, newline="")))  # without blank lines
                 header = next(reader, None)
                 if header is None:
                     continue
                 index = {h: i for i, h in reversed(list(enumerate(header)))}
-                pos = [index.get(c) for c in columns]
-                for row_no, record in enumerate(reader):
+                pos, name = [index.get(c) for c in columns], name.as_py()
+                for row_no, record in enumerate(reader, first.as_py()):
                     out["src_file"].append(name)
                     out["src_row"].append(row_no)
                     for c, p in zip(columns, pos):
@@ -252,15 +309,17 @@ def _parse_csv(columns: list[str]):
     return parse
 
 
-def parse_csv_files(files: DataFrame, columns: list[str]) -> DataFrame:
-    """CSV records of each file bound by header name.
-
-    `files` has file_name, content and encoding. Each file is parsed in one
-    task (records may span lines); files are spread over tasks, and a large
-    file streams out in bounded Arrow batches.
-    """
+def parse_csv_parts(parts: DataFrame, columns: list[str]) -> DataFrame:
+    """CSV records of the parts of files, bound by header name, with each
+    record's number in its file."""
     schema = "src_file string, src_row long, " + ", ".join(f"`{c}` string" for c in columns)
-    return files.select("file_name", "content", "encoding").mapInArrow(_parse_csv(columns), schema)
+    return parts.select("file_name", "content", "encoding", "first_row").mapInArrow(_parse_csv(columns), schema)
+
+
+def parse_csv_files(files: DataFrame, columns: list[str]) -> DataFrame:
+    """CSV records of each file (file_name, content, encoding), bound by
+    header name. Large files are cut between records and parsed by many tasks."""
+    return parse_csv_parts(split_csv_files(files.select("file_name", "content", "encoding")), columns)
 
 
 def csv_scan(landed: DataFrame, entity: str, encodings: DataFrame | None = None) -> DataFrame:

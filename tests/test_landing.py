@@ -1,11 +1,14 @@
 """Landing area: naming rules, batches, archives, encodings and CSV
 parsing, on file listings built here."""
 
+import csv
 import io
 import zipfile
 
 import pytest
 
+from civicspark import config
+from civicspark.plans.file_drop import load_file_drop
 from civicspark.sources import landing
 
 LISTING = "path string, modificationTime timestamp, length long, content binary, landing_batch int"
@@ -77,3 +80,41 @@ def test_csv_scan_binds_by_header_in_any_order(spark, rows):
     assert a[-1]["credito_total"] == "multi\nline"
     b = out.where(out.src_file == "presupuesto-de-gastos-b.csv").collect()
     assert [(r["anio"], r["des_capitulo"]) for r in b] == [("2022", "Inversión")]
+
+
+def test_csv_files_are_cut_between_records():
+    # Made-up records with breaks and doubled quotes inside fields, and blank lines.
+    text = 'a,b\r\n1,"x\ny"\r\n\r\n2,"say ""no"""\r\n3,\r\n4,"last"'.encode()
+    whole = [r for r in csv.reader(io.StringIO(text.decode(), newline="")) if r]
+    for size in (1, 5, 12, 30, 1000):
+        records = []
+        for first, part in landing.csv_parts(landing.BOM + text, size):
+            header, *own = [r for r in csv.reader(io.StringIO(part.decode(), newline="")) if r]
+            assert header == ["a", "b"] and first == len(records)
+            records += own
+        assert records == whole[1:]
+    assert len(list(landing.csv_parts(text, 5))) > 1
+    for odd in (b'a\n1"\n2"3\n', b'a\r1\r2\r\n', b'a\n"open\n1\n', b'', b'a', b'\n\n'):
+        assert list(landing.csv_parts(odd, 1)) == [(0, odd)]
+
+
+def test_file_drop_counts_records_of_every_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "PART_BYTES", 16)
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as z:
+        z.writestr("in/licitaciones.csv", "identificador,nif_oc,importe_adjudicacion_sin_impuestos_licitacion_o_lote\n"
+                                          "7,Q1,\"10,50\"\n7,Q1,3\n8,Q2,4\n")
+    files = {"/d/presupuesto-de-gastos-1.csv": b"anio,credito_total\n2020,\"1.000,00\"\n2020,\n2021,5\n",
+             "/d/presupuesto-de-ingresos-1.csv": b"", "/d/other.csv": b"a\n1\n",
+             "/d/conv-ayudas.csv": b"cod_convocatoria\nC1\nC1\n",
+             "/d/ayudas.csv": b"cod_convocatoria_ayuda,cuantia_total\nC1,2\nC9,3\n", "/d/t.zip": archive.getvalue()}
+    spark.createDataFrame([(p, len(c), c) for p, c in files.items()], "path string, length long, content binary").write.parquet(
+        f"{tmp_path}/bulk_files.parquet")
+    spark.createDataFrame([(config.OWNER_CODE, "Q1", "Name", "N")], "cod_universidad string, nifoc string, des_universidad string, "
+                          "nombre_corto string").write.parquet(f"{tmp_path}/institutions.parquet")
+    got = {r[0]: (r[1], r[2], r[3], None if r[4] is None else str(r[4])) for r in
+           load_file_drop(spark, str(tmp_path)).collect()}
+    assert got == {
+        "/d/presupuesto-de-gastos-1.csv": ("expenses", 3, 3, "1005.00"), "/d/presupuesto-de-ingresos-1.csv": ("revenues", 0, 0, None),
+        "/d/conv-ayudas.csv": ("calls", 2, 1, None), "/d/ayudas.csv": ("grants", 2, 1, "2.00"),
+        "/d/t.zip/in/licitaciones.csv": ("tenders", 3, 1, "10.50")}
