@@ -140,12 +140,16 @@ def _word_counts(row: dict) -> tuple[np.ndarray, np.ndarray]:
     return _counted(words, learn[text])
 
 
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    return _counted(keys, np.zeros(len(keys), dtype=bool))[0]
+
+
 def _run_keys(row: dict) -> tuple[np.ndarray, np.ndarray]:
-    return _run_counts(row)[0], _NO_COUNTS
+    return _distinct(byte_runs(*_open(row)[:2])[0]), _NO_COUNTS
 
 
 def _word_keys(row: dict) -> tuple[np.ndarray, np.ndarray]:
-    return _word_counts(row)[0], _NO_COUNTS
+    return _distinct(_words(*_open(row)[:2])[0]), _NO_COUNTS
 
 
 def _totals(asked: DataFrame) -> DataFrame:
@@ -385,7 +389,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         n = len(learn)
         keys, text = byte_runs(data, offsets)
         n_bytes = np.bincount(text, minlength=n)
-        distinct = _counted(keys, np.zeros(len(keys), dtype=bool))[0]
+        distinct = _distinct(keys)
         logs = _in_key_order(found, "run", "<f4", distinct, run_shards)
         scores = np.zeros(n)
         ends = np.cumsum(n_bytes)
