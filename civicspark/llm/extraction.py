@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 # Elements whose content is never shown or is not running text.
 SKIPPED = frozenset("script style noscript template svg math canvas iframe object video audio map "
                     "head title textarea select option datalist button".split())
-# Elements that frame a page or ask for input.
-FRAMING = frozenset("nav footer aside form dialog menu".split())
+# Elements that frame a page.
+FRAMING = frozenset("nav footer aside dialog menu".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that begin a new block of text.
 BLOCKS = frozenset("address article aside blockquote body caption center dd details dialog div dl dt "
@@ -24,59 +25,82 @@ BLOCKS = frozenset("address article aside blockquote body caption center dd deta
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}}
 BOUNDARIES = frozenset("ul ol dl table article section main div body".split())
-BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|adsense|banner|sponsor(?:ed)?|promo(?:tion)?|nav|navbar|navigation|"
-    r"menu|breadcrumbs?|sidebar|side-?bar|widget|footer|masthead|site-?header|page-?header|comments?|"
-    r"comment-?list|disqus|replies|respond|cookies?|consent|gdpr|notice|notification|alert|modal|popup|overlay|"
-    r"newsletter|subscribe|signup|login|share|sharing|social|related|recommended|pagination|pager|toolbar)"
-    r"(?=$|[\s_-])", re.IGNORECASE)
-ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert alertdialog menu".split())
+# Names of a page's frame. Layout wrappers around the whole text have them too.
+PLACES = ("banner nav navbar navigation menu breadcrumb breadcrumbs sidebar side-bar widget footer masthead site-header "
+          "siteheader page-header pageheader notice overlay share sharing social pagination pager toolbar")
+# Names of matter that may be long and read like text, but isn't the page's own.
+EXTRAS = ("ad ads advert adverts advertisement adsense sponsor sponsored promo promotion comment comments comment-list "
+          "commentlist disqus replies respond cookie cookies consent gdpr notification alert modal popup newsletter "
+          "subscribe signup login related recommended")
+NAMES = re.compile(rf"(?<![^\s_-])(?:({EXTRAS.replace(' ', '|')})|{PLACES.replace(' ', '|')})(?![^\s_-])", re.IGNORECASE)
+# Names that tell what a page has, not what the element is.
+STATES = re.compile(r"(?<!\S)(?:has|with|without|no|hide|show)[_-]\S*", re.IGNORECASE)
+COMMENT = re.compile(r"(?<![^\s_-])(?:comment|reply)(?=$|\s|[_-](?:body|item|\d))", re.IGNORECASE)
+PLACE_ROLES = frozenset("complementary form".split())
+EXTRA_ROLES = frozenset("navigation banner contentinfo search dialog alert alertdialog menu".split())
 COMMAS = re.compile("[,،、，]")
 
 MIN_PARAGRAPH = 25
 SIBLING_SHARE = 0.2
 LONG_SIBLING = 80
 MAX_LINK_DENSITY = 0.5
+LARGE_SHARE, NEARLY_ALL = 0.4, 0.9  # of a page's running text
 
 
 class Node:
-    __slots__ = ("tag", "parent", "skipped", "score", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "skipped", "frame", "names", "extra", "is_text", "dropped", "prose",
+                 "score", "chars", "link_chars")
 
-    def __init__(self, tag: str, parent: Node | None, skipped: bool):
+    def __init__(self, tag: str, parent: Node | None, skipped: bool = False):
         self.tag, self.parent, self.skipped = tag, parent, skipped
-        self.score, self.chars, self.link_chars = 0.0, 0, 0
+        self.frame = parent.frame if parent else None  # the nearest element named like a frame
+        self.names: tuple[str, ...] = ()
+        self.extra = self.is_text = self.dropped = False
+        self.score, self.prose, self.chars, self.link_chars = 0.0, 0, 0, 0
 
     @property
     def link_density(self) -> float:
         return self.link_chars / self.chars if self.chars else 0.0
 
+    def up(self) -> Iterator[Node]:
+        node = self
+        while node is not None:
+            yield node
+            node = node.parent
+
 
 class PageTree(HTMLParser):
     """Element tree of a page, and its text blocks in page order.
 
-    `blocks` holds pairs of the innermost block element and its text.
+    `blocks` holds the innermost block element, the text and the characters in
+    links of each block. Elements named like a frame are dropped at the end,
+    when it is known how much of the page's text they hold.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = self.at = Node("html", None, False)
-        self.blocks: list[tuple[Node, str]] = []
-        self._words: list[str] = []
-        self._links = self._link_chars = 0
+        self.root = self.at = Node("html", None)
+        self.blocks: list[tuple[Node, str, int]] = []
+        self._frames: list[Node] = []
+        self._raw: list[tuple[Node, list[tuple[Node | None, str, bool]]]] = []
+        self._words: list[tuple[Node | None, str, bool]] = []
+        self._links = 0
 
     def handle_starttag(self, tag, attrs):
         if tag in VOID:
             if tag == "hr":
                 self._end_block()
             elif not self.at.skipped:
-                self._words.append(" ")
+                self._words.append((self.at.frame, " ", False))
             return
         if tag in BLOCKS:
             self._end_block()
             self._close_open({"p"} | CLOSES.get(tag, set()))
         if tag == "a":
             self._links += 1
-        self.at = Node(tag, self.at, self.at.skipped or self._is_boilerplate(tag, attrs))
+        self.at = Node(tag, self.at, self.at.skipped or self._is_skipped(tag, attrs))
+        if not self.at.skipped:
+            self._name(self.at, attrs)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)  # HTML ignores the slash
@@ -93,13 +117,19 @@ class PageTree(HTMLParser):
 
     def handle_data(self, data):
         if not self.at.skipped:
-            self._words.append(data)
-            if self._links:
-                self._link_chars += len(data.strip())
+            self._words.append((self.at.frame, data, self._links > 0))
 
     def finish(self) -> None:
         self.close()
         self._end_block()
+        self._drop_frames()
+        for node, words in self._raw:
+            text, linked = _joined([w for w in words if w[0] is None or not w[0].dropped])
+            if text:
+                self.blocks.append((node, text, linked))
+                for holder in node.up():
+                    holder.chars += len(text)
+                    holder.link_chars += linked
 
     def _leave(self, node: Node) -> None:
         while self.at is not node:
@@ -117,37 +147,91 @@ class PageTree(HTMLParser):
         if last is not None:
             self._leave(last)
 
-    def _is_boilerplate(self, tag: str, attrs) -> bool:
+    def _is_skipped(self, tag: str, attrs) -> bool:
         if tag in SKIPPED or tag in FRAMING:
             return True
         if tag in ("html", "body", "main", "article"):
             return False
         if tag == "header":  # a page header, unless it heads an article
-            node = self.at
-            while node is not None and node.tag not in ("article", "main"):
-                node = node.parent
-            return node is None
-        for name, value in attrs:
-            if name == "hidden" or name == "aria-hidden" and value == "true":
-                return True
-            if value and (name in ("class", "id") and BOILERPLATE.search(value)
-                          or name == "role" and value.lower() in ROLES
-                          or name == "style" and re.search(r"display\s*:\s*none", value)):
-                return True
-        return False
+            return not any(node.tag in ("article", "main") for node in self.at.up())
+        return any(name == "hidden" or name == "aria-hidden" and value == "true"
+                   or name == "style" and value and re.search(r"display\s*:\s*none", value) for name, value in attrs)
+
+    def _name(self, node: Node, attrs) -> None:
+        """Note the names that make an element look like a frame.
+
+        A name ends with the telling word, so that all parts of a layout share
+        it ("elementor-widget"), unless it begins with that word.
+        """
+        labels = " ".join(value for name, value in attrs if value and name in ("class", "id"))
+        if node.tag in ("html", "body", "main", "article"):
+            node.is_text = node.tag == "main" or node.tag == "article" and not COMMENT.search(labels)
+            return
+        names = [f"form {len(self._frames)}"] if node.tag == "form" else []
+        for label in STATES.sub("", labels).split() if labels else ():
+            for found in NAMES.finditer(label):
+                names.append(label[:found.end()] if found.start() else label)
+                node.extra |= found[1] is not None
+        role = next((value.lower() for name, value in attrs if name == "role" and value), "")
+        if role in PLACE_ROLES or role in EXTRA_ROLES:
+            names.append(f"{role} {len(self._frames)}")
+            node.extra |= role in EXTRA_ROLES
+        if names:
+            node.names, node.frame = tuple(names), node
+            self._frames.append(node)
+
+    def _drop_frames(self) -> None:
+        """Drop what is named like a frame, unless it holds the page's text.
+
+        That is an article or main element with a large share of the running
+        text, or such a share under each of its names. What is named like an
+        extra must hold nearly all, and its own text, such as comments, counts
+        only if the page has next to nothing else.
+        """
+        if not self._frames:
+            return
+        prose, other, extra = [], 0, 0
+        for node, words in self._raw:
+            text, linked = _joined(words)
+            owner = next((n for n in node.up() if n.names or n.is_text), None)
+            runs = len(text) >= MIN_PARAGRAPH and linked < MAX_LINK_DENSITY * len(text)
+            within_extra = owner is not None and owner.extra
+            if runs:
+                prose.append((node, len(text), within_extra))
+            extra += len(text) if within_extra else 0
+            other += 0 if within_extra else len(text)
+        only_extras = other < (1 - NEARLY_ALL) * extra
+        total, under, texts = 0, Counter(), {}
+        for node, size, within_extra in prose:
+            if within_extra and not only_extras:
+                continue
+            total += size
+            names = set()
+            for holder in node.up():
+                holder.prose += size
+                names.update(holder.names)
+                if holder.is_text:
+                    texts[id(holder)] = holder
+            for name in names:
+                under[name] += size
+        least = max(1, LARGE_SHARE * total)
+        holders = {id(n) for text in texts.values() if text.prose >= least for n in text.up()}
+        for frame in self._frames:  # outer ones come first
+            outer = frame.parent.frame
+            share = least if only_extras or not frame.extra else max(1, NEARLY_ALL * total)
+            frame.dropped = outer is not None and outer.dropped or not (
+                id(frame) in holders or all(under[name] >= share for name in frame.names))
 
     def _end_block(self) -> None:
-        text = " ".join("".join(self._words).split())
-        if text:
-            node = self.at
-            while node.parent is not None and node.tag not in BLOCKS:
-                node = node.parent
-            self.blocks.append((node, text))
-            while node is not None:
-                node.chars += len(text)
-                node.link_chars += min(self._link_chars, len(text))
-                node = node.parent
-        self._words, self._link_chars = [], 0
+        if self._words:
+            self._raw.append((next(n for n in self.at.up() if n.tag in BLOCKS or n.parent is None), self._words))
+            self._words = []
+
+
+def _joined(words: list[tuple[Node | None, str, bool]]) -> tuple[str, int]:
+    """Text of a block, and how much of it is in links."""
+    text = " ".join("".join(data for _, data, _ in words).split())
+    return text, min(sum(len(data.strip()) for _, data, linked in words if linked), len(text))
 
 
 def _within(node: Node | None, chosen: set[int]) -> bool:
@@ -162,7 +246,7 @@ def main_text(html: str) -> str:
     """The text blocks of a page's article, joined by an empty line.
 
     Menus, frames, forms, adverts, notices and comments are left out by their
-    element, role or class. Each remaining paragraph passes points for its
+    element, role or class, unless they hold the page's text. Each remaining paragraph passes points for its
     length and commas to its parent and half of them to its grandparent; a
     container's points are discounted by the share of its text inside links.
     The best container is kept whole, with those of its siblings that score
@@ -175,7 +259,7 @@ def main_text(html: str) -> str:
     if not tree.blocks:
         return ""
     scored: dict[int, Node] = {}
-    for node, text in tree.blocks:
+    for node, text, _ in tree.blocks:
         holder = node.parent if node.tag in ("p", "pre", "td", "li", "blockquote") and node.parent else node
         points = (1 + len(COMMAS.findall(text)) + min(len(text) / 100, 3)) if len(text) >= MIN_PARAGRAPH else 0.1
         for level, container in enumerate((holder, holder.parent)):
@@ -191,14 +275,14 @@ def main_text(html: str) -> str:
     chosen = {id(best)}
     if named is None and best.parent is not None:
         least = max(10.0, SIBLING_SHARE * value.get(id(best), 0.0))
-        for node, _ in tree.blocks:
+        for node, _, _ in tree.blocks:
             while node is not None and node.parent is not best.parent:
                 node = node.parent
             if node is not None and (
                     value.get(id(node), 0.0) >= least or node.tag[0] == "h" and node.tag[1:].isdigit()
                     or node.chars >= LONG_SIBLING and node.link_density < MAX_LINK_DENSITY / 2):
                 chosen.add(id(node))
-    return "\n\n".join(text for node, text in tree.blocks if _within(node, chosen))
+    return "\n\n".join(text for node, text, _ in tree.blocks if _within(node, chosen))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

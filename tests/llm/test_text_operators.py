@@ -81,6 +81,24 @@ def test_main_text_leaves_the_frame_out(spark):
     assert sorted(r.text for r in extract_main_text(rows).collect()) == sorted([text, "", "", "a<b"])
 
 
+def test_main_text_survives_layout_names():
+    # Made-up pages whose layout wrappers are named like frames.
+    one, two = ("A long enough paragraph, with commas, about the budget of a town. " * n for n in (3, 2))
+    text = f"{one.strip()}\n\n{two.strip()}"
+    body = f"<p>{one}</p><p>{two}</p>"
+    side = "<div class=sidebar><p>Some words about the people who write here.</p></div>"
+    comments = f"<div class=comments><article class=comment-body><p>{one * 9}</p></article></div>"
+    for page in (f"<div class='content has-sidebar'>{body}</div>{side}",
+                 f"<div class='sidebar-layout'><div>{body}</div></div>{side}",
+                 f"<form id=aspnetForm><div class=share>Share this</div><div>{body}</div>{side}</form>",
+                 f"<div class='post related'><article>{body}</article></div>{side}",
+                 f"<div class='elementor-widget elementor-widget-theme-post-content'>{body}</div>{side}",
+                 f"<div><div class=elementor-widget><p>{one}</p></div><div class=elementor-widget><p>{two}</p></div></div>",
+                 f"<div class='public-notice'>{body}</div>",
+                 f"<div>{body}</div>{comments}"):
+        assert main_text(page) == text, page
+
+
 def test_statistics_match_plain_counting(documents):
     texts = ODD + ["a b c a b c d\na b c a b c d\n\n \n# x", "éé $ $ $ $ $", prose(1, 80)]
     model = quality_rules.fit_quality(documents([]).select("doc_id", "text", F.lit(1).alias("label")).toPandas())
