@@ -21,6 +21,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 BLOCKS = frozenset("address article aside blockquote body caption center dd details dialog div dl dt "
                    "fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main "
                    "menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = frozenset("p pre blockquote ul ol li dl dt dd table tr td th figure header".split())
 # An opening tag of the key closes an open one of the values, up to a boundary.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}}
@@ -49,14 +51,15 @@ LARGE_SHARE, NEARLY_ALL = 0.4, 0.9  # of a page's running text
 
 class Node:
     __slots__ = ("tag", "parent", "skipped", "frame", "names", "extra", "is_text", "dropped", "prose",
-                 "score", "chars", "link_chars")
+                 "score", "chars", "link_chars", "heading_chars")
 
     def __init__(self, tag: str, parent: Node | None, skipped: bool = False):
         self.tag, self.parent, self.skipped = tag, parent, skipped
         self.frame = parent.frame if parent else None  # the nearest element named like a frame
         self.names: tuple[str, ...] = ()
         self.extra = self.is_text = self.dropped = False
-        self.score, self.prose, self.chars, self.link_chars = 0.0, 0, 0, 0
+        self.score, self.prose = 0.0, 0
+        self.chars = self.link_chars = self.heading_chars = 0
 
     @property
     def link_density(self) -> float:
@@ -130,6 +133,7 @@ class PageTree(HTMLParser):
                 for holder in node.up():
                     holder.chars += len(text)
                     holder.link_chars += linked
+                    holder.heading_chars += len(text) if node.tag in HEADINGS else 0
 
     def _leave(self, node: Node) -> None:
         while self.at is not node:
@@ -234,12 +238,52 @@ def _joined(words: list[tuple[Node | None, str, bool]]) -> tuple[str, int]:
     return text, min(sum(len(data.strip()) for _, data, linked in words if linked), len(text))
 
 
-def _within(node: Node | None, chosen: set[int]) -> bool:
-    while node is not None:
-        if id(node) in chosen:
-            return True
-        node = node.parent
-    return False
+def _reads_like_text(node: Node, value: float, least: float) -> bool:
+    """Whether an element beside the article belongs to it."""
+    if node.tag in HEADINGS:
+        return True
+    if node.tag in PARAGRAPHS or node.heading_chars * 2 >= node.chars:
+        return node.link_density < MAX_LINK_DENSITY
+    return value >= least or node.chars >= LONG_SIBLING and node.link_density < MAX_LINK_DENSITY / 2
+
+
+def _chosen(blocks: list[tuple[Node, str, int]], best: Node, value: dict[int, float]) -> list[bool]:
+    """Which blocks lie in the best container or in text beside it.
+
+    Beside it is what has the same parent, or lies anywhere in the outermost
+    article or main element around it. Nothing lies beside a main element.
+    """
+    least = max(10.0, SIBLING_SHARE * value[id(best)])
+    around = [n for n in best.up() if n.tag in ("article", "main")]
+    whole = around[0] if around else best  # named elements keep their headings and sections together
+    while whole.tag != "main" and whole.parent is not None and whole.parent.chars == whole.chars:
+        whole = whole.parent  # a wrapper without other text
+    path = [whole]
+    while around and around[-1] in path[-1].up() and path[-1] is not around[-1]:
+        path.append(path[-1].parent)
+    if len(path) > 1 and path[-1].tag == "main":
+        path.pop()
+    scopes = {id(n.parent) for n in path}
+    kept, short = [], []
+    for i, (node, text, linked) in enumerate(blocks):
+        top = None
+        while node is not None and id(node) not in scopes:
+            top, node = node, node.parent
+        few_links = linked < MAX_LINK_DENSITY * len(text)
+        if top is whole:
+            kept.append(True)
+        elif node is None or whole.tag == "main":
+            kept.append(False)
+        elif top is None:  # text right between the elements
+            kept.append(few_links)
+        else:
+            kept.append(_reads_like_text(top, value.get(id(top), 0.0), least))
+            if not kept[-1] and few_links and blocks[i][0] is top:
+                short.append(i)
+    first, last = kept.index(True), len(kept) - kept[::-1].index(True)
+    for i in short:
+        kept[i] = first < i < last
+    return kept
 
 
 def main_text(html: str) -> str:
@@ -249,9 +293,9 @@ def main_text(html: str) -> str:
     element, role or class, unless they hold the page's text. Each remaining paragraph passes points for its
     length and commas to its parent and half of them to its grandparent; a
     container's points are discounted by the share of its text inside links.
-    The best container is kept whole, with those of its siblings that score
-    well or read like text. A named article or main element that holds it is
-    kept instead, so that its headings and sections stay together.
+    The best container, or the article or main element that holds it, is kept
+    whole, with what lies beside it and scores well or reads like text: other
+    articles, headings, and paragraphs of any length that aren't mostly links.
     """
     tree = PageTree()
     tree.feed(html)
@@ -267,22 +311,8 @@ def main_text(html: str) -> str:
                 container.score += points / (level + 1)
                 scored[id(container)] = container
     value = {key: node.score * (1 - node.link_density) for key, node in scored.items()}
-    best = scored[max(value, key=value.get)]
-    named = best
-    while named is not None and named.tag not in ("article", "main"):
-        named = named.parent
-    best = named or best
-    chosen = {id(best)}
-    if named is None and best.parent is not None:
-        least = max(10.0, SIBLING_SHARE * value.get(id(best), 0.0))
-        for node, _, _ in tree.blocks:
-            while node is not None and node.parent is not best.parent:
-                node = node.parent
-            if node is not None and (
-                    value.get(id(node), 0.0) >= least or node.tag[0] == "h" and node.tag[1:].isdigit()
-                    or node.chars >= LONG_SIBLING and node.link_density < MAX_LINK_DENSITY / 2):
-                chosen.add(id(node))
-    return "\n\n".join(text for node, text, _ in tree.blocks if _within(node, chosen))
+    kept = _chosen(tree.blocks, scored[max(value, key=value.get)], value)
+    return "\n\n".join(text for (_, text, _), keep in zip(tree.blocks, kept) if keep)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -99,6 +99,24 @@ def test_main_text_survives_layout_names():
         assert main_text(page) == text, page
 
 
+def test_main_text_keeps_what_lies_beside_the_article():
+    # Made-up pages whose text is spread over several elements.
+    long = ("A long enough paragraph, with commas, about the budget of a town. " * 4).strip()
+    links = "<ul><li><a href=a>One more page</a></li><li><a href=b>Another page</a></li></ul>"
+    for page, text in (
+            (f"<main><h1>Head</h1><article><p>{long}</p></article>{links}</main>", ["Head", long]),
+            (f"<main><header><h1>Head</h1></header><div><article><p>{long}</p></article></div></main>", ["Head", long]),
+            (f"<main><article><p>{long}</p></article><article><p>{long}</p></article></main>", [long, long]),
+            (f"<div><article><p>{long}</p></article><article><p>{long}</p></article></div>", [long, long]),
+            (f"<div><div><div><p>{long}</p></div></div><div><div><p>{long}</p></div></div></div>", [long, long]),
+            (f"<main><p>{long}</p><p>{long}</p></main><div><p>{long[:90]}</p></div>", [long, long]),
+            (f"<div><p>Short.</p><blockquote><p>{long}</p><p>{long}</p></blockquote><p>End.</p>{links}</div>",
+             ["Short.", long, long, "End."]),
+            (f"<div>Bare.<blockquote><p>{long}</p><p>{long}</p></blockquote></div>", ["Bare.", long, long]),
+            (f"<div><div><p>{long}</p></div><div>Short.</div><div><p>{long}</p></div></div>", [long, "Short.", long])):
+        assert main_text(page).split("\n\n") == text, page
+
+
 def test_statistics_match_plain_counting(documents):
     texts = ODD + ["a b c a b c d\na b c a b c d\n\n \n# x", "éé $ $ $ $ $", prose(1, 80)]
     model = quality_rules.fit_quality(documents([]).select("doc_id", "text", F.lit(1).alias("label")).toPandas())
