@@ -21,13 +21,21 @@ KINDS = ("assign", "access", "hex", "entropy")
 
 WINDOW = 20
 # Least entropy, in bits a character, of the most varied window of a candidate,
-# by its character class. Twenty characters have 4.32 bits at most.
-MIN_ENTROPY = ((r"^[0-9]+$", 5.0), (r"^[A-Za-z_=/+-]+$", 4.2), (r"^[0-9A-Fa-f]+$", 3.0), (r".", 3.7))
-# Harmless strings that look random: paths of words, numbered names, UUIDs.
+# by its alphabet: about what 999 of 1,000 random strings of a window's length
+# reach. Letters of one case may come with digits.
+MIN_ENTROPY = ((r"^[0-9_=/+-]+$", 2.25), (r"^(?:[0-9a-f]+|[0-9A-F]+)$", 2.7),
+               (r"^(?:[0-9a-z_=/+-]+|[0-9A-Z_=/+-]+)$", 3.0), (r".", 3.35))
+# Pairs of letters that words hardly have, and capitals around a small letter.
+# Random strings have several within a window, words and their compounds don't.
+UNLIKE_WORDS = (
+    r"(?:(?i:a[joq]|b[ghkqvwxz]|c[gjqwxz]|d[kqz]|f[bhjkqvwxz]|g[bjkqwxz]|h[cghjkqvxz]|i[hijwy]|j[b-df-hj-npqrtvwxyz]|"
+    r"k[bjkqvxz]|l[hjqz]|m[ghjqxz]|n[q]|o[qz]|p[bjqvxz]|q[a-km-rtv-z]|r[jxz]|s[xz]|t[jq]|u[hjkquvwyz]|"
+    r"v[b-df-hj-lnpqt-z]|w[gjkpqu-z]|x[bgjkquvwyz]|y[ghjkquxy]|z[b-df-hj-np-vxy])|[A-Z][a-z][A-Z])")
+_PART = r"(?:[A-Za-z]+[0-9]{0,4}|[0-9]{1,14})"
+# Harmless strings that look random: words, their paths, numbered names, UUIDs.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$",
-    r"^/?(?:[A-Za-z]+|[0-9]+)(?:[-_/+=]+(?:[A-Za-z]+|[0-9]+))*[-_/+=]*$",
-    r"^[A-Za-z]+[0-9]{1,4}$",
+    rf"^(?!.*?(?={UNLIKE_WORDS}).{{1,{WINDOW - 2}}}?{UNLIKE_WORDS})[-_/+=]*{_PART}(?:[-_/+=]+{_PART})*[-_/+=]*$",
     r"(?i)example",
 )
 
