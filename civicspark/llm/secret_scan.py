@@ -111,22 +111,37 @@ def secret_spans(text: Column, allowed: Sequence[str] = ALLOWED) -> Column:
     Spans come by start, then kind. Assigned values, access keys and long hex
     strings are always reported. Other strings of at least 20 key characters
     are if their most random window reaches the entropy of their character
-    class, unless an `allowed` pattern matches or they touch a reported span.
+    class, unless an `allowed` pattern matches. What such a string has in common
+    with a reported span is cut out first, and each remainder is looked at.
     Null and empty texts have no spans.
     """
     text = F.replace(F.coalesce(text, F.lit("")), F.lit(_MARK), F.lit(_INSTEAD))
     assigned = F.filter(_matches(text, ASSIGN, 0), lambda s: F.char_length(
         F.regexp_extract(s["value"], ASSIGN, 1)) >= MIN_ASSIGNED)
-    known = F.concat(assigned, _matches(text, ACCESS, 1), _matches(text, HEX, 2))
-    candidates = _matches(text, CANDIDATE, 3)
+    known = F.array_sort(F.concat(assigned, _matches(text, ACCESS, 1), _matches(text, HEX, 2)))
 
     def added(spans: Column) -> Column:
-        return F.concat(spans, F.filter(candidates, lambda c: ~F.exists(
-            spans, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])) & _is_random(c["value"], allowed)))
+        rest = F.when(F.size(spans) > 0, _blanked(text, spans)).otherwise(text)
+        return F.concat(spans, bind(rest, lambda left: F.filter(
+            _matches(left, CANDIDATE, 3), lambda c: _is_random(c["value"], allowed))))
 
     return F.array_sort(bind(known, added))
 
 
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of the sorted spans, as long as before."""
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("done"))
+
+    def step(state: Column, span: Column) -> Column:
+        gap = F.substr(text, (state["at"] + 1).cast("int"), F.greatest(span["start"] - state["at"], F.lit(0)).cast("int"))
+        blank = F.repeat(F.lit(" "), (span["end"] - F.greatest(state["at"], span["start"])).cast("int"))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
+                        F.concat(state["done"], gap, blank).alias("done"))
+
+    return F.aggregate(spans, start, step, lambda s: F.concat(
+        s["done"], F.substr(text, (s["at"] + 1).cast("int"), F.char_length(text))))
+
+
 def redact(text: Column, spans: Column, instead: str = "[SECRET]") -> Column:
     """The text with every span, or group of overlapping spans, replaced."""
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("done"))
