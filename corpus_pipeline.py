@@ -23,12 +23,16 @@ def keep_quality(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame
 def drop_similar(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Keep the document with the smallest id of each group of similar ones.
 
-    Rows without an id are kept. Of rows that repeat an id, one stays.
+    Rows are told apart by id and text, so different texts under one id, or
+    without any, are documents of their own. A row with an id goes first.
     """
-    groups = jaccard.link_documents(docs)
-    firsts = groups.where("doc_id = component_id").select("doc_id").distinct()
-    known = docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return known.union(docs.where("doc_id is null"))
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = jaccard.link_documents(rows.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    firsts = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(
+        F.min(order)["_row"].alias("_row")).select("_row")
+    return rows.join(firsts, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:

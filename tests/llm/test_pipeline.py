@@ -24,3 +24,10 @@ def test_stages_take_nulls_and_empty_tables(spark, documents, data_dir):
     for docs in (documents([None, "", "a b"], ids=[None, 1, 1]), documents([])):
         for _, stage in corpus_pipeline.STAGES:
             stage(spark, docs, source).collect()
+
+
+def test_different_texts_under_one_id_are_kept(spark, documents):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    docs = documents([one, two, one, three, three, two + " end"], ids=[7, 7, 3, None, None, 9])
+    kept = corpus_pipeline.drop_similar(spark, docs, "").select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, one), (7, two), (None, three)], key=str)
