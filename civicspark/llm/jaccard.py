@@ -236,8 +236,8 @@ def link_documents(docs: DataFrame) -> DataFrame:
     distinct runs of five words, or its whole word sequence if it has fewer;
     a null text or one without words has none, and links with nothing.
     `component_id` is the smallest doc_id that links reach. Rows without an id
-    get no component; repeated ids count as one document per distinct text,
-    and their components join. Other columns are ignored.
+    get no component and link with nothing; repeated ids count as one document
+    per distinct text, and their components join. Other columns are ignored.
     """
     spark = docs.sparkSession
     folder = new_output_dir(spark, "similar")
@@ -276,7 +276,10 @@ def link_documents(docs: DataFrame) -> DataFrame:
     out = every.join(joined_classes, "digest", "left").select(
         "doc_id", F.col("n").cast("bigint").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
-    return out
+    unnamed = _set_blocks(docs.where("doc_id is null").select(F.lit(0).alias("doc_id"), "text"), whole=False)
+    none = F.lit(None).cast("bigint")
+    return out.union(unnamed.select("doc_id", "n", "digest").mapInArrow(
+        _unpacked, "doc_id bigint, n int, digest binary").select(none, F.col("n").cast("bigint"), none))
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -188,6 +188,12 @@ def test_similarity_join_equals_brute_force(documents, monkeypatch):
     assert jaccard.link_documents(documents([])).count() == 0
 
 
+def test_similarity_join_returns_rows_without_an_id(documents):
+    docs = documents(["a b c d e f", "a b c d e f", None, "a b c d e f"], ids=[4, None, None, 2])
+    found = [tuple(r) for r in jaccard.link_documents(docs).collect()]
+    assert sorted(found, key=str) == sorted([(4, 2, 2), (2, 2, 2), (None, 2, None), (None, 0, None)], key=str)
+
+
 def sequential_weighting(runs):
     """Log10 probability of all runs (context, byte) under the whole mixture,
     by its recursive definition."""
