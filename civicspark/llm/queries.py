@@ -1,8 +1,8 @@
-"""Jobs over the corpus tables `documents`, `labels` and `pages`.
+"""Jobs over the corpus tables `documents`, `labels`, `pages` and `embeddings`.
 
 Each takes the session and the folder of the tables. Jobs that need token ids
 also take the path of a vocabulary of byte ranks, by default the 50k one in the
-folder that `TOKENIZER_DIR` names.
+folder that `TOKENIZER_DIR` names, and that of a piece model where they compare two.
 """
 
 from __future__ import annotations
@@ -13,10 +13,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicspark.llm import (
-    extraction, jaccard, mixing, packing, quality_classifier, quality_rules, scoring, secret_scan, token_counts)
+    alignment, extraction, inner_products, jaccard, mixing, packing, phrases, quality_classifier, quality_rules, scoring,
+    secret_scan, token_counts)
 from civicspark.session import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+PIECES = "piece_bpe_32k.model"
+
+# Steps that a unit of a vector's components is cut into before they are multiplied.
+VECTOR_STEPS = 64
+
+LARGEST_PRODUCTS_SQL = """
+WITH whole AS (
+    SELECT vec_id, list_transform(embedding, lambda x: CAST(floor(64 * CAST(x AS DOUBLE)) AS BIGINT)) AS v
+    FROM embeddings
+    WHERE embedding IS NOT NULL AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, CAST(list_inner_product(q.v, c.v) AS BIGINT) AS score
+    FROM whole q JOIN whole c ON q.vec_id <> c.vec_id
+    WHERE q.vec_id % 20 = 0
+)
+SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INTEGER) AS rank,
+       vec_id, score
+FROM scored
+QUALIFY rank <= 20
+"""
 
 
 def default_vocabulary() -> str:
@@ -108,3 +129,29 @@ def language_scores(spark: SparkSession, source: str) -> DataFrame:
     return scoring.score_documents(docs).select(
         "doc_id", F.coalesce(fold(7) == 2, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens",
         "base_score", "score", "n_bytes")
+
+
+def aligned_tokens(spark: SparkSession, source: str, vocabulary: str | None = None, pieces: str | None = None) -> DataFrame:
+    """How two tokenizers cut every text, and how usual their matches are."""
+    return alignment.align_tokenizers(
+        read_table(spark, source, "documents"), vocabulary or default_vocabulary(),
+        pieces or os.path.join(os.environ["TOKENIZER_DIR"], PIECES), hashed=True
+    ).withColumnRenamed("groups", "groups_sha256")
+
+
+def whole_steps(vector: Column, steps: int = VECTOR_STEPS) -> Column:
+    """Every component in whole steps; null if one is null or not finite."""
+    wide = F.transform(vector, lambda x: x.cast("double"))
+    usable = F.forall(wide, lambda x: F.coalesce(F.abs(x) < F.lit(float("inf")), F.lit(False)))
+    return F.when(usable, F.transform(wide, lambda x: F.floor(x * steps)))
+
+
+def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """The 20 vectors with the largest inner products, for every 20th id."""
+    vectors = read_table(spark, source, "embeddings").select("vec_id", whole_steps(F.col("embedding")).alias("vector"))
+    return inner_products.largest_products(vectors, F.col("vec_id") % 20 == 0)
+
+
+def collocations(spark: SparkSession, source: str) -> DataFrame:
+    """The phrases that stick together most in each language."""
+    return phrases.find_phrases(read_table(spark, source, "documents"))
