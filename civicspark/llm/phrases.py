@@ -23,6 +23,8 @@ SCALE = 2_000_000
 BLOCK_BYTES, BATCH_PAIRS = 1 << 22, 1 << 22
 # Ids on each side of a tile of pairs, and the share of its cells from which it is counted densely.
 TILE, DENSE = 1024, 0.25
+# Bits of the filter that tells most rare pairs from frequent ones, whatever the number of either.
+FILTER_BITS = 1 << 27
 # Groups that each language is split into before its best phrases are ranked.
 SALTS = 64
 
@@ -33,6 +35,7 @@ _LETTERS = bytes(ord(_BREAK) if chr(c) in ".,;:!?\n\v\f\r" else ord(" ") if c ==
 
 _WORDS = "block bigint, lang string, words array<string>, counts array<bigint>, codes binary"
 _UNITS = "block bigint, units binary"
+_LONGER = "block bigint, pairs array<bigint>, codes binary"
 _PAIRS = "a bigint, b bigint, n bigint"
 
 
@@ -118,18 +121,53 @@ def _counted_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield counted(held)
 
 
-def _asked_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block, cell in zip(batch.column("block").to_pylist(), batch.column("units")):
-            _, a, b = neighbours(cell.as_py())
-            pairs = np.unique(a.astype(np.int64) << 32 | b)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(pairs), block)), pa.array(pairs >> 32), pa.array(pairs & 0xFFFFFFFF)], ["asked", "a", "b"])
+def filter_place(pairs: np.ndarray) -> np.ndarray:
+    """The bit of each pair in the filter."""
+    return (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(65 - FILTER_BITS.bit_length())
+
 
+def pair_filter(pairs: DataFrame) -> np.ndarray:
+    """Bytes with a bit set for every pair (a, b).
 
-def _named_words(blocks: pa.Table, ids: pa.Table) -> pa.Table:
-    """A block's sequence of word ids, 0 for breaks and words without one."""
-    if not blocks.num_rows:
+    They are put together from bitmaps of fixed size, so the filter has
+    `FILTER_BITS` whatever the number of pairs.
+    """
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (batch.column(side).to_numpy() for side in "ab")
+            yield pa.RecordBatch.from_arrays([pa.array(filter_place(a << 32 | b).astype(np.int64) + 1)], ["place"])
+
+    maps = pairs.select("a", "b").mapInArrow(places, "place bigint").groupBy(
+        F.bitmap_bucket_number("place").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    out = np.zeros((FILTER_BITS >> 15, 1 << 12), dtype=np.uint8)
+    for row in maps.toLocalIterator():
+        out[row["bucket"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return out.ravel()
+
+
+def _pairs_of(bits: np.ndarray):
+    """Blocks written down in pairs: distinct ones that may be frequent, and
+    the place among them, from 1, of the pair that begins at each unit."""
+    def pairs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, cell in zip(batch.column("block"), batch.column("units")):
+                units = cell.as_py()
+                at, a, b = neighbours(units)
+                pairs = a.astype(np.int64) << 32 | b
+                place = filter_place(pairs).astype(np.int64)
+                maybe = (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+                distinct, code = np.unique(pairs[maybe], return_inverse=True)
+                codes = np.zeros(len(units) // 4, dtype="<u4")
+                codes[at[maybe]] = code + 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block.as_py()]), pa.array([distinct], pa.list_(pa.int64())), pa.array([codes.tobytes()], pa.binary())],
+                    ["block", "pairs", "codes"])
+    return pairs_of
+
+
+def _named(blocks: pa.Table, ids: pa.Table) -> pa.Table:
+    """A block's sequence of ids, 0 for breaks and what is rare."""
+    if not blocks.num_rows or not ids.num_rows:
         return pa.table({"block": pa.array([], pa.int64()), "units": pa.array([], pa.binary())})
     codes = np.frombuffer(blocks["codes"][0].as_py(), "<u4")
     names = np.zeros(int(codes.max(initial=0)) + 1, dtype="<u4")
@@ -137,23 +175,6 @@ def _named_words(blocks: pa.Table, ids: pa.Table) -> pa.Table:
     return pa.table({"block": blocks["block"], "units": [names[codes].tobytes()]})
 
 
-def _named_pairs(blocks: pa.Table, ids: pa.Table) -> pa.Table:
-    """A block's sequence of pair ids: at each place that of the unit there
-    and the next one."""
-    if not blocks.num_rows or not ids.num_rows:
-        return pa.table({"block": pa.array([], pa.int64()), "units": pa.array([], pa.binary())})
-    units = blocks["units"][0].as_py()
-    at, a, b = neighbours(units)
-    known = ids["a"].to_numpy() << 32 | ids["b"].to_numpy()
-    order = np.argsort(known)
-    known, names = known[order], ids["id"].to_numpy()[order]
-    pairs = a.astype(np.int64) << 32 | b
-    place = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
-    out = np.zeros(len(units) // 4, dtype="<u4")
-    out[at] = np.where(known[place] == pairs, names[place], 0)
-    return pa.table({"block": blocks["block"], "units": [out.tobytes()]})
-
-
 def find_phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) -> DataFrame:
     """The phrases of 2 to 4 words that stick together most, per language.
 
@@ -173,7 +194,7 @@ def find_phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
     pairs are ranked again and the texts written down in them, and so on: two
     pairs that share a word make a phrase of three. Only distinct words or pairs
     of each block of texts are joined with their ids, so frequent ones cost a
-    row per block.
+    row per block, and a filter of fixed size spares the join most rare ones.
     """
     spark = docs.sparkSession
     folder = new_output_dir(spark, "phrases")
@@ -184,8 +205,9 @@ def find_phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
 
     def ranked(units: DataFrame, keys: list[str], name: str) -> DataFrame:
         """Frequent units with their rank by frequency from 1 as `id`."""
-        placed = stored(units.where(F.col("n") >= min_count).repartitionByRange(F.desc("n"), *keys).sortWithinPartitions(
-            F.desc("n"), *keys).withColumn("place", F.monotonically_increasing_id()), name)
+        frequent = stored(units.where(F.col("n") >= min_count), f"frequent-{name}")  # read twice, to find ranges
+        placed = stored(frequent.repartitionByRange(F.desc("n"), *keys).sortWithinPartitions(
+            F.desc("n"), *keys).withColumn("place", F.monotonically_increasing_id()), f"ranked-{name}")
         part = F.shiftright("place", 33)
         before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row per partition
         starts = placed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("size")).select(
@@ -201,10 +223,14 @@ def find_phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
         "asked", "lang", (F.col("pos") + 1).alias("code"), F.col("col.words").alias("word"), F.col("col.counts").alias("n"))
     totals = blocks.select("lang", F.aggregate("counts", F.lit(0).cast("bigint"), lambda s, n: s + n).alias("n")).groupBy(
         "lang").agg(F.sum("n").alias("n"))
-    words = ranked(asked.groupBy("lang", "word").agg(F.sum("n").alias("n")), ["lang", "word"], "ranked-1")
+    words = ranked(asked.groupBy("lang", "word").agg(F.sum("n").alias("n")), ["lang", "word"], "1")
     ids = asked.drop("n").join(words.select("lang", "word", "id"), ["lang", "word"]).select("asked", "code", "id")
-    units = stored(blocks.select("block", "codes").groupBy("block").cogroup(ids.groupBy("asked")).applyInArrow(
-        _named_words, _UNITS), "units-1")
+
+    def written(blocks: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+        return stored(blocks.select("block", "codes").groupBy("block").cogroup(ids.groupBy("asked")).applyInArrow(
+            _named, _UNITS), f"units-{name}")
+
+    units = written(blocks, ids, "1")
 
     # `left` and `right` hold, for every cut of a phrase, how often its parts occur.
     none = F.array().cast("array<bigint>")
@@ -212,7 +238,7 @@ def find_phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
     found = []
     for size in range(2, MAX_WORDS + 1):
         counts = units.mapInArrow(_counted_pairs, _PAIRS).groupBy("a", "b").agg(F.sum("n").alias("n"))
-        pairs = ranked(counts, ["a", "b"], f"ranked-{size}")
+        pairs = ranked(counts, ["a", "b"], str(size))
         a, b = (shorter.select([F.col(c).alias(f"{side}_{c}") for c in shorter.columns]) for side in "ab")
         longer = stored(pairs.join(a, F.col("a") == F.col("a_id")).join(b, F.col("b") == F.col("b_id")).select(
             "id", "a", "b", F.col("a_lang").alias("lang"), "n",
@@ -221,9 +247,11 @@ def find_phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
         found.append(longer)
         shorter = longer.drop("a", "b")
         if size < MAX_WORDS:
-            ids = units.mapInArrow(_asked_pairs, "asked bigint, a bigint, b bigint").join(pairs.select("a", "b", "id"), ["a", "b"])
-            units = stored(units.groupBy("block").cogroup(ids.groupBy("asked")).applyInArrow(
-                _named_pairs, _UNITS), f"units-{size}")
+            blocks = stored(units.mapInArrow(_pairs_of(pair_filter(pairs)), _LONGER), f"pairs-{size}")
+            asked = blocks.select(F.col("block").alias("asked"), F.posexplode("pairs")).select(
+                "asked", (F.col("pos") + 1).alias("code"), F.shiftright("col", 32).alias("a"),
+                F.col("col").bitwiseAND(0xFFFFFFFF).alias("b"))
+            units = written(blocks, asked.join(pairs.select("a", "b", "id"), ["a", "b"]).select("asked", "code", "id"), str(size))
 
     kept = []
     for phrases, longer in zip(found, [*found[1:], None]):
