@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicspark.operators.rows import broadcast_if_small
 from civicspark.session import new_output_dir
 
 MIN_COUNT = 30
@@ -20,7 +22,7 @@ COVERED_PERCENT = 80
 SCALE = 2_000_000
 
 # Bytes of text in a block, and pairs that a task counts at a time.
-BLOCK_BYTES, BATCH_PAIRS = 1 << 22, 1 << 22
+BLOCK_BYTES, BATCH_PAIRS = 1 << 23, 1 << 22
 # Ids on each side of a tile of pairs, and the share of its cells from which it is counted densely.
 TILE, DENSE = 1024, 0.25
 # Bits of the filter that tells most rare pairs from frequent ones, whatever the number of either.
@@ -36,7 +38,17 @@ _LETTERS = bytes(ord(_BREAK) if chr(c) in ".,;:!?\n\v\f\r" else ord(" ") if c ==
 _WORDS = "block bigint, lang string, words array<string>, counts array<bigint>, codes binary"
 _UNITS = "block bigint, units binary"
 _LONGER = "block bigint, pairs array<bigint>, codes binary"
-_PAIRS = "a bigint, b bigint, n bigint"
+_PAIRS = "pair bigint, n bigint"
+
+
+def packed(ids: np.ndarray) -> bytes:
+    """32-bit ids, first the lower halves of all and then the upper ones, which
+    are mostly zero and compress well."""
+    return ids.astype("<u4").view("<u2").reshape(-1, 2).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, "<u2").reshape(2, -1).T).view("<u4").ravel()
 
 
 def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,35 +59,36 @@ def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def block(lang: str, texts: list[bytes]) -> pa.RecordBatch:
         plain = _BREAK.join([b"", *texts]).translate(_LETTERS).replace(_BREAK, b" . ")
         coded = pa.array(plain.split(), pa.binary()).dictionary_encode()
-        codes = coded.indices.to_numpy().astype("<u4")
+        codes = coded.indices.to_numpy()
         counts = np.bincount(codes, minlength=len(coded.dictionary))
         return pa.RecordBatch.from_arrays(
             [pa.array([number]), pa.array([lang]),
              pa.ListArray.from_arrays(pa.array([0, len(counts) - 1], pa.int32()), coded.dictionary[1:].cast(pa.string())),
-             pa.array([counts[1:]], pa.list_(pa.int64())), pa.array([codes.tobytes()], pa.binary())],
+             pa.array([counts[1:]], pa.list_(pa.int64())), pa.array([packed(codes)], pa.binary())],
             ["block", "lang", "words", "counts", "codes"])
 
     held: dict[str, list[bytes]] = {}
-    size = 0
+    sizes: Counter[str] = Counter()
     for batch in batches:
         for lang, cell in zip(batch.column(0).to_pylist(), batch.column(1)):
             text = cell.as_buffer()
             if text is None:
                 continue
             held.setdefault(lang, []).append(text.to_pybytes())
-            size += len(text)
-            if size >= BLOCK_BYTES:
-                for name, texts in held.items():
-                    yield block(name, texts)
-                    number += 1
-                held, size = {}, 0
+            sizes[lang] += len(text)
+            # The largest goes first where many languages together hold too much.
+            while sizes[lang] >= BLOCK_BYTES or sizes.total() >= 4 * BLOCK_BYTES:
+                name, _ = sizes.most_common(1)[0]
+                yield block(name, held.pop(name))
+                del sizes[name]
+                number += 1
     for name, texts in held.items():
         yield block(name, texts)
         number += 1
 
 
-def count_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs of ids from 1, and their counts.
+def count_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs of ids, as a * 2**32 + b, and their counts.
 
     Ids are ranks by frequency, so most pairs fall into few tiles of the plane
     of pairs. Full tiles are counted in an array with a cell for each pair; the
@@ -90,30 +103,29 @@ def count_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
         inside = tile == full
         cells = np.bincount(a[inside] % TILE * TILE + b[inside] % TILE, minlength=TILE * TILE)
         used = np.flatnonzero(cells)
-        parts.append((full // width * TILE + used // TILE, full % width * TILE + used % TILE, cells[used]))
+        parts.append(((full // width * TILE + used // TILE) << 32 | full % width * TILE + used % TILE, cells[used]))
     rest = np.isin(tile, tiles[sizes < DENSE * TILE * TILE])
-    pairs, counts = np.unique(a[rest] << 32 | b[rest], return_counts=True)
-    parts.append((pairs >> 32, pairs & 0xFFFFFFFF, counts))
+    parts.append(np.unique(a[rest] << 32 | b[rest], return_counts=True))
     return tuple(np.concatenate(column) for column in zip(*parts))
 
 
-def neighbours(units: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places of a sequence where a unit is followed by one, and both units."""
-    ids = np.frombuffer(units, "<u4")
-    at = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
-    return at, ids[at], ids[at + 1]
+def neighbours(ids: np.ndarray) -> np.ndarray:
+    """Places of a sequence where a unit is followed by one."""
+    return np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
 
 
 def _counted_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def counted(held: list) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array(c) for c in count_pairs(*(np.concatenate(side) for side in zip(*held)))], ["a", "b", "n"])
+            [pa.array(c) for c in count_pairs(*(np.concatenate(side) for side in zip(*held)))], ["pair", "n"])
 
     held, size = [], 0
     for batch in batches:
         for cell in batch.column("units"):
-            held.append(neighbours(cell.as_py())[1:])
-            size += len(held[-1][0])
+            units = unpacked(cell.as_py())
+            at = neighbours(units)
+            held.append((units[at], units[at + 1]))
+            size += len(at)
             if size >= BATCH_PAIRS:
                 yield counted(held)
                 held, size = [], 0
@@ -127,17 +139,16 @@ def filter_place(pairs: np.ndarray) -> np.ndarray:
 
 
 def pair_filter(pairs: DataFrame) -> np.ndarray:
-    """Bytes with a bit set for every pair (a, b).
+    """Bytes with a bit set for every pair.
 
     They are put together from bitmaps of fixed size, so the filter has
     `FILTER_BITS` whatever the number of pairs.
     """
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (batch.column(side).to_numpy() for side in "ab")
-            yield pa.RecordBatch.from_arrays([pa.array(filter_place(a << 32 | b).astype(np.int64) + 1)], ["place"])
+            yield pa.RecordBatch.from_arrays([pa.array(filter_place(batch.column(0).to_numpy()).astype(np.int64) + 1)], ["place"])
 
-    maps = pairs.select("a", "b").mapInArrow(places, "place bigint").groupBy(
+    maps = pairs.select("pair").mapInArrow(places, "place bigint").groupBy(
         F.bitmap_bucket_number("place").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
     out = np.zeros((FILTER_BITS >> 15, 1 << 12), dtype=np.uint8)
     for row in maps.toLocalIterator():
@@ -151,16 +162,16 @@ def _pairs_of(bits: np.ndarray):
     def pairs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, cell in zip(batch.column("block"), batch.column("units")):
-                units = cell.as_py()
-                at, a, b = neighbours(units)
-                pairs = a.astype(np.int64) << 32 | b
+                units = unpacked(cell.as_py())
+                at = neighbours(units)
+                pairs = units[at].astype(np.int64) << 32 | units[at + 1]
                 place = filter_place(pairs).astype(np.int64)
                 maybe = (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
                 distinct, code = np.unique(pairs[maybe], return_inverse=True)
-                codes = np.zeros(len(units) // 4, dtype="<u4")
+                codes = np.zeros(len(units), dtype=np.uint32)
                 codes[at[maybe]] = code + 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([block.as_py()]), pa.array([distinct], pa.list_(pa.int64())), pa.array([codes.tobytes()], pa.binary())],
+                    [pa.array([block.as_py()]), pa.array([distinct], pa.list_(pa.int64())), pa.array([packed(codes)], pa.binary())],
                     ["block", "pairs", "codes"])
     return pairs_of
 
@@ -169,10 +180,10 @@ def _named(blocks: pa.Table, ids: pa.Table) -> pa.Table:
     """A block's sequence of ids, 0 for breaks and what is rare."""
     if not blocks.num_rows or not ids.num_rows:
         return pa.table({"block": pa.array([], pa.int64()), "units": pa.array([], pa.binary())})
-    codes = np.frombuffer(blocks["codes"][0].as_py(), "<u4")
-    names = np.zeros(int(codes.max(initial=0)) + 1, dtype="<u4")
+    codes = unpacked(blocks["codes"][0].as_py())
+    names = np.zeros(int(codes.max(initial=0)) + 1, dtype=np.uint32)
     names[ids["code"].to_numpy()] = ids["id"].to_numpy()
-    return pa.table({"block": blocks["block"], "units": [names[codes].tobytes()]})
+    return pa.table({"block": blocks["block"], "units": [packed(names[codes])]})
 
 
 def find_phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) -> DataFrame:
@@ -200,7 +211,7 @@ def find_phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
     folder = new_output_dir(spark, "phrases")
 
     def stored(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(f"{folder}/{name}")
+        table.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
     def ranked(units: DataFrame, keys: list[str], name: str) -> DataFrame:
@@ -224,7 +235,7 @@ def find_phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
     totals = blocks.select("lang", F.aggregate("counts", F.lit(0).cast("bigint"), lambda s, n: s + n).alias("n")).groupBy(
         "lang").agg(F.sum("n").alias("n"))
     words = ranked(asked.groupBy("lang", "word").agg(F.sum("n").alias("n")), ["lang", "word"], "1")
-    ids = asked.drop("n").join(words.select("lang", "word", "id"), ["lang", "word"]).select("asked", "code", "id")
+    ids = asked.drop("n").join(broadcast_if_small(words.select("lang", "word", "id")), ["lang", "word"]).select("asked", "code", "id")
 
     def written(blocks: DataFrame, ids: DataFrame, name: str) -> DataFrame:
         return stored(blocks.select("block", "codes").groupBy("block").cogroup(ids.groupBy("asked")).applyInArrow(
@@ -237,8 +248,9 @@ def find_phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
     shorter = words.select("id", "lang", "n", F.array("word").alias("words"), none.alias("left"), none.alias("right"))
     found = []
     for size in range(2, MAX_WORDS + 1):
-        counts = units.mapInArrow(_counted_pairs, _PAIRS).groupBy("a", "b").agg(F.sum("n").alias("n"))
-        pairs = ranked(counts, ["a", "b"], str(size))
+        counts = units.mapInArrow(_counted_pairs, _PAIRS).groupBy("pair").agg(F.sum("n").alias("n"))
+        pairs = ranked(counts, ["pair"], str(size)).withColumns(
+            {"a": F.shiftright("pair", 32), "b": F.col("pair").bitwiseAND(0xFFFFFFFF)})
         a, b = (shorter.select([F.col(c).alias(f"{side}_{c}") for c in shorter.columns]) for side in "ab")
         longer = stored(pairs.join(a, F.col("a") == F.col("a_id")).join(b, F.col("b") == F.col("b_id")).select(
             "id", "a", "b", F.col("a_lang").alias("lang"), "n",
@@ -249,9 +261,9 @@ def find_phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
         if size < MAX_WORDS:
             blocks = stored(units.mapInArrow(_pairs_of(pair_filter(pairs)), _LONGER), f"pairs-{size}")
             asked = blocks.select(F.col("block").alias("asked"), F.posexplode("pairs")).select(
-                "asked", (F.col("pos") + 1).alias("code"), F.shiftright("col", 32).alias("a"),
-                F.col("col").bitwiseAND(0xFFFFFFFF).alias("b"))
-            units = written(blocks, asked.join(pairs.select("a", "b", "id"), ["a", "b"]).select("asked", "code", "id"), str(size))
+                "asked", (F.col("pos") + 1).alias("code"), F.col("col").alias("pair"))
+            ids = asked.join(broadcast_if_small(pairs.select("pair", "id")), "pair").select("asked", "code", "id")
+            units = written(blocks, ids, str(size))
 
     kept = []
     for phrases, longer in zip(found, [*found[1:], None]):

@@ -182,5 +182,5 @@ def test_full_and_sparse_tiles_count_alike():
     draw = np.random.default_rng(2)
     a = np.concatenate([draw.integers(1, 600, 400_000), draw.integers(1, 50_000, 50_000)])
     b = np.concatenate([draw.integers(1, 600, 400_000), draw.integers(1, 50_000, 50_000)])
-    got = {(x, y): n for x, y, n in zip(*map(np.ndarray.tolist, phrases.count_pairs(a, b)))}
+    got = {(pair >> 32, pair & 0xFFFFFFFF): n for pair, n in zip(*map(np.ndarray.tolist, phrases.count_pairs(a, b)))}
     assert got == Counter(zip(a.tolist(), b.tolist()))
