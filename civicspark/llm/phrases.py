@@ -22,7 +22,7 @@ COVERED_PERCENT = 80
 SCALE = 2_000_000
 
 # Bytes of text in a block, and pairs that a task counts at a time.
-BLOCK_BYTES, BATCH_PAIRS = 1 << 23, 1 << 22
+BLOCK_BYTES, BATCH_PAIRS = 1 << 22, 1 << 21
 # Ids on each side of a tile of pairs, and the share of its cells from which it is counted densely.
 TILE, DENSE = 1024, 0.25
 # Bits of the filter that tells most rare pairs from frequent ones, whatever the number of either.
@@ -94,18 +94,17 @@ def count_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     of pairs. Full tiles are counted in an array with a cell for each pair; the
     pairs of all others are sorted and counted as they come.
     """
-    a, b = a.astype(np.int64), b.astype(np.int64)
     width = int(b.max(initial=0)) // TILE + 1
-    tile = (a // TILE) * width + b // TILE
+    tile = a.astype(np.int64) // TILE * width + b // TILE
     tiles, sizes = np.unique(tile, return_counts=True)
-    parts = []
-    for full in tiles[sizes >= DENSE * TILE * TILE]:
-        inside = tile == full
+    full, parts = tiles[sizes >= DENSE * TILE * TILE], []
+    for number in full.tolist():
+        inside = tile == number
         cells = np.bincount(a[inside] % TILE * TILE + b[inside] % TILE, minlength=TILE * TILE)
         used = np.flatnonzero(cells)
-        parts.append(((full // width * TILE + used // TILE) << 32 | full % width * TILE + used % TILE, cells[used]))
-    rest = np.isin(tile, tiles[sizes < DENSE * TILE * TILE])
-    parts.append(np.unique(a[rest] << 32 | b[rest], return_counts=True))
+        parts.append(((number // width * TILE + used // TILE) << 32 | number % width * TILE + used % TILE, cells[used]))
+    rest = np.isin(tile, full, invert=True)
+    parts.append(np.unique(a[rest].astype(np.int64) << 32 | b[rest], return_counts=True))
     return tuple(np.concatenate(column) for column in zip(*parts))
 
 
