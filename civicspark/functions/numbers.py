@@ -22,6 +22,7 @@ MINUS_INT_SHAPE = r"^-?[0-9]+$"
 
 MONEY = "decimal(19,2)"
 EXACT = "decimal(28,10)"
+EXACT_DECIMALS = 10
 
 
 def parse_eu_amount(c, type_: str = MONEY) -> Column:
@@ -39,10 +40,15 @@ def parse_eu_amount(c, type_: str = MONEY) -> Column:
 
 
 def parse_plain_amount(c, type_: str = EXACT) -> Column:
-    """Strict dot-decimal amount; thousands separators, commas and words
-    give NULL."""
+    """Strict dot-decimal amount, exact; thousands separators, commas, words
+    and values with more than ten decimals give NULL. `type_` has ten decimals."""
     s = strip_ws(col_of(c))
-    return F.when(s.rlike(DECIMAL_SHAPE), s.try_cast(type_))
+    digits = F.regexp_replace(s, r"[eE].*$|[+-]", "")
+    written = F.char_length(F.regexp_extract(digits, r"\.(.*)$", 1))
+    zeros = F.char_length(F.regexp_extract(F.replace(digits, F.lit("."), F.lit("")), r"(0*)$", 1))
+    exponent = F.coalesce(F.nullif(F.regexp_extract(s, r"[eE](.*)$", 1), F.lit("")), F.lit("0")).try_cast("int")
+    exact = ~digits.rlike("[1-9]") | (written - zeros - exponent <= EXACT_DECIMALS)
+    return F.when(s.rlike(DECIMAL_SHAPE) & exact, s.try_cast(type_))
 
 
 def parse_plain_id(c) -> Column:

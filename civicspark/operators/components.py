@@ -1,4 +1,4 @@
-"""Connected components of an undirected graph given as an edge table."""
+"""Connected components and paths of a graph given as an edge table."""
 
 from __future__ import annotations
 
@@ -31,3 +31,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if labels.agg(changed).first()["changed"] == 0:
             return labels.select("node", "component")
         labels = labels.select("node", "component")
+
+
+def fewest_steps(edges: DataFrame) -> DataFrame:
+    """(a, b, steps) for every b that one or more edges lead to from a.
+
+    `edges` has columns a and b and is followed from a to b. Each round extends
+    the pairs found last by one edge and keeps those that are new, so a pair
+    has the length of its shortest path and cycles end. A node reaches itself
+    only over edges that lead back to it. Nulls are no nodes. Rounds are
+    checkpointed in the shared folder.
+    """
+    edges = edges.where(F.col("a").isNotNull() & F.col("b").isNotNull()).select("a", "b").distinct().checkpoint()
+    onward = edges.select(F.col("a").alias("via"), F.col("b").alias("next"))
+    found = last = edges.withColumn("steps", F.lit(1))
+    while True:
+        last = last.join(onward, F.col("b") == F.col("via")).select(
+            "a", F.col("next").alias("b"), (F.col("steps") + 1).alias("steps")).distinct().join(
+            found.select("a", "b"), ["a", "b"], "left_anti").checkpoint()
+        if last.isEmpty():
+            return found
+        found = found.union(last).checkpoint()

@@ -101,8 +101,10 @@ def fiscal_year_of(name: Column) -> Column:
     return F.coalesce(F.nullif(F.regexp_extract(name, r"([0-9]{4})", 1), F.lit("")), F.lit("2023"))
 
 
-def distribution_iri(entity: str, file_name: Column) -> Column:
-    return F.concat(F.lit(C.DATA + "distribucion-" + ENTITY_CODES[entity] + "-"), fiscal_year_of(file_name))
+def distribution_iri(entity: str, path: Column) -> Column:
+    """The distribution of a file, by the year in its name without folders."""
+    name = F.regexp_extract(path, r"([^/]*)$", 1)
+    return F.concat(F.lit(C.DATA + "distribucion-" + ENTITY_CODES[entity] + "-"), fiscal_year_of(name))
 
 
 def raw_text(c: str) -> Column:
@@ -137,7 +139,7 @@ def _owner_link(predicate: str, owner_code: str, owner_iri: str, subject: Column
     return triple(subject, predicate, owner_iri, "iri", when=clean_code("cod_universidad") == F.lit(owner_code))
 
 
-def expense_triples(rows: DataFrame, owner_code: str, owner_iri: str) -> DataFrame:
+def expense_triples(rows: DataFrame, owner_code: str, owner_iri: str, keep: Sequence[str] = ()) -> DataFrame:
     """Every raw expense line to up to 12 triples; both amounts or neither."""
     e = F.concat(F.lit(C.DATA + "gasto-"), raw_text("anio"), F.lit("-"), slug("cod_partida"), F.lit("-"),
                  F.col("src_row").cast("string"))
@@ -153,10 +155,10 @@ def expense_triples(rows: DataFrame, owner_code: str, owner_iri: str) -> DataFra
         _owner_link(C.SCHEMA + "customer", owner_code, owner_iri, e),
         triple(e, PROVENANCE, distribution_iri("expenses", F.col("src_file")), "iri"),
     ]
-    return explode_triples(rows, structs)
+    return explode_triples(rows, structs, keep)
 
 
-def revenue_triples(rows: DataFrame, owner_code: str, owner_iri: str) -> DataFrame:
+def revenue_triples(rows: DataFrame, owner_code: str, owner_iri: str, keep: Sequence[str] = ()) -> DataFrame:
     """Every raw revenue line to up to 9 triples."""
     r = F.concat(F.lit(C.DATA + "ingreso-"), raw_text("anio"), F.lit("-"), slug("cod_partida"), F.lit("-"),
                  F.col("src_row").cast("string"))
@@ -169,14 +171,14 @@ def revenue_triples(rows: DataFrame, owner_code: str, owner_iri: str) -> DataFra
         _owner_link(C.SCHEMA + "provider", owner_code, owner_iri, r),
         triple(r, PROVENANCE, distribution_iri("revenues", F.col("src_file")), "iri"),
     ]
-    return explode_triples(rows, structs)
+    return explode_triples(rows, structs, keep)
 
 
 def call_iri(code: Column) -> Column:
     return F.concat(F.lit(C.DATA + "convocatoria-"), slug(code))
 
 
-def call_triples(rows: DataFrame, owner_code: str, owner_iri: str) -> DataFrame:
+def call_triples(rows: DataFrame, owner_code: str, owner_iri: str, keep: Sequence[str] = ()) -> DataFrame:
     """Every raw call row to up to 7 triples; dates only when written with '-'."""
     c = call_iri(F.col("cod_convocatoria"))
 
@@ -195,10 +197,10 @@ def call_triples(rows: DataFrame, owner_code: str, owner_iri: str) -> DataFrame:
         _owner_link(C.SCHEMA + "provider", owner_code, owner_iri, c),
         triple(c, PROVENANCE, distribution_iri("calls", F.col("src_file")), "iri"),
     ]
-    return explode_triples(rows, structs)
+    return explode_triples(rows, structs, keep)
 
 
-def grant_triples(rows: DataFrame, owner_code: str, owner_iri: str) -> DataFrame:
+def grant_triples(rows: DataFrame, owner_code: str, owner_iri: str, keep: Sequence[str] = ()) -> DataFrame:
     """Every raw grant row to up to 7 triples; the call is not checked."""
     g = F.concat(F.lit(C.DATA + "ayuda-"), raw_text("anio"), F.lit("-"), F.col("src_row").cast("string"))
     structs = [
@@ -208,7 +210,7 @@ def grant_triples(rows: DataFrame, owner_code: str, owner_iri: str) -> DataFrame
         triple(g, C.ONT + "convocatoriaAsociada", call_iri(F.col("cod_convocatoria_ayuda")), "iri"),
         triple(g, PROVENANCE, distribution_iri("grants", F.col("src_file")), "iri"),
     ]
-    return explode_triples(rows, structs)
+    return explode_triples(rows, structs, keep)
 
 
 # Metadata -------------------------------------------------------------------

@@ -8,6 +8,9 @@ connected components of the links.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,33 +45,49 @@ def class_closure(triples: DataFrame) -> DataFrame:
         closure, size = nxt, n
 
 
-def infer_types(triples: DataFrame) -> DataFrame:
-    """The input plus every rdf:type implied by domain, range, subclass and
-    equivalence axioms (literals are never typed).
+class Axioms(NamedTuple):
+    """Closed subclass pairs (sub, sup), and (prop, cls) of domains and ranges."""
+
+    closure: DataFrame
+    domain: DataFrame
+    range: DataFrame
+
+
+def axioms_of(triples: DataFrame) -> Axioms:
+    """The axioms among the triples. They are broadcast when a count shows them
+    small, else joined by shuffle."""
+    def classes(predicate: str) -> DataFrame:
+        return triples.where(F.col("p") == predicate).select(F.col("s").alias("prop"), F.col("o").alias("cls"))
+
+    return Axioms(*map(broadcast_if_small, (class_closure(triples), classes(DOMAIN), classes(RANGE))))
+
+
+def implied_types(triples: DataFrame, axioms: Axioms, keep: Sequence[str] = ()) -> DataFrame:
+    """The rdf:type triples that the triples state or imply under domain,
+    range, subclass and equivalence axioms (literals are never typed).
 
     Direct types come from asserted types and from domain/range axioms
     joined on the predicate; each is then lifted through the closed class
-    hierarchy. Schema tables are broadcast when a count shows them small,
-    else joined by shuffle.
+    hierarchy. So every type follows from one triple and the axioms; columns
+    named in `keep` go with it.
     """
-    closure = class_closure(triples)
-    domain = triples.where(F.col("p") == DOMAIN).select(F.col("s").alias("prop"), F.col("o").alias("cls"))
-    rng = triples.where(F.col("p") == RANGE).select(F.col("s").alias("prop"), F.col("o").alias("cls"))
-    asserted = triples.where(F.col("p") == C.RDF_TYPE).select(F.col("s").alias("x"), F.col("o").alias("cls"))
-    domain, rng = broadcast_if_small(domain), broadcast_if_small(rng)
-    by_domain = triples.join(domain, F.col("p") == F.col("prop")).select(
-        F.col("s").alias("x"), "cls")
+    asserted = triples.where(F.col("p") == C.RDF_TYPE).select(*keep, F.col("s").alias("x"), F.col("o").alias("cls"))
+    by_domain = triples.join(axioms.domain, F.col("p") == F.col("prop")).select(
+        *keep, F.col("s").alias("x"), "cls")
     by_range = (triples.where(F.col("o_kind").isin("iri", "bnode"))
-                .join(rng, F.col("p") == F.col("prop")).select(F.col("o").alias("x"), "cls"))
+                .join(axioms.range, F.col("p") == F.col("prop")).select(*keep, F.col("o").alias("x"), "cls"))
     direct = asserted.unionByName(by_domain).unionByName(by_range).distinct()
-    closure = broadcast_if_small(closure)
-    lifted = direct.join(closure, direct["cls"] == closure["sub"]).select("x", F.col("sup").alias("cls"))
+    lifted = direct.join(axioms.closure, direct["cls"] == axioms.closure["sub"]).select(*keep, "x", F.col("sup").alias("cls"))
     types = direct.unionByName(lifted)
-    kinds = types.select(
-        F.col("x").alias("s"), F.lit(C.RDF_TYPE).alias("p"), F.col("cls").alias("o"),
+    return types.select(
+        *keep, F.col("x").alias("s"), F.lit(C.RDF_TYPE).alias("p"), F.col("cls").alias("o"),
         F.lit("iri").alias("o_kind"), F.lit(None).cast("string").alias("o_datatype"),
         F.lit(None).cast("string").alias("o_lang"), F.lit(None).cast("decimal(28,10)").alias("o_num"))
-    return union_graph([triples.select(*TRIPLE_COLUMNS), kinds])
+
+
+def infer_types(triples: DataFrame) -> DataFrame:
+    """The input plus every rdf:type that it implies by its own axioms."""
+    return union_graph([triples.select(*TRIPLE_COLUMNS), implied_types(triples, axioms_of(triples))])
 
 
 def same_as_closure(triples: DataFrame) -> DataFrame:

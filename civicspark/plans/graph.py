@@ -8,6 +8,7 @@ predicates they match.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from civicspark.functions.iri import dbpedia_iri, nt_iri, nt_literal, resolve_ir
 from civicspark.functions.text import clean_text
 from civicspark.operators import graph_build as gb
 from civicspark.operators import inference
+from civicspark.operators.components import fewest_steps
 from civicspark.operators.graph_match import match, optional
 from civicspark.operators.loads import load_expenses, owner_node, owner_tag
 from civicspark.operators.reports import first_years_summary
@@ -62,12 +64,12 @@ class GraphInputs:
         files = reduce(DataFrame.unionByName, parts).distinct()
         return landing.dataset_catalog(files, self.owner_tag())
 
-    def mapped(self, entity: str, rows: DataFrame) -> DataFrame:
+    def mapped(self, entity: str, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         if entity == "tenders":
-            return gb.tender_triples(rows, self.owner_nif, self.owner_iri)
+            return gb.tender_triples(rows, self.owner_nif, self.owner_iri, keep)
         fn = {"expenses": gb.expense_triples, "revenues": gb.revenue_triples,
               "calls": gb.call_triples, "grants": gb.grant_triples}[entity]
-        return fn(rows, self.owner_code, self.owner_iri)
+        return fn(rows, self.owner_code, self.owner_iri, keep)
 
 
 def build_graph(gi: GraphInputs, row_filter=None) -> DataFrame:
@@ -172,6 +174,15 @@ def same_as_closure(spark, source):
     return inference.same_as_closure(institution_triples(spark, source))
 
 
+def graph_superclasses(spark, source):
+    """Every class of the vocabulary with all classes above it and the fewest
+    links to each. Equivalent classes lie above each other."""
+    triples = ontology_triples(spark, source).where(F.col("o_kind") == "iri")
+    up = triples.where(F.col("p").isin(inference.SUBCLASS, inference.EQUIVALENT)).select("s", "o")
+    down = triples.where(F.col("p") == inference.EQUIVALENT).select("o", "s")
+    return fewest_steps(up.union(down).toDF("a", "b")).toDF("clase", "superclase", "pasos")
+
+
 def normalize_external_ids(spark, source):
     inst = read_table(spark, source, "institutions")
     return inst.select(clean_text("cod_universidad").alias("cod_universidad"),

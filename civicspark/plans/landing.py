@@ -16,6 +16,7 @@ from civicspark.operators.loads import owner_node, owner_tag
 from civicspark.session import new_output_dir, read_table
 from civicspark.sources import landing as L
 from civicspark.sources import tables as sink
+from civicspark.sources.ledger import LandingLedger
 
 
 # DuckDB SQL over landed_files stating what two landing jobs return (the
@@ -97,3 +98,17 @@ def land_archives(spark, source, batch: int | None = None, out: str | None = Non
     path = out or new_output_dir(spark, f"landed-batch-{b}")
     sink.write_table(kept, path)
     return spark.read.parquet(path).select("file_name", "origin", "length", "content")
+
+
+def landing_ledger(spark, source, root: str | None = None):
+    """Land all batches in turn; those that `root` already holds are skipped.
+
+    Returns an entry per file name: the batch, landed path and length of the
+    stored copy, how many later copies were skipped, and how many of these had
+    other bytes.
+    """
+    ledger = LandingLedger(spark, root or new_output_dir(spark, "ledger"))
+    files = landed(spark, source)
+    for row in files.select("landing_batch").distinct().orderBy("landing_batch").collect():
+        ledger.land(files.where(F.col("landing_batch") == row["landing_batch"]), row["landing_batch"])
+    return ledger.entries.read().drop("digest")

@@ -136,28 +136,28 @@ MEMBER_SCHEMA = ("archive string, member_index long, member string, file_name st
 
 def _zip_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """CSV members of each archive in member order; unreadable archives
-    yield nothing."""
+    yield nothing. Members are checked first and then handed on one by one, so
+    a task holds one of them at a time."""
+    schema = pa.schema([("archive", pa.string()), ("member_index", pa.int64()), ("member", pa.string()),
+                        ("file_name", pa.string()), ("length", pa.int64()), ("content", pa.binary())])
     for batch in batches:
-        out = {k: [] for k in ("archive", "member_index", "member", "file_name", "length", "content")}
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-            members = []
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
             try:
-                with zipfile.ZipFile(io.BytesIO(content or b"")) as zf:
-                    for i, info in enumerate(zf.infolist()):
-                        if info.is_dir() or not info.filename.lower().endswith(".csv"):
-                            continue
-                        data = zf.read(info)
-                        name = info.filename.replace("\\", "/").rsplit("/", 1)[-1]
-                        members.append((path, i, info.filename, name, len(data), data))
+                archive = zipfile.ZipFile(pa.BufferReader(content.as_buffer() or b""))
+                members = [(i, info) for i, info in enumerate(archive.infolist())
+                           if not info.is_dir() and info.filename.lower().endswith(".csv")]
+                for _, info in members:
+                    with archive.open(info) as data:
+                        while data.read(1 << 20):
+                            pass
             except (zipfile.BadZipFile, OSError, ValueError, EOFError, NotImplementedError, RuntimeError,
                     zlib.error):
                 continue
-            for member in members:
-                for column, value in zip(out.values(), member):
-                    column.append(value)
-        yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-            ("archive", pa.string()), ("member_index", pa.int64()), ("member", pa.string()),
-            ("file_name", pa.string()), ("length", pa.int64()), ("content", pa.binary())]))
+            for i, info in members:
+                data = archive.read(info)
+                name = info.filename.replace("\\", "/").rsplit("/", 1)[-1]
+                yield pa.RecordBatch.from_pylist([dict(zip(schema.names, (
+                    path, i, info.filename, name, len(data), data)))], schema=schema)
 
 
 def archive_members(landed: DataFrame) -> DataFrame:
@@ -175,6 +175,16 @@ def zip_extract_csv(landed: DataFrame) -> DataFrame:
     return first.select("file_name", "archive", "member", "length", "content")
 
 
+def csv_copies(landed: DataFrame) -> DataFrame:
+    """Every landed copy of a CSV file: plain files, and members of readable
+    archives with their place there."""
+    plain = landed.where(~is_zip(F.col("path")) & F.lower(F.col("path")).endswith(".csv")).select(
+        file_name(F.col("path")).alias("file_name"), F.col("path").alias("origin"),
+        F.lit(0).cast("long").alias("place"), F.octet_length("content").cast("bigint").alias("length"), "content")
+    return plain.unionByName(archive_members(landed).select(
+        "file_name", F.col("archive").alias("origin"), F.col("member_index").alias("place"), "length", "content"))
+
+
 def land_archives(landed: DataFrame, batch: int) -> DataFrame:
     """Files to process from `batch`: plain CSV files and CSV members of its
     valid archives, skipping names that landed earlier with content."""

@@ -47,7 +47,7 @@ def landed_csv_files(listing: DataFrame) -> DataFrame:
 def expense_rows_of(listing: DataFrame) -> DataFrame:
     """Cleaned expense rows of the files in one listing (no ids)."""
     files = landed_csv_files(listing)
-    expenses = files.where(L.entity_by_name(F.col("file_name")) == F.lit("expenses"))
+    expenses = files.where(F.col("file_name").endswith(".csv") & (L.entity_by_name(F.col("file_name")) == "expenses"))
     encoding, _ = L.detect_encoding(F.col("content"))
     raw = L.parse_csv_files(expenses.withColumn("encoding", encoding), L.RAW_SCHEMAS["expenses"])
     return loads.clean_budget(raw).select(*EXPENSE_STREAM_COLUMNS)

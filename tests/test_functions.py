@@ -34,6 +34,23 @@ def test_plain_numbers_and_ids(spark):
     assert one_col(spark, ["-5", "+5", "07", "5.0", "x"], parse_plain_id) == [-5, 5, 7, None, None]
 
 
+def test_plain_amounts_are_exact_or_null(spark):
+    """Up to ten decimals, however they are written."""
+    from decimal import Decimal
+    texts = ["0.1234567891", "0.12345678915", "1.50000000000000", "1e-10", "1e-11", "1200e-12", "12.5E-10", "12.5e1", "-.5",
+             "+5.", "0e-99", "0.000000000000", "1e17", "1e18", "1e99999999999", "100", "."]
+
+    def expected(text):
+        try:
+            value = Decimal(text)
+        except ArithmeticError:
+            return None
+        fits = not value or abs(value.adjusted()) < 18 and value == round(value, 10)
+        return round(value, 10) if fits else None
+
+    assert one_col(spark, texts, parse_plain_amount) == [expected(t) for t in texts]
+
+
 def test_digit_ints(spark):
     assert one_col(spark, ["2023", "2023-24", "a", None, "99999999999"], parse_digit_int) == [
         2023, 202324, None, None, None]

@@ -139,3 +139,21 @@ def test_replacing_files_leaves_no_outdated_triples(spark, tmp_path):
     for _ in range(2):  # 3.csv gives no triple any more
         replace_file_triples(path, reissued, rows(("e", "2.csv"), ("e", "2.csv")))
         assert stored() == ["a", "b", "e"]
+
+
+def test_file_drop_counts_triples_and_repeats_nothing(spark, data_dir, tmp_path):
+    from civicspark.plans.file_drop import load_file_drop
+    from civicspark.plans.graph import read_graph
+    from civicspark.plans.graph_drop import graph_file_drop
+
+    source, path = f"{data_dir}/sf0.001", str(tmp_path / "graph")
+    first = sorted(map(tuple, graph_file_drop(spark, source, path).collect()), key=repr)
+    stored = read_graph(spark, path)
+    size = stored.count()
+    assert sorted(map(tuple, graph_file_drop(spark, source, path).collect()), key=repr) == first
+    assert read_graph(spark, path).count() == size == read_graph(spark, path).distinct().count()
+    whole, files = [r for r in first if r[0] is None], {r[0]: r for r in first if r[0]}
+    assert {(f, r[2]) for f, r in files.items()} == {(r.src_file, r.leidos) for r in load_file_drop(spark, source).collect()}
+    (_, _, read, triples), = whole
+    assert read == sum(r[2] for r in files.values()) and max(r[3] for r in files.values()) <= triples < size
+    assert triples <= sum(r[3] for r in files.values())
