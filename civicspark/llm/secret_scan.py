@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -16,6 +17,7 @@ ASSIGN = (r"""(?i:(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+KEY_CHARACTERS = string.ascii_letters + string.digits + "+/_=-"
 MIN_ASSIGNED = 6
 KINDS = ("assign", "access", "hex", "entropy")
 
@@ -33,9 +35,10 @@ UNLIKE_WORDS = (
     r"v[b-df-hj-lnpqt-z]|w[gjkpqu-z]|x[bgjkquvwyz]|y[ghjkquxy]|z[b-df-hj-np-vxy])|[A-Z][a-z][A-Z])")
 _PART = r"(?:[A-Za-z]+[0-9]{0,4}|[0-9]{1,14})"
 # Harmless strings that look random: words, their paths, numbered names, UUIDs.
+# A repeat never gives back what it took, so that its length doesn't matter.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$",
-    rf"^(?!.*?(?={UNLIKE_WORDS}).{{1,{WINDOW - 2}}}?{UNLIKE_WORDS})[-_/+=]*{_PART}(?:[-_/+=]+{_PART})*[-_/+=]*$",
+    rf"^(?!.*?(?={UNLIKE_WORDS}).{{1,{WINDOW - 2}}}?{UNLIKE_WORDS})[-_/+=]*{_PART}(?:[-_/+=]+{_PART})*+[-_/+=]*$",
     r"(?i)example",
 )
 
@@ -65,33 +68,37 @@ def _matches(text: Column, pattern: str, kind: int) -> Column:
 
 
 def window_entropy(value: Column, width: int = WINDOW) -> Column:
-    """Largest Shannon entropy of any `width` neighbouring characters.
+    """Largest Shannon entropy of any `width` neighbouring characters, of those
+    that keys are made of.
 
-    The window slides by one character. Its sum of n * log2(n) over the counts
-    n of its characters changes only by the counts of the one that enters and
-    the one that leaves. Strings shorter than the window have entropy 0.
+    The window slides by one character, and the count of each character in it
+    changes only for the one that enters and the one that leaves. So does the
+    sum of n * log2(n) over the counts n. Strings shorter than the window have
+    entropy 0.
     """
     def weight(n: Column) -> Column:
         return F.when(n > 1, n * F.log2(n)).otherwise(0.0)
 
-    def count(window: Column, char: Column) -> Column:
-        return F.char_length(window) - F.char_length(F.replace(window, char, F.lit("")))
-
-    def step(state: Column, i: Column) -> Column:
-        entering = F.substr(value, i, F.lit(1))
-        kept = F.substr(value, F.greatest(i - width + 1, F.lit(1)), F.least(i - 1, F.lit(width - 1)))
-        leaving = F.substr(value, i - width, F.lit(1))
-        left = F.when(i > width, count(kept, leaving))
-        had = count(kept, entering)
-        total = (state["total"] - F.coalesce(weight(left + 1) - weight(left), F.lit(0.0))
-                 + weight(had + 1) - weight(had))
-        return F.struct(total.alias("total"), F.when(
-            i >= width, F.least(state["least"], total)).otherwise(state["least"]).alias("least"))
-
-    most = float(width) * 64
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(most).alias("least"))
-    least = F.aggregate(F.sequence(F.lit(1), F.char_length(value)), start, step, lambda s: s["least"])
-    return F.when(F.char_length(value) < width, 0.0).otherwise(F.log2(F.lit(float(width))) - least / width)
+    def largest(codes: Column) -> Column:
+        def step(state: Column, i: Column) -> Column:
+            entering, leaving = codes[i], F.when(i >= width, F.get(codes, i - width)).otherwise(-1)
+            same, counts = entering == leaving, state["counts"]
+            had, left = counts[entering], F.get(counts, leaving)
+            total = F.when(same, state["total"]).otherwise(
+                state["total"] + weight(had + 1) - weight(had)
+                + F.coalesce(weight(left - 1) - weight(left), F.lit(0.0)))
+            moved = F.when(same, counts).otherwise(F.transform(counts, lambda n, place: n + F.when(
+                place == entering, 1).when(place == leaving, -1).otherwise(0)))
+            return F.struct(total.alias("total"), F.when(i >= width - 1, F.least(state["least"], total)).otherwise(
+                state["least"]).alias("least"), moved.alias("counts"))
+
+        start = F.struct(F.lit(0.0).alias("total"), F.lit(float(width) * 64).alias("least"),
+                         F.array_repeat(F.lit(0), len(KEY_CHARACTERS) + 1).alias("counts"))
+        least = F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), start, step, lambda s: s["least"])
+        return F.log2(F.lit(float(width))) - least / width
+
+    codes = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(KEY_CHARACTERS), c))
+    return F.when(F.char_length(value) < width, 0.0).otherwise(bind(codes, largest))
 
 
 def _is_random(value: Column, allowed: Sequence[str]) -> Column:
