@@ -23,16 +23,18 @@ def keep_quality(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame
 def drop_similar(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Keep the document with the smallest id of each group of similar ones.
 
-    Rows are told apart by id and text, so different texts under one id, or
-    without any, are documents of their own. A row with an id goes first.
+    Rows are told apart by their place in the stored table, so different texts
+    under one id, or without any, are documents of their own. A row with an id
+    goes first. `docs` must give its rows in the same order whenever it is read,
+    as a stored table does.
     """
-    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
     groups = jaccard.link_documents(rows.select(F.col("_row").alias("doc_id"), "text")).select(
         F.col("doc_id").alias("_row"), "component_id")
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
     firsts = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(
         F.min(order)["_row"].alias("_row")).select("_row")
-    return rows.join(firsts, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    return rows.join(firsts, "_row", "left_semi").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
