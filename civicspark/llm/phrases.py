@@ -22,7 +22,7 @@ COVERED_PERCENT = 80
 SCALE = 2_000_000
 
 # Bytes of text in a block, and pairs that a task counts at a time.
-BLOCK_BYTES, BATCH_PAIRS = 1 << 22, 1 << 21
+BLOCK_BYTES, BATCH_PAIRS = 1 << 22, 1 << 20
 # Ids on each side of a tile of pairs, and the share of its cells from which it is counted densely.
 TILE, DENSE = 1024, 0.25
 # Bits of the filter that tells most rare pairs from frequent ones, whatever the number of either.
@@ -42,8 +42,9 @@ _PAIRS = "pair bigint, n bigint"
 
 
 def packed(ids: np.ndarray) -> bytes:
-    """32-bit ids, first the lower halves of all and then the upper ones, which
-    are mostly zero and compress well."""
+    """A sequence of 32-bit ids, with one 0 for each run of them: first the lower
+    halves of all ids and then the upper ones, which compress well."""
+    ids = ids[(ids > 0) | np.append(True, ids[:-1] > 0)[:len(ids)]]
     return ids.astype("<u4").view("<u2").reshape(-1, 2).T.tobytes()
 
 
@@ -210,7 +211,8 @@ def find_phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
     folder = new_output_dir(spark, "phrases")
 
     def stored(table: DataFrame, name: str) -> DataFrame:
-        table.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        # Readers hold a row group's blocks at once, so row groups stay small.
+        table.write.options(**{"compression": "zstd", "parquet.block.size": 1 << 24}).parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
     def ranked(units: DataFrame, keys: list[str], name: str) -> DataFrame:
