@@ -6,6 +6,7 @@ every top-k has a total order (explicit NULL placement and tie-breakers).
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 from collections.abc import Sequence
@@ -215,11 +216,50 @@ def grant_histogram(grants: DataFrame, bins: int = 50) -> DataFrame:
     ).orderBy("bin")
 
 
+def order_statistics(values: DataFrame, places: Sequence[int], steps: int = 4096) -> list[int]:
+    """The values at the given places, from 0, if the table were sorted.
+
+    `values` has one column of whole numbers, `value`, without nulls, and is
+    read a few times. Each round counts the values in `steps` parts of the range
+    that still holds a place, and goes on with the part that does, so no task or
+    driver sees more than these counts.
+    """
+    low, high = values.agg(F.min("value"), F.max("value")).first()
+    held = [(low, high, place) for place in places]
+    while any(low < high for low, high, _ in held):
+        ranges = sorted({(low, high) for low, high, _ in held if low < high})
+        widths = [(high - low) // steps + 1 for low, high in ranges]
+        inside = [F.when(F.col("value").between(low, high), F.struct(
+            F.lit(i).alias("range"), F.call_function("div", F.col("value") - low, F.lit(width)).alias("part")))
+            for i, ((low, high), width) in enumerate(zip(ranges, widths))]
+        counts = {tuple(r["cell"]): r["count"] for r in values.select(F.explode(F.array(*inside)).alias("cell")).where(
+            "cell is not null").groupBy("cell").count().collect()}
+        for n, (low, high, place) in enumerate(held):
+            if low < high:
+                i, part = ranges.index((low, high)), 0
+                while place >= counts.get((i, part), 0):
+                    place -= counts.get((i, part), 0)
+                    part += 1
+                low += part * widths[i]
+                held[n] = (low, min(high, low + widths[i] - 1), place)
+    return [low for low, _, _ in held]
+
+
+def exact_quartiles(amounts: DataFrame) -> list[float | None]:
+    """Quartiles of positive amounts of money, between neighbouring ones."""
+    cents = amounts.select((F.col("cuantia_total") * 100).cast("bigint").alias("value")).checkpoint()
+    n = cents.count()
+    places = [p * (n - 1) for p in (0.25, 0.5, 0.75)]
+    if not n:
+        return [None] * len(places)
+    found = order_statistics(cents, [f(p) for p in places for f in (math.floor, math.ceil)])
+    return [(below + (above - below) * (p - math.floor(p))) / 100 for p, below, above in zip(places, found[::2], found[1::2])]
+
+
 def grant_describe(grants: DataFrame, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of positive amounts.
 
-    Exact quartiles interpolate between order statistics (`percentile`, whose
-    buffer holds one counter per distinct amount). With `approximate`,
+    Exact quartiles interpolate between order statistics. With `approximate`,
     `percentile_approx` keeps a bounded sketch whose rank error is
     1/accuracy of the count.
     """
@@ -227,7 +267,7 @@ def grant_describe(grants: DataFrame, approximate: bool = False, accuracy: int =
     if approximate:
         qs = F.percentile_approx(F.col("cuantia_total"), [0.25, 0.5, 0.75], accuracy)
     else:
-        qs = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+        qs = F.array(*[F.lit(q).cast("double") for q in exact_quartiles(positive_amounts(grants))])
     agg = positive_amounts(grants).agg(
         F.count(F.lit(1)).alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
         F.min(x).alias("min"), qs.alias("q"), F.max(x).alias("max"))

@@ -132,9 +132,13 @@ def knn_ivf(spark, source, q: str | None = None, k: int = 5, probes: int = 1, li
     return res.select(*CORPUS_COLUMNS[:-1], "distance")
 
 
+def search_vectors(spark, source, default_k: int = 5):
+    """Every search request's vector and how many neighbours it wants."""
+    return _requests(spark, source, C.CODEPOINT_DIM).withColumn("k", F.coalesce("k", F.lit(default_k)))
+
+
 def knn_batch_exact(spark, source, default_k: int = 5):
-    asked = _requests(spark, source, C.CODEPOINT_DIM).withColumn("k", F.coalesce("k", F.lit(default_k)))
-    return V.knn_blocks(asked, tender_corpus(spark, source), C.CODEPOINT_DIM)
+    return V.knn_blocks(search_vectors(spark, source, default_k), tender_corpus(spark, source), C.CODEPOINT_DIM)
 
 
 def knn_batch_ivf(spark, source, probes: int = 1, lists: int = 100):

@@ -3,11 +3,13 @@ and on the odd copy (nulls, repeated rows, repeated keys)."""
 
 import glob
 import os
+import random
 from decimal import Decimal
 
 import duckdb
 import pytest
 
+from civicspark.operators import reports
 from civicspark.plans import relational
 
 
@@ -47,3 +49,20 @@ def test_report_matches_sql(spark, data_dir, folder, name, sql):
     exp = con.execute(sql)
     assert got.columns == [d[0] for d in exp.description]
     assert _norm(got.collect()) == _norm(exp.fetchall())
+
+
+def test_quartiles_are_exact_without_sorting(spark):
+    """Any places of any whole numbers, and the quartiles of made-up grants."""
+    draw = random.Random(1)
+    values = [draw.choice([7, 7, draw.randint(-10 ** 17, 10 ** 17), draw.randint(0, 50)]) for _ in range(999)]
+    table = spark.createDataFrame([(v,) for v in values], "value bigint")
+    places = [0, 1, 249, 500, 998]
+    assert reports.order_statistics(table, places, steps=10) == [sorted(values)[p] for p in places]
+
+    def described(amounts):
+        rows = [(None if a is None else Decimal(a),) for a in amounts]
+        return tuple(reports.grant_describe(spark.createDataFrame(rows, "cuantia_total decimal(19,2)")).first())
+
+    assert described([1, 2, 3, 10, 0, -4, None]) == (4, 4.0, pytest.approx(4.0824829), 1.0, 1.75, 2.5, 4.75, 10.0)
+    assert described([None, 0]) == (0, *[None] * 7)
+    assert described([5]) == (1, 5.0, None, 5.0, 5.0, 5.0, 5.0, 5.0)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from civicspark import config as C
 from civicspark.operators.budget_totals import BudgetTotals
-from civicspark.operators.components import fewest_steps
+from civicspark.operators.components import connected_components, fewest_steps
 from civicspark.operators.graph_build import TRIPLE_DDL, ontology_triples
 from civicspark.operators.graph_upkeep import InferredGraph
 from civicspark.operators.inference import infer_types
+from civicspark.operators.same_as_upkeep import SameAsGroups
 from civicspark.sources.upkeep import KeyedTable
 
 
@@ -109,3 +110,21 @@ def test_fewest_steps_match_a_search(spark):
             expected |= {(start, b): steps for b in last}
     got = fewest_steps(spark.createDataFrame(edges * 2, "a int, b int"))
     assert {(r.a, r.b): r.steps for r in got.collect()} == expected and got.count() == len(expected)
+
+
+def test_added_links_join_stored_groups(spark, tmp_path):
+    draw, every = random.Random(6), []
+    for batch in range(4):
+        links = [tuple(f"n{draw.randint(0, 70):02}" for _ in range(2)) for _ in range(14)] + [("n99", None)]
+        every += links
+        groups = SameAsGroups(spark, str(tmp_path / "groups"))
+        for _ in range(2):
+            groups.add(str(batch), spark.createDataFrame(links, "a string, b string"))
+        full = connected_components(spark.createDataFrame(every, "a string, b string"))
+        assert sorted(map(tuple, groups.groups().collect())) == sorted(map(tuple, full.collect()))
+        listed = groups.table.read().where("listed and at = canonical_iri").select("iri", "canonical_iri")
+        assert sorted(map(tuple, listed.collect())) == sorted(map(tuple, full.collect()))
+    before = set(groups.groups().inputFiles())
+    groups.add("far", spark.createDataFrame([("x1", "x2")], "a string, b string"))
+    assert groups.groups().where("iri = 'x2'").first().canonical_iri == "x1"
+    assert len(before - set(groups.groups().inputFiles())) <= 2  # no other group was written again

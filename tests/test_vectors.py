@@ -167,3 +167,31 @@ def test_another_encoder_is_rejected(spark, corpus):
     for name, dim in (("other", DIM), ("one", DIM + 1)):
         with pytest.raises(ValueError):
             V.require_encoder(tagged, name, dim)
+
+
+def test_compressed_index_takes_later_rows(spark, tmp_path):
+    """Clustered vectors made for the test; half arrive after the training."""
+    from civicspark.operators.compressed_vectors import CompressedIndex
+
+    draw = np.random.default_rng(0)
+    points = (draw.normal(size=(20, 16))[draw.integers(0, 20, 900)] + draw.normal(size=(900, 16)) * 0.2).astype("f4")
+    rows = spark.createDataFrame([(f"r{i}", i if i % 9 else None, p.tolist()) for i, p in enumerate(points)] + [("none", 1, None)],
+                                 "row_key string, id bigint, embedding array<float>")
+    first, root = F.col("row_key") < "r5", str(tmp_path / "index")
+    index = CompressedIndex(spark, root)
+    index.train(rows.where(first))
+    index.insert("first", rows.where(first))
+    index = CompressedIndex(spark, root)
+    for _ in range(2):
+        index.insert("later", rows.where(~first))
+    assert index.rows.read().count() == 900
+    ks = {i: [5, 0, 1, 900, 2000][i % 5] for i in range(20)}
+    asked = spark.createDataFrame([(i, points[i * 7].tolist(), k) for i, k in ks.items()], "request_id bigint, query array<float>, k int")
+    got = index.search(asked).toPandas()
+    hits = total = 0
+    for i, k in ks.items():
+        own = got[got.request_id == i].sort_values("rank")
+        away = np.sort(np.sqrt(((points.astype(float) - points[i * 7]) ** 2).sum(axis=1)))
+        assert own["rank"].tolist() == list(range(1, min(k, 900) + 1)) and own.distance.is_monotonic_increasing
+        hits, total = hits + (own.distance <= away[:k].max(initial=0) + 1e-9).sum(), total + len(own)
+    assert hits >= 0.95 * total
