@@ -56,7 +56,9 @@ class KeyedTable:
         """Make `rows` all that the given buckets hold."""
         version = new_version_id()
         folder, columns = f"data/{version}", self.read([]).columns
-        rows.select(*columns, self.bucket().alias("bucket")).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(
+        # In key order within files, so that readers of a few keys skip most of a bucket.
+        rows.select(*columns, self.bucket().alias("bucket")).hint("rebalance", "bucket").sortWithinPartitions(
+            "bucket", *self.key).write.partitionBy("bucket").parquet(
             f"{self.root}/{folder}")
         # A bucket without rows has no folder.
         folders = {b: f"{folder}/bucket={b}" if path_exists(self.spark, f"{self.root}/{folder}/bucket={b}") else None
