@@ -158,7 +158,8 @@ def pair_filter(pairs: DataFrame) -> np.ndarray:
 
 def _pairs_of(bits: np.ndarray):
     """Blocks written down in pairs: distinct ones that may be frequent, and
-    the place among them, from 1, of the pair that begins at each unit."""
+    the place among them, from 1, of the pair that begins at each unit. Pairs
+    without such a neighbour are part of nothing longer and left out."""
     def pairs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, cell in zip(batch.column("block"), batch.column("units")):
@@ -167,6 +168,8 @@ def _pairs_of(bits: np.ndarray):
                 pairs = units[at].astype(np.int64) << 32 | units[at + 1]
                 place = filter_place(pairs).astype(np.int64)
                 maybe = (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+                chained = maybe[1:] & maybe[:-1] & (np.diff(at) == 1)
+                maybe = np.append(chained, False)[:len(at)] | np.append(False, chained)[:len(at)]
                 distinct, code = np.unique(pairs[maybe], return_inverse=True)
                 codes = np.zeros(len(units), dtype=np.uint32)
                 codes[at[maybe]] = code + 1
