@@ -87,23 +87,29 @@ def balance_by_institution(expenses: DataFrame, revenues: DataFrame) -> DataFram
                          (ti - tg).alias("balance"))
 
 
-def version_totals(rows: DataFrame) -> DataFrame:
-    """(editor, ejercicio, fichero, total): the file that counts for each
-    publisher and fiscal year, and the sum of its totals.
+def counting_files(rows: DataFrame) -> DataFrame:
+    """(editor, ejercicio, src_file): the file that counts for each publisher
+    and fiscal year.
 
     Both are read from the file name. A closing budget counts before a modified
-    one, that before an initial one, and among several the largest name. Rows
-    that repeat a file's row number count once.
+    one, that before an initial one, and among several the largest name.
     """
     escaped = F.replace(F.col("src_file"), F.lit("+"), F.lit("%2B"))  # a plus sign stands for itself
     name = F.lower(F.coalesce(F.try_url_decode(escaped), F.col("src_file")))
     rank = F.when(name.contains("cierre"), 3).when(name.contains("modificado"), 2).when(name.contains("inicial"), 1)
-    chosen = (
+    return (
         rows.where(F.col("src_file").isNotNull()).select("src_file").distinct()
         .groupBy(F.regexp_extract(name, "^([^-_]*)", 1).alias("editor"),
                  F.coalesce(F.nullif(F.regexp_extract(name, "([0-9]{4})", 1), F.lit("")), F.lit("2023")).alias("ejercicio"))
         .agg(F.max(F.struct(F.coalesce(rank, F.lit(0)).alias("rank"), "src_file")).alias("best"))
         .select("editor", "ejercicio", F.col("best.src_file").alias("src_file")))
+
+
+def version_totals(rows: DataFrame) -> DataFrame:
+    """(editor, ejercicio, fichero, total): the file that counts for each
+    publisher and fiscal year, and the sum of its totals. Rows that repeat a
+    file's row number count once."""
+    chosen = counting_files(rows)
     totals = (
         rows.select("src_file", "src_row", parse_eu_amount("credito_total").alias("amount"))
         .join(chosen.select("src_file"), "src_file", "left_semi")
@@ -125,6 +131,26 @@ def balance_single_version(expense_rows: DataFrame, revenue_rows: DataFrame) ->
         earned.alias("total_ingresos"), (earned - spent).alias("balance"))
 
 
+def changes_by_chapter(lines: DataFrame) -> DataFrame:
+    """How far each chapter moved during its fiscal year, from the one file that
+    counts for each publisher and year.
+
+    `lines` are cleaned budget lines of one side; those that repeat a file's row
+    number count once. `variacion` is the change in percent of the initial
+    credit, and `descuadradas` counts lines whose total isn't the sum of the
+    initial credit and the modifications.
+    """
+    amounts = ("credito_inicial", "modificaciones", "credito_total")
+    once = lines.groupBy("src_file", "src_row").agg(F.min(F.struct("des_capitulo", *amounts)).alias("line")).select("src_file", "line.*")
+    off = F.col("credito_total") != F.col("credito_inicial") + F.col("modificaciones")
+    sums = once.join(counting_files(lines), "src_file").groupBy("editor", "ejercicio", "des_capitulo").agg(
+        F.count(F.lit(1)).alias("partidas"), *[F.coalesce(F.sum(c), F.lit(0)).cast(MONEY_SUM).alias(c) for c in amounts],
+        F.count_if(off).alias("descuadradas"))
+    first = F.col("credito_inicial")
+    change = F.when(first != 0, 100 * (F.col("credito_total") - first).cast("double") / first.cast("double"))
+    return sums.select("editor", "ejercicio", "des_capitulo", "partidas", *amounts, change.alias("variacion"), "descuadradas")
+
+
 def top_chapters(expenses: DataFrame, k: int = 10) -> DataFrame:
     """Top chapters by summed total (NULL totals first), also in millions."""
     agg = (expenses.where(F.col("des_capitulo") != "").groupBy("des_capitulo")

@@ -327,6 +327,14 @@ def budget_balance_single_version(spark, source):
     return reports.balance_single_version(inp.raw("expense_rows"), inp.raw("revenue_rows"))
 
 
+def budget_changes_by_chapter(spark, source):
+    """Initial credit, modifications and total credit of every chapter, side by side."""
+    inp = Inputs(spark, source)
+    spent, earned = (reports.changes_by_chapter(lines).select(F.lit(side).alias("lado"), "*")
+                     for side, lines in (("gastos", inp.expense_lines()), ("ingresos", inp.revenue_lines())))
+    return spent.union(earned)
+
+
 def top_chapters(spark, source):
     return reports.top_chapters(Inputs(spark, source).expense_lines())
 

@@ -66,3 +66,18 @@ def test_quartiles_are_exact_without_sorting(spark):
     assert described([1, 2, 3, 10, 0, -4, None]) == (4, 4.0, pytest.approx(4.0824829), 1.0, 1.75, 2.5, 4.75, 10.0)
     assert described([None, 0]) == (0, *[None] * 7)
     assert described([5]) == (1, 5.0, None, 5.0, 5.0, 5.0, 5.0, 5.0)
+
+
+def test_chapter_changes_come_from_the_file_that_counts(spark):
+    def line(file, row, chapter, *amounts):
+        return (file, row, chapter, *[None if a is None else Decimal(a) for a in amounts])
+
+    final, first = "uni-2020-cierre.csv", "uni-2020-inicial.csv"
+    lines = [line(final, 0, "I", 100, 50, 150), line(final, 0, "I", 100, 50, 150), line(final, 1, "I", 100, -20, 90),
+             line(final, 2, "I", None, 5, 7), line(final, 3, "", 0, 0, 3), line(final, 4, "i", None, None, None),
+             line(first, 0, "I", 9, 9, 9), line("otra_2021.csv", 0, "I", 40, 0, 30)]
+    table = spark.createDataFrame(lines, "src_file string, src_row bigint, des_capitulo string, credito_inicial decimal(19,2), "
+                                         "modificaciones decimal(19,2), credito_total decimal(19,2)")
+    assert sorted(map(tuple, reports.changes_by_chapter(table).collect())) == [
+        ("otra", "2021", "I", 1, 40, 0, 30, -25.0, 1), ("uni", "2020", "", 1, 0, 0, 3, None, 1),
+        ("uni", "2020", "I", 3, 200, 35, 247, 23.5, 1), ("uni", "2020", "i", 1, 0, 0, 0, None, 0)]
