@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicspark import config as C
@@ -268,19 +268,27 @@ def tender_file_triples(gi: GraphInputs, rows: DataFrame) -> DataFrame:
     return gb.tender_triples(rows, gi.owner_nif, gi.owner_iri, keep=["src_file"])
 
 
-def shape_results(spark, source):
-    """Tender triples made readable: shortened texts, local names for IRIs and
-    placeholders for what is unbound, so that no value is NULL."""
-    def local_name(iri):
-        return F.substring_index(F.substring_index(iri, "#", -1), "/", -1)
+def local_name(iri: str, unbound: str = "") -> Column:
+    """An IRI's part after its last '#' and, within that, its last '/'."""
+    return F.coalesce(F.substring_index(F.substring_index(F.col(iri), "#", -1), "/", -1), F.lit(unbound))
 
-    text = F.coalesce("o", F.lit(""))
-    return tender_triples(spark, source).select(
-        F.right("s", F.lit(50)).alias("subject"), local_name(F.col("p")).alias("predicate"),
-        F.left(text, F.lit(50)).alias("object"), F.concat(F.left(text, F.lit(60)), F.lit("...")).alias("etiqueta"),
-        F.coalesce(local_name(F.col("o_datatype")), F.lit("N/A")).alias("tipo"),
-        F.coalesce("o_lang", F.lit("N/A")).alias("idioma"),
-        F.coalesce("o_num", F.lit(0)).cast("decimal(28,10)").alias("valor"))
+
+def beginning(text: str, size: int, after: str = "") -> Column:
+    """The first characters of a text, always followed by `after`."""
+    return F.concat(F.left(F.coalesce(text, F.lit("")), F.lit(size)), F.lit(after))
+
+
+def shape_results(spark, source, shapes: dict[str, Column] | None = None):
+    """Tender triples made readable, with a column for each of `shapes`.
+
+    By default texts are shortened, IRIs shown by their local names, and what is
+    unbound by placeholders, so that no value is NULL.
+    """
+    shapes = shapes or {
+        "subject": F.right("s", F.lit(50)), "predicate": local_name("p"), "object": beginning("o", 50),
+        "etiqueta": beginning("o", 60, "..."), "tipo": local_name("o_datatype", "N/A"), "idioma": F.coalesce("o_lang", F.lit("N/A")),
+        "valor": F.coalesce("o_num", F.lit(0)).cast("decimal(28,10)")}
+    return tender_triples(spark, source).select(*[shape.alias(name) for name, shape in shapes.items()])
 
 
 # Pattern queries ------------------------------------------------------------------

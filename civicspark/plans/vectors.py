@@ -244,8 +244,10 @@ def ingest_with_encoder(spark, source, encoder: Encoder = CHARACTER_COUNTS, id_c
     return ok
 
 
-def ingest_documents(spark, source, text_col: str = "content", id_col: str = "id", dim: int = C.CODEPOINT_DIM):
-    """Append ingested document rows to the embedded tenders table.
+def ingest_documents(spark, source, text_col: str = "content", id_col: str = "id", dim: int = C.CODEPOINT_DIM,
+                     table: str | None = None):
+    """Append ingested document rows to the embedded tenders at `table`, which
+    are loaded and embedded first where there are none.
 
     Missing columns are an error before anything is written; without rows
     nothing is written.
@@ -256,8 +258,9 @@ def ingest_documents(spark, source, text_col: str = "content", id_col: str = "id
     if rows.isEmpty():
         return ok
     root = new_output_dir(spark, "ingest")
-    table = f"{root}/tenders"
-    embed_tender_corpus(spark, source, dim, out=table)
+    table = table or f"{root}/tenders"
+    if not path_exists(spark, table):
+        embed_tender_corpus(spark, source, dim, out=table)
     stored = spark.read.parquet(table)
     V.require_encoder(stored, C.CODEPOINT_ENCODER, dim)
     sink.write_table(rejected, f"{root}/rejected")

@@ -157,3 +157,16 @@ def test_file_drop_counts_triples_and_repeats_nothing(spark, data_dir, tmp_path)
     (_, _, read, triples), = whole
     assert read == sum(r[2] for r in files.values()) and max(r[3] for r in files.values()) <= triples < size
     assert triples <= sum(r[3] for r in files.values())
+
+
+def test_results_take_the_shapes_that_are_asked_for(spark, data_dir):
+    from civicspark.plans import graph
+
+    source = f"{data_dir}/odd"
+    triples = graph.tender_triples(spark, source)
+    shaped = graph.shape_results(spark, source)
+    assert shaped.count() == triples.count() and shaped.dropna().count() == shaped.count()
+    assert shaped.columns == ["subject", "predicate", "object", "etiqueta", "tipo", "idioma", "valor"]
+    own = graph.shape_results(spark, source, {"what": graph.local_name("p"), "text": graph.beginning("o", 3, "!")})
+    assert {tuple(r) for r in own.collect()} == {
+        (r.p.split("#")[-1].split("/")[-1], (r.o or "")[:3] + "!") for r in triples.select("p", "o").collect()}

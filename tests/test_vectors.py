@@ -195,3 +195,15 @@ def test_compressed_index_takes_later_rows(spark, tmp_path):
         assert own["rank"].tolist() == list(range(1, min(k, 900) + 1)) and own.distance.is_monotonic_increasing
         hits, total = hits + (own.distance <= away[:k].max(initial=0) + 1e-9).sum(), total + len(own)
     assert hits >= 0.95 * total
+
+
+def test_documents_join_the_table_that_is_named(spark, data_dir, tmp_path):
+    from civicspark.plans import vectors
+
+    source, table = f"{data_dir}/odd", str(tmp_path / "tenders")
+    before = vectors.embed_tender_corpus(spark, source, out=table).count()
+    for times in (1, 2):
+        added = vectors.ingest_documents(spark, source, table=table).count()
+        assert added and spark.read.parquet(table).count() == before + times * added
+    with pytest.raises(ValueError):
+        vectors.ingest_documents(spark, source, dim=64, table=table)
