@@ -117,6 +117,24 @@ def test_main_text_keeps_what_lies_beside_the_article():
         assert main_text(page).split("\n\n") == text, page
 
 
+def test_main_text_prefers_a_short_article_to_a_long_sidebar():
+    # Made-up pages.
+    side = "<p>A long list of words about the people who write here, and of others.</p>" * 9
+    article = "<article><h1>Head</h1><p>Short.</p></article>"
+    for page in (f"{article}<div class=sidebar>{side}</div>", f"<div>{article}<div>{side}</div></div>",
+                 f"<main>{article}<div class=widget>{side}</div></main>", f"<main><h1>Head</h1><p>Short.</p></main><div>{side}</div>"):
+        assert main_text(page) == "Head\n\nShort.", page
+    teaser = "<article><h2><a href=a>Another page</a></h2></article>"
+    assert main_text(f"<div>{side}</div><section>{teaser}</section>").count("people") == 9
+
+
+def test_main_text_takes_linear_time_on_deep_pages():
+    # Made-up pages of elements that nobody closes.
+    paragraph = "A few words, and some more of them to read."
+    for tag in ("<b>", "<div class=widget>", "<i></u>", "<form>", "<article>"):
+        assert main_text(f"{tag}<p>{paragraph}" * 20_000).count(paragraph) == 20_000, tag
+
+
 def test_statistics_match_plain_counting(documents):
     texts = ODD + ["a b c a b c d\na b c a b c d\n\n \n# x", "éé $ $ $ $ $", prose(1, 80)]
     model = quality_rules.fit_quality(documents([]).select("doc_id", "text", F.lit(1).alias("label")).toPandas())
