@@ -201,7 +201,7 @@ class PageTree(HTMLParser):
             node.is_text = node.tag == "main" or node.tag == "article" and not COMMENT.search(labels)
             node.owner = node if node.is_text else node.owner
             return
-        names = [f"form {len(self._frames)}"] if node.tag == "form" else []
+        names = [f"form {len(self._frames)}"] if node.tag == "form" and self._open["form"] == 1 else []
         for label in STATES.sub("", labels).split() if labels else ():
             for found in NAMES.finditer(label):
                 names.append(label[:found.end()] if found.start() else label)

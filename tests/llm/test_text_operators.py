@@ -48,6 +48,37 @@ def test_packing_is_an_exact_round_trip(documents, vocabulary):
     assert packing.pack_documents(documents([]), vocabulary).count() == 0
 
 
+def test_packed_pieces_are_short_only_if_their_documents_are():
+    rng = random.Random(5)
+    packer = packing.Packer(1024, 0)
+    for doc_id in range(3000):
+        tokens = rng.choice([1, 40, 100, 300, 700, 980, 1024, 1030, 5000]) + rng.randrange(30)
+        packer.add(doc_id, b"".join(i.to_bytes(4, "little") for i in range(tokens - 1, -1, -1)))
+        assert len(packer.waiting) <= packing.MAX_WAITING
+    before = len(packer.rows)
+    assert all(length >= 64 or length == tokens for _, _, length, _, tokens, _, _ in packer.rows)
+    packer.finish()
+    assert len(packer.rows) - before < 400
+    sequences = defaultdict(list)
+    for row in packer.rows:
+        sequences[row[5]].append(row)
+    assert all(any(set(row[3]) != {0} for row in rows) for rows in sequences.values())  # more than end marks
+
+
+def test_packing_takes_short_documents_alone():
+    for capacity in (1, 2, 16, 1024):
+        for tokens in (1, 3, 100):
+            packer = packing.Packer(capacity, 0)
+            for doc_id in range(999):
+                packer.add(doc_id, bytes(4 * tokens))
+            packer.finish()
+            filled = Counter()
+            for row in packer.rows:
+                filled[row[5]] += row[2]
+            assert sum(filled.values()) == 999 * tokens
+            assert sum(size < capacity for size in filled.values()) <= capacity.bit_length()
+
+
 def test_line_tokens_add_up(documents, vocabulary):
     texts = ODD + ["one two\nthree\n\n four \n"]
     for rule in token_counts.RULES:
