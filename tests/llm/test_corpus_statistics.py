@@ -90,6 +90,16 @@ def test_groups_are_listed_and_odd_tables_pass(documents, vocabulary):
     assert alignment.align_tokenizers(documents(["a"]).limit(0), vocabulary, model).count() == 0
 
 
+def test_blocks_are_aligned_in_parts(documents, vocabulary, monkeypatch):
+    """However few texts are aligned at a time, the corpus counts stay the same."""
+    docs = documents([f"the red house {i % 7} of the town" for i in range(60)] + ["", None]).coalesce(2)
+    model = os.path.join(os.path.dirname(vocabulary), "piece_bpe_32k.model")
+    whole = alignment.align_tokenizers(docs, vocabulary, model).collect()
+    monkeypatch.setattr(alignment, "PART_CHARS", 50)
+    monkeypatch.setattr(alignment, "BLOCK_CHARS", 300)
+    assert sorted(alignment.align_tokenizers(docs, vocabulary, model).collect()) == sorted(whole)
+
+
 # Inner products ---------------------------------------------------------------
 
 def plain_products(rows, k):
