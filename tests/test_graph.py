@@ -170,3 +170,21 @@ def test_results_take_the_shapes_that_are_asked_for(spark, data_dir):
     own = graph.shape_results(spark, source, {"what": graph.local_name("p"), "text": graph.beginning("o", 3, "!")})
     assert {tuple(r) for r in own.collect()} == {
         (r.p.split("#")[-1].split("/")[-1], (r.o or "")[:3] + "!") for r in triples.select("p", "o").collect()}
+
+
+def test_budget_lines_of_one_subject_give_each_triple_once(spark):
+    """Budget lines made up for the test; three files have the same subject."""
+    from civicspark.operators.graph_build import expense_triples
+
+    names = ["src_file", "src_row", "anio", "cod_partida", "cod_universidad", "des_capitulo", "des_articulo", "des_concepto",
+             "credito_inicial", "credito_total"]
+    rows = [(f"gasto-{year}-{n}.csv", 1, "2024", "1.2", code, chapter, None, "x", "5", total)
+            for n, (year, code, chapter, total) in enumerate([(2024, "23", "A", "7"), (2024, "9", "B", "7"), (2023, None, "A", "7,0")])]
+    got = expense_triples(spark.createDataFrame(rows + rows[:1], ", ".join(
+        f"{n} {'int' if n == 'src_row' else 'string'}" for n in names)), "023", "owner").collect()
+    assert len(got) == len({r[:6] for r in got}) == 20
+    own = [(r.p.rsplit("/")[-1].rsplit("#")[-1], r.o[-16:]) for r in got if not r.s.startswith("_:") and r.o_kind != "bnode"]
+    assert len({r.s for r in got if not r.s.startswith("_:")}) == 1
+    assert sorted(own) == [("articulo", ""), ("capitulo", "A"), ("capitulo", "B"), ("customer", "owner"), ("description", "x"),
+                           ("provenance", "esto_gastos-2023"), ("provenance", "esto_gastos-2024"),
+                           ("type", "gia#PartidaGasto")]
