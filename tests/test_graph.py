@@ -4,10 +4,13 @@ each checked against a brute-force computation in Python."""
 import itertools
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from civicspark import config as C
 from civicspark.operators import inference
-from civicspark.operators.graph_build import TRIPLE_DDL, undefined_terms, union_graph, vocabulary_triples
+from civicspark.operators.graph_build import TRIPLE_DDL, TRIPLE_KEY, undefined_terms, union_graph, vocabulary_triples
 from civicspark.operators.graph_match import match, optional
+from civicspark.plans import graph
 from civicspark.plans.graph import FILE_GRAPH_DDL, read_file_graph, replace_file_triples
 
 EX = "http://example.org/"
@@ -188,3 +191,33 @@ def test_budget_lines_of_one_subject_give_each_triple_once(spark):
     assert sorted(own) == [("articulo", ""), ("capitulo", "A"), ("capitulo", "B"), ("customer", "owner"), ("description", "x"),
                            ("provenance", "esto_gastos-2023"), ("provenance", "esto_gastos-2024"),
                            ("type", "gia#PartidaGasto")]
+
+
+def test_queries_build_the_parts_of_the_graph_that_they_need(spark, data_dir):
+    import os
+
+    source = f"{data_dir}/sf0.001"
+    graph._STORED.clear()
+    grants = graph.graph_top_grants(spark, source).collect()
+    (path, stored), = graph._STORED.values()
+    assert stored == {"others"} and [n for n in os.listdir(path.removeprefix("file:")) if n.startswith("part=")] == ["part=others"]
+    whole = graph.build_knowledge_graph(spark, source)
+    assert stored == {"others", "expenses", "revenues"} and graph.graph_top_grants(spark, source).collect() == grants
+    assert graph.graph_triple_count(spark, source).first()[0] == whole.count() == whole.select(*TRIPLE_KEY).distinct().count()
+
+
+def test_tables_that_share_files_share_blank_nodes(spark, data_dir, tmp_path):
+    """Every row is said to be from one made-up file."""
+    import shutil
+
+    source = str(tmp_path)
+    for name in ("institutions", "landed_files", *graph.MAPPINGS.values()):
+        if name in ("expense_rows", "grant_rows"):
+            spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").limit(50).withColumn("src_file", F.lit("one.csv")).withColumn(
+                "src_row", F.monotonically_increasing_id()).withColumn(
+                "credito_inicial" if name == "expense_rows" else "cuantia_total", F.lit("5")).withColumn(
+                "credito_total" if name == "expense_rows" else "cuantia_total", F.lit("5")).write.parquet(f"{source}/{name}.parquet")
+        else:
+            shutil.copy(f"{data_dir}/sf0.001/{name}.parquet", source)
+    whole = graph.build_knowledge_graph(spark, source)
+    assert graph.graph_triple_count(spark, source).first()[0] == whole.select(*TRIPLE_KEY).distinct().count()
