@@ -65,3 +65,14 @@ def test_tender_search_uses_the_stored_index(spark, data_dir, tmp_path):
         got = text_search.tender_word_search(spark, source, str(tmp_path / "index"))
         assert got.columns == ["request_id", "rank", "identificador", "puntos"]
         _same(got, expected)
+
+
+def test_texts_and_requests_are_scored_in_groups(spark, tmp_path, monkeypatch):
+    """Texts made up for the test; every group holds few of them."""
+    monkeypatch.setattr("civicspark.operators.word_index.TEXT_BLOCK", 9)
+    monkeypatch.setattr("civicspark.operators.word_index.REQUEST_BLOCK", 2)
+    texts = [(i, " ".join(["red", "de", f"w{i % 7}"] + ["agua"] * (i % 5))) for i in range(60)]
+    requests = [(i, f"red agua w{i}", i) for i in range(9)]
+    WordIndex(spark, str(tmp_path)).build(spark.createDataFrame([(f"f/{i}", i, t) for i, t in texts], "row_key string, id bigint, text string"))
+    asked = spark.createDataFrame(requests, "request_id bigint, text string, k int")
+    _same(WordIndex(spark, str(tmp_path)).search(asked), plain_search(texts, requests))
