@@ -207,3 +207,29 @@ def test_documents_join_the_table_that_is_named(spark, data_dir, tmp_path):
         assert added and spark.read.parquet(table).count() == before + times * added
     with pytest.raises(ValueError):
         vectors.ingest_documents(spark, source, dim=64, table=table)
+
+
+def test_equal_vectors_are_compared_once(spark, corpus):
+    """Copies of a few vectors, made for the test: pairs join rows, not vectors."""
+    df, arr = corpus
+    few = df.where("identificador <= 4").crossJoin(spark.range(40)).select(
+        (F.col("id") * 1000 + F.col("identificador")).alias("identificador"), "embedding")
+    got = V.similar_pairs(few, 1e-6).collect()
+    assert len(got) == 4 * 40 * 39 // 2 and all(r.distance == 0 and r.id_a % 1000 == r.id_b % 1000 and r.id_a < r.id_b for r in got)
+
+
+def test_groups_hold_a_bounded_number_of_vectors(spark, corpus, monkeypatch):
+    df, arr = corpus
+    sizes, compare = spark.sparkContext.accumulator(0), V._nearest_in_groups
+
+    def counted(queries, rows, keys, *names):
+        for side, most in ((queries, 4), (rows, 7)):
+            assert side.groupBy(*keys).count().agg(F.max("count")).first()[0] <= most + 4
+            sizes.add(1)
+        return compare(queries, rows, keys, *names)
+
+    monkeypatch.setattr(V, "CORPUS_BLOCK", 7)
+    monkeypatch.setattr(V, "REQUEST_BLOCK", 4)
+    monkeypatch.setattr(V, "_nearest_in_groups", counted)
+    asked = spark.createDataFrame([(i, arr[i].tolist(), 2) for i in range(20)], "request_id int, query array<float>, k int")
+    assert V.knn_blocks(asked, df, DIM).count() == 40 and sizes.value == 2
