@@ -53,6 +53,6 @@ def test_a_rejected_load_stays_invisible(spark, data_dir, tmp_path):
     assert all(r.publicado for r in relational.load_relational_tables(spark, good, root).collect())
     version = published_version(spark, root)
     rejected = {r.tabla: r for r in relational.load_relational_tables(spark, bad, root).collect()}
-    assert rejected["UNIVERSIDAD"].violaciones > 0 and not rejected["AYUDA"].publicado
+    assert rejected["institutions"].violaciones > 0 and not rejected["grants"].publicado
     assert version is not None and published_version(spark, root) == version
     assert read_published(spark, root, "UNIVERSIDAD").count() == institutions.count()
