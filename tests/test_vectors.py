@@ -233,3 +233,18 @@ def test_groups_hold_a_bounded_number_of_vectors(spark, corpus, monkeypatch):
     monkeypatch.setattr(V, "_nearest_in_groups", counted)
     asked = spark.createDataFrame([(i, arr[i].tolist(), 2) for i in range(20)], "request_id int, query array<float>, k int")
     assert V.knn_blocks(asked, df, DIM).count() == 40 and sizes.value == 2
+
+
+def test_close_vectors_meet_once_in_blocks_of_any_size(spark, monkeypatch):
+    # Points spread alike along all axes, with near copies of every tenth.
+    rng = np.random.default_rng(4)
+    x = rng.normal(0, 0.03, (120, 16))
+    x = np.concatenate([x, x[::10] + 0.005])
+    points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "_v bigint, _x array<double>")
+    close = {(i, j) for i in range(len(x)) for j in range(i + 1, len(x)) if np.linalg.norm(x[i] - x[j]) <= 0.05}
+    assert len(close) >= 12
+    for block, values in ((1000, 1 << 22), (20, 64)):
+        monkeypatch.setattr(V, "PAIR_BLOCK", block)
+        monkeypatch.setattr(V, "_MATRIX_VALUES", values)
+        found = [tuple(sorted(pair)) for pair in V._close_vectors(points, 0.05).collect()]
+        assert len(found) == len(close) and set(found) == close
