@@ -248,3 +248,22 @@ def test_close_vectors_meet_once_in_blocks_of_any_size(spark, monkeypatch):
         monkeypatch.setattr(V, "_MATRIX_VALUES", values)
         found = [tuple(sorted(pair)) for pair in V._close_vectors(points, 0.05).collect()]
         assert len(found) == len(close) and set(found) == close
+
+
+def test_index_training_rarely_reads_all_vectors_and_settles(spark, monkeypatch):
+    # Points without clusters, whose lists take many small steps to settle.
+    x = np.random.default_rng(2).random((1500, 2)).astype(np.float32).astype(np.float64)
+    points = spark.createDataFrame([(v.tolist(), 1.0) for v in x], "embedding array<float>, weight double").coalesce(1)
+    passes, read = [], V._nearest_members
+    monkeypatch.setattr(V, "BORDER_VECTORS", 500)
+    monkeypatch.setattr(V, "_nearest_members", lambda *given: passes.append(1) or read(*given))
+    got = V._settled(V._packed_points(points, "embedding").checkpoint(), {i: x[i] for i in range(12)})
+
+    centers, steps = x[:12], 0
+    while True:
+        nearest = ((x[:, None] - centers) ** 2).sum(axis=2).argmin(axis=1)
+        means = np.array([x[nearest == i].mean(axis=0) for i in range(12)])
+        if np.allclose(means, centers, rtol=0, atol=1e-12):
+            break
+        centers, steps = means, steps + 1
+    assert np.allclose([got[i] for i in range(12)], centers) and len(passes) < steps / 2
