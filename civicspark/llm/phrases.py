@@ -21,11 +21,11 @@ TOP = 2000
 COVERED_PERCENT = 80
 SCALE = 2_000_000
 
-# Bytes of text in a block, and pairs that a task counts at a time.
-BLOCK_BYTES, BATCH_PAIRS = 1 << 22, 1 << 20
+# Bytes of text in a block, and phrases that a task counts at a time.
+BLOCK_BYTES, BATCH_PHRASES = 1 << 22, 1 << 20
 # Ids on each side of a tile of pairs, and the share of its cells from which it is counted densely.
 TILE, DENSE = 1024, 0.25
-# Bits of the filter that tells most rare pairs from frequent ones, whatever the number of either.
+# Bits of the filter that tells most rare phrases from frequent ones, whatever the number of either.
 FILTER_BITS = 1 << 27
 # Groups that each language is split into before its best phrases are ranked.
 SALTS = 64
@@ -37,8 +37,8 @@ _LETTERS = bytes(ord(_BREAK) if chr(c) in ".,;:!?\n\v\f\r" else ord(" ") if c ==
 
 _WORDS = "block bigint, lang string, words array<string>, counts array<bigint>, codes binary"
 _UNITS = "block bigint, units binary"
-_LONGER = "block bigint, pairs array<bigint>, codes binary"
-_PAIRS = "pair bigint, n bigint"
+_PAIRS = "first bigint, n bigint"
+_LONGER = "first bigint, last bigint, n bigint"
 
 
 def packed(ids: np.ndarray) -> bytes:
@@ -117,7 +117,7 @@ def neighbours(ids: np.ndarray) -> np.ndarray:
 def _counted_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def counted(held: list) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array(c) for c in count_pairs(*(np.concatenate(side) for side in zip(*held)))], ["pair", "n"])
+            [pa.array(c) for c in count_pairs(*(np.concatenate(side) for side in zip(*held)))], ["first", "n"])
 
     held, size = [], 0
     for batch in batches:
@@ -126,29 +126,30 @@ def _counted_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             at = neighbours(units)
             held.append((units[at], units[at + 1]))
             size += len(at)
-            if size >= BATCH_PAIRS:
+            if size >= BATCH_PHRASES:
                 yield counted(held)
                 held, size = [], 0
     if held:
         yield counted(held)
 
 
-def filter_place(pairs: np.ndarray) -> np.ndarray:
-    """The bit of each pair in the filter."""
-    return (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(65 - FILTER_BITS.bit_length())
+def filter_place(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The bit in the filter of each phrase, given by its first and last pair of words."""
+    mixed = first.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + last.astype(np.uint64)
+    return ((mixed * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(65 - FILTER_BITS.bit_length())).astype(np.int64)
 
 
-def pair_filter(pairs: DataFrame) -> np.ndarray:
-    """Bytes with a bit set for every pair.
+def phrase_filter(phrases: DataFrame) -> np.ndarray:
+    """Bytes with a bit set for every phrase.
 
     They are put together from bitmaps of fixed size, so the filter has
-    `FILTER_BITS` whatever the number of pairs.
+    `FILTER_BITS` whatever the number of phrases.
     """
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(filter_place(batch.column(0).to_numpy()).astype(np.int64) + 1)], ["place"])
+            yield pa.RecordBatch.from_arrays([pa.array(filter_place(*(c.to_numpy() for c in batch.columns)) + 1)], ["place"])
 
-    maps = pairs.select("pair").mapInArrow(places, "place bigint").groupBy(
+    maps = phrases.select("first", "last").mapInArrow(places, "place bigint").groupBy(
         F.bitmap_bucket_number("place").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
     out = np.zeros((FILTER_BITS >> 15, 1 << 12), dtype=np.uint8)
     for row in maps.toLocalIterator():
@@ -156,27 +157,41 @@ def pair_filter(pairs: DataFrame) -> np.ndarray:
     return out.ravel()
 
 
-def _pairs_of(bits: np.ndarray):
-    """Blocks written down in pairs: distinct ones that may be frequent, and
-    the place among them, from 1, of the pair that begins at each unit. Pairs
-    without such a neighbour are part of nothing longer and left out."""
-    def pairs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def longer_phrases(units: np.ndarray, size: int, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last pair of each phrase of `size` words, 3 or more, in a
+    sequence of ids, where both phrases a word shorter may be frequent."""
+    pairs = units[:-1].astype(np.int64) << 32 | units[1:]
+    shorter = (units[:-1] > 0) & (units[1:] > 0)  # whether a phrase a word shorter begins at a place
+    for _ in range(size - 3):
+        shorter = shorter[:-1] & shorter[1:]
+    at = np.flatnonzero(shorter)
+    place = filter_place(pairs[at], pairs[at + size - 3])
+    shorter[at] = bits[place >> 3] >> (place & 7).astype(np.uint8) & 1
+    at = np.flatnonzero(shorter[:-1] & shorter[1:])
+    return pairs[at], pairs[at + size - 2]
+
+
+def _counted_phrases(size: int, bits: np.ndarray):
+    """Counts phrases of `size` words, 3 or more, that may be frequent."""
+    def counted(held: list) -> pa.RecordBatch:
+        first, last = (np.concatenate(side) for side in zip(*held))
+        pairs, code = np.unique(np.concatenate([first, last]), return_inverse=True)
+        both, n = np.unique(code[:len(first)] << 32 | code[len(first):], return_counts=True)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c) for c in (pairs[both >> 32], pairs[both & 0xFFFFFFFF], n)], ["first", "last", "n"])
+
+    def counted_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
         for batch in batches:
-            for block, cell in zip(batch.column("block"), batch.column("units")):
-                units = unpacked(cell.as_py())
-                at = neighbours(units)
-                pairs = units[at].astype(np.int64) << 32 | units[at + 1]
-                place = filter_place(pairs).astype(np.int64)
-                maybe = (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
-                chained = maybe[1:] & maybe[:-1] & (np.diff(at) == 1)
-                maybe = np.append(chained, False)[:len(at)] | np.append(False, chained)[:len(at)]
-                distinct, code = np.unique(pairs[maybe], return_inverse=True)
-                codes = np.zeros(len(units), dtype=np.uint32)
-                codes[at[maybe]] = code + 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([block.as_py()]), pa.array([distinct], pa.list_(pa.int64())), pa.array([packed(codes)], pa.binary())],
-                    ["block", "pairs", "codes"])
-    return pairs_of
+            for cell in batch.column("units"):
+                held.append(longer_phrases(unpacked(cell.as_py()), size, bits))
+                count += len(held[-1][0])
+                if count >= BATCH_PHRASES:
+                    yield counted(held)
+                    held, count = [], 0
+        if held:
+            yield counted(held)
+    return counted_phrases
 
 
 def _named(blocks: pa.Table, ids: pa.Table) -> pa.Table:
@@ -204,11 +219,10 @@ def find_phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
     are ignored, and an empty table gives no rows.
 
     Words get their rank by frequency as id, in which texts are written down.
-    Neighbouring ids are counted in tiles of the plane of pairs. The frequent
-    pairs are ranked again and the texts written down in them, and so on: two
-    pairs that share a word make a phrase of three. Only distinct words or pairs
-    of each block of texts are joined with their ids, so frequent ones cost a
-    row per block, and a filter of fixed size spares the join most rare ones.
+    Only distinct words of each block of texts are joined with their ids, so
+    frequent ones cost a row per block. Neighbouring ids are counted in tiles of
+    the plane of pairs. A longer phrase is counted where both phrases a word
+    shorter may be frequent, which a filter of fixed size tells.
     """
     spark = docs.sparkSession
     folder = new_output_dir(spark, "phrases")
@@ -218,18 +232,19 @@ def find_phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
         table.write.options(**{"compression": "zstd", "parquet.block.size": 1 << 24}).parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    def ranked(units: DataFrame, keys: list[str], name: str) -> DataFrame:
-        """Frequent units with their rank by frequency from 1 as `id`."""
-        frequent = stored(units.where(F.col("n") >= min_count), f"frequent-{name}")  # read twice, to find ranges
-        placed = stored(frequent.repartitionByRange(F.desc("n"), *keys).sortWithinPartitions(
-            F.desc("n"), *keys).withColumn("place", F.monotonically_increasing_id()), f"ranked-{name}")
+    def ranked(words: DataFrame) -> DataFrame:
+        """Frequent words with their rank by frequency from 1 as `id`."""
+        order = [F.desc("n"), "lang", "word"]
+        frequent = stored(words.where(F.col("n") >= min_count), "frequent-words")  # read twice, to find ranges
+        placed = stored(frequent.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
+            "place", F.monotonically_increasing_id()), "ranked-words")
         part = F.shiftright("place", 33)
         before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row per partition
         starts = placed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("size")).select(
             "part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
         rank = F.col("start") + F.col("place").bitwiseAND((1 << 33) - 1) + 1
         return placed.join(F.broadcast(starts), part == F.col("part")).withColumn("id", F.when(
-            rank < 1 << 32, rank).otherwise(F.raise_error(F.lit("more than 4 billion frequent phrases")).cast("bigint"))
+            rank < 1 << 32, rank).otherwise(F.raise_error(F.lit("more than 4 billion frequent words")).cast("bigint"))
         ).drop("place", "part", "start")
 
     lang = F.coalesce("lang", F.lit("und"))
@@ -238,36 +253,33 @@ def find_phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
         "asked", "lang", (F.col("pos") + 1).alias("code"), F.col("col.words").alias("word"), F.col("col.counts").alias("n"))
     totals = blocks.select("lang", F.aggregate("counts", F.lit(0).cast("bigint"), lambda s, n: s + n).alias("n")).groupBy(
         "lang").agg(F.sum("n").alias("n"))
-    words = ranked(asked.groupBy("lang", "word").agg(F.sum("n").alias("n")), ["lang", "word"], "1")
+    words = ranked(asked.groupBy("lang", "word").agg(F.sum("n").alias("n")))
     ids = asked.drop("n").join(broadcast_if_small(words.select("lang", "word", "id")), ["lang", "word"]).select("asked", "code", "id")
 
-    def written(blocks: DataFrame, ids: DataFrame, name: str) -> DataFrame:
-        return stored(blocks.select("block", "codes").groupBy("block").cogroup(ids.groupBy("asked")).applyInArrow(
-            _named, _UNITS), f"units-{name}")
-
-    units = written(blocks, ids, "1")
+    units = stored(blocks.select("block", "codes").groupBy("block").cogroup(ids.groupBy("asked")).applyInArrow(
+        _named, _UNITS), "units")
 
     # `left` and `right` hold, for every cut of a phrase, how often its parts occur.
     none = F.array().cast("array<bigint>")
-    shorter = words.select("id", "lang", "n", F.array("word").alias("words"), none.alias("left"), none.alias("right"))
-    found = []
+    shorter = words.select(F.array("id").alias("ids"), "lang", "n", F.array("word").alias("words"), none.alias("left"), none.alias("right"))
+    found, frequent = [], None
     for size in range(2, MAX_WORDS + 1):
-        counts = units.mapInArrow(_counted_pairs, _PAIRS).groupBy("pair").agg(F.sum("n").alias("n"))
-        pairs = ranked(counts, ["pair"], str(size)).withColumns(
-            {"a": F.shiftright("pair", 32), "b": F.col("pair").bitwiseAND(0xFFFFFFFF)})
+        if frequent is None:
+            counts = units.mapInArrow(_counted_pairs, _PAIRS).groupBy("first").agg(F.sum("n").alias("n")).withColumn("last", F.col("first"))
+        else:
+            counts = units.mapInArrow(_counted_phrases(size, phrase_filter(frequent)), _LONGER).groupBy(
+                "first", "last").agg(F.sum("n").alias("n"))
+        frequent = stored(counts.where(F.col("n") >= min_count), f"frequent-{size}")
+        places = [half for pair in ("first", "last") for half in (F.shiftright(pair, 32), F.col(pair).bitwiseAND(0xFFFFFFFF))]
+        phrases = frequent.select("n", F.array(*places[:2], *places[6 - size:]).alias("ids")).withColumns(
+            {"a": F.slice("ids", 1, size - 1), "b": F.slice("ids", 2, size - 1)})
         a, b = (shorter.select([F.col(c).alias(f"{side}_{c}") for c in shorter.columns]) for side in "ab")
-        longer = stored(pairs.join(a, F.col("a") == F.col("a_id")).join(b, F.col("b") == F.col("b_id")).select(
-            "id", "a", "b", F.col("a_lang").alias("lang"), "n",
+        longer = stored(phrases.join(a, F.col("a") == F.col("a_ids")).join(b, F.col("b") == F.col("b_ids")).select(
+            "ids", "a", "b", F.col("a_lang").alias("lang"), "n",
             F.concat("a_words", F.slice("b_words", -1, 1)).alias("words"),
             F.concat("a_left", F.array("a_n")).alias("left"), F.concat(F.array("b_n"), "b_right").alias("right")), f"phrases-{size}")
         found.append(longer)
         shorter = longer.drop("a", "b")
-        if size < MAX_WORDS:
-            blocks = stored(units.mapInArrow(_pairs_of(pair_filter(pairs)), _LONGER), f"pairs-{size}")
-            asked = blocks.select(F.col("block").alias("asked"), F.posexplode("pairs")).select(
-                "asked", (F.col("pos") + 1).alias("code"), F.col("col").alias("pair"))
-            ids = asked.join(broadcast_if_small(pairs.select("pair", "id")), "pair").select("asked", "code", "id")
-            units = written(blocks, ids, str(size))
 
     kept = []
     for phrases, longer in zip(found, [*found[1:], None]):
@@ -275,7 +287,7 @@ def find_phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
             # A phrase that a much longer one covers is covered by one a word longer, too.
             around = longer.select(F.explode(F.array("a", "b")).alias("inner"), F.col("n").alias("outer")).groupBy(
                 "inner").agg(F.max("outer").alias("outer"))
-            phrases = phrases.join(around, F.col("id") == F.col("inner"), "left").where(
+            phrases = phrases.join(around, F.col("ids") == F.col("inner"), "left").where(
                 F.coalesce(F.col("outer") * 100 < F.col("n") * COVERED_PERCENT, F.lit(True)))
         kept.append(phrases.select("lang", "words", F.col("n").alias("a"), "left", "right"))
     every = kept[0]

@@ -194,3 +194,23 @@ def test_full_and_sparse_tiles_count_alike():
     b = np.concatenate([draw.integers(1, 600, 400_000), draw.integers(1, 50_000, 50_000)])
     got = {(pair >> 32, pair & 0xFFFFFFFF): n for pair, n in zip(*map(np.ndarray.tolist, phrases.count_pairs(a, b)))}
     assert got == Counter(zip(a.tolist(), b.tolist()))
+
+
+def test_longer_phrases_begin_where_shorter_ones_may_be_frequent():
+    units = np.array([1, 2, 3, 4, 0, 2, 3, 4, 5, 0, 7], dtype=np.uint32)
+
+    def bits(*known):
+        out = np.zeros(phrases.FILTER_BITS >> 3, dtype=np.uint8)
+        for place in phrases.filter_place(*map(np.array, zip(*known))).tolist():
+            out[place >> 3] |= 1 << (place & 7)
+        return out
+
+    def pair(a, b):
+        return a << 32 | b
+
+    # Texts hold the ids of words alone, so nothing is joined to count phrases of three and four.
+    first, last = phrases.longer_phrases(units, 3, bits((pair(2, 3), pair(2, 3)), (pair(3, 4), pair(3, 4))))
+    assert list(zip(first.tolist(), last.tolist())) == [(pair(2, 3), pair(3, 4))] * 2
+    first, last = phrases.longer_phrases(units, 4, bits((pair(2, 3), pair(3, 4)), (pair(3, 4), pair(4, 5))))
+    assert list(zip(first.tolist(), last.tolist())) == [(pair(2, 3), pair(4, 5))]
+    assert len(phrases.longer_phrases(units[:1], 4, bits((0, 0)))[0]) == 0
