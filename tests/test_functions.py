@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from civicspark.functions.dates import parse_compact_date, parse_iso_timestamp
 from civicspark.functions.numbers import parse_digit_int, parse_eu_amount, parse_plain_amount, parse_plain_id
-from civicspark.functions.text import clean_code, clean_text, combine_text, split_first_line
+from civicspark.functions.text import clean_code, clean_text, combine_text, split_first_line, strip_ws
 from civicspark.functions.vectors import codepoint_embedding, vector_literal
 
 
@@ -51,6 +51,16 @@ def test_plain_amounts_are_exact_or_null(spark):
     assert one_col(spark, texts, parse_plain_amount) == [expected(t) for t in texts]
 
 
+def test_white_space_is_stripped_without_patterns(spark):
+    """As Python strips it. Patterns took most of the time of long loads."""
+    spaces = [chr(c) for c in range(0x3001) if chr(c).isspace()]
+    texts = [w + "ñ" + w + "b\n" + w for w in spaces] + ["".join(spaces), "", "\u200bx\u200b", "a \n", None]
+    assert one_col(spark, texts, strip_ws) == [t and t.strip() for t in texts]
+    assert one_col(spark, [' "" 23" ', '"0"1"\n', '"'], clean_code) == ["023", '0"1', ""]
+    plan = spark.range(1).select(strip_ws(F.col("id").cast("string")))._jdf.queryExecution().toString()
+    assert "regexp" not in plan
+
+
 def test_digit_ints(spark):
     assert one_col(spark, ["2023", "2023-24", "a", None, "99999999999"], parse_digit_int) == [
         2023, 202324, None, None, None]
