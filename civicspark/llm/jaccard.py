@@ -58,14 +58,20 @@ def _looked_at(n: int) -> tuple[int, int]:
     return n - int(least_overlap(n)) + shared, shared
 
 
+def text_sets(texts: pa.Array) -> list[np.ndarray]:
+    """Shingles of every text. Texts are hashed in parts, since hashing takes
+    many times the memory of what is hashed."""
+    return [s for part in blocks(texts, lower=True) for s in shingle_sets(part, SHINGLE_WORDS)]
+
+
 def _set_blocks(docs: DataFrame, whole: bool) -> DataFrame:
     """Blocks of documents with their shingles: all, or those step 2 needs."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False).astype("<i8")
-            for block in blocks(batch.column(1), lower=True, max_bytes=BLOCK_BYTES):
-                sets = list(shingle_sets(block, SHINGLE_WORDS))
+            for block in blocks(batch.column(1), max_bytes=BLOCK_BYTES):
+                sets = text_sets(batch.column(1).slice(block.first, len(block)))
                 kept = sets if whole else [s[:_looked_at(len(s))[0]] for s in sets]
                 row = (number, ids[block.first:block.first + len(block)].tobytes(),
                        np.array([len(s) for s in sets], "<i4").tobytes(),

@@ -3,14 +3,17 @@
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from civicspark.llm import jaccard, packing, quality_classifier, quality_rules, scoring, token_counts
+from civicspark.llm import texts as text_helpers
 from civicspark.llm.extraction import extract_main_text, main_text
 from civicspark.llm.tokens import encoder
 
@@ -237,6 +240,17 @@ def test_similarity_join_equals_brute_force(documents, monkeypatch):
     assert jaccard.link_documents(documents([])).count() == 0
 
 
+def test_shingles_take_bounded_memory(monkeypatch):
+    monkeypatch.setattr(text_helpers, "_powers", {})
+    texts = pa.array([f"{i} " + "a few words " * 200 for i in range(1250)])
+    tracemalloc.start()
+    try:
+        assert len(jaccard.text_sets(texts)) == 1250
+        assert tracemalloc.get_traced_memory()[1] < 15 * texts.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_similarity_join_returns_rows_without_an_id(documents):
     docs = documents(["a b c d e f", "a b c d e f", None, "a b c d e f"], ids=[4, None, None, 2])
     found = [tuple(r) for r in jaccard.link_documents(docs).collect()]
