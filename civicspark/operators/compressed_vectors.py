@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicspark.functions.vectors import l2_distance
@@ -20,6 +20,8 @@ LISTS, PIECE, CODES = 32, 4, 256
 PROBES, WIDEN = 10, 12
 # Rows and requests that a task compares at a time.
 ROW_BLOCK, REQUEST_BLOCK = 8192, 512
+# Blocks of rows, and of requests, of one list that meet in the same task.
+ROW_BLOCKS, REQUEST_BLOCKS = 8, 16
 
 
 def centres(points: np.ndarray, count: int, seed: int = 7) -> np.ndarray:
@@ -38,6 +40,28 @@ def nearest(points: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     return ((chosen ** 2).sum(axis=1) - 2 * points @ chosen.T).argmin(axis=1)
 
 
+def nearest_codes(codes: np.ndarray, pieces: list[np.ndarray], points: np.ndarray, counts: list[int]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """For each point the places of its nearest codes, as many as `counts` says,
+    and the squared distances to what they stand for. Ties go to the first.
+
+    A matrix product chooses whom to measure, with a margin for its rounding.
+    """
+    typical = np.concatenate([piece[codes[:, p]] for p, piece in enumerate(pieces)], axis=1)
+    lengths = (typical ** 2).sum(axis=1)
+    found, distances = [], []
+    for point, count, rough in zip(points, counts, lengths - 2 * points @ typical.T):
+        near = np.arange(len(rough))
+        if count < len(rough):
+            margin = 1e-9 * (1 + np.abs(rough).max() + float(point @ point))
+            near = np.flatnonzero(rough <= np.partition(rough, count - 1)[count - 1] + margin)
+        # Added up one by one, so that equal codes are equally far.
+        away = np.cumsum((typical[near] - point) ** 2, axis=1)[:, -1]
+        best = np.argsort(away, kind="stable")[:count]
+        found.append(near[best])
+        distances.append(away[best])
+    return found, distances
+
+
 class CompressedIndex:
     """Vectors in lists around centres, each with a code of a byte per `PIECE`
     dimensions, stored at `root`.
@@ -95,19 +119,16 @@ class CompressedIndex:
         touched = self.rows.touched(new)
         self.rows.replace(self.rows.read(touched).union(new), touched, label)
 
-    def search(self, requests: DataFrame, probes: int = PROBES, widen: int = WIDEN) -> DataFrame:
-        """request_id, rank, id and distance of nearly the k nearest rows of
-        each request (request_id, query, k), ties by id.
+    def _meetings(self, asked: DataFrame, probes: int, widen: int) -> DataFrame:
+        """Blocks of the rows of each list with blocks of the requests that look into it.
 
-        Each request looks into its nearest lists, `probes` at least and as many
-        as hold `widen` rows for each that it wants, so it gets k rows wherever
-        there are as many. Distances are exact.
+        A large list is dealt to several tasks: each takes some of its rows and
+        some of its requests.
         """
-        lists, pieces, stored = self.lists, self.pieces, self.rows.read()
+        key, lists, stored = self.key, self.lists, self.rows.read()
         sizes = np.zeros(len(lists), dtype=np.int64)
         for row in stored.groupBy("list_id").count().collect():  # a row per list
             sizes[row["list_id"]] = row["count"]
-        asked = requests.where("k > 0 and query is not null").select("request_id", F.col("k").cast("int"), F.col("query").cast("array<float>"))
         asked_parts = 1 + asked.count() * probes // (REQUEST_BLOCK * len(lists))
 
         def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,6 +142,35 @@ class CompressedIndex:
                     [pa.array(order[request, place].astype(np.int32)), *(c.take(pa.array(request)) for c in batch.columns)],
                     ["list_id", *batch.schema.names])
 
+        row_parts = sizes // ROW_BLOCK + 1
+        row_sides, asked_sides = -(-row_parts // ROW_BLOCKS), -(-asked_parts // REQUEST_BLOCKS)
+
+        def of_list(numbers: np.ndarray) -> Column:
+            return F.create_map(*[F.lit(int(x)) for pair in enumerate(numbers) for x in pair])[F.col("list_id")]
+
+        sides, tasks = ["list_id", "row_side", "asked_side"], int(row_sides.sum()) * asked_sides
+        blocks = stored.groupBy("list_id", F.pmod(F.xxhash64(key), of_list(row_parts)).alias("part")).agg(
+            F.collect_list(F.struct(key, "code")).alias("rows")).select(
+            "list_id", F.pmod("part", of_list(row_sides)).cast("int").alias("row_side"),
+            F.explode(F.sequence(F.lit(0), F.lit(asked_sides - 1))).alias("asked_side"), "rows")
+        groups = asked.mapInArrow(sent, "list_id int, request_id bigint, k int, query array<float>").groupBy(
+            "list_id", F.pmod(F.xxhash64("request_id"), F.lit(asked_parts)).alias("part")).agg(
+            F.collect_list(F.struct("request_id", "k", "query")).alias("asking")).select(
+            "list_id", F.explode(F.sequence(F.lit(0), of_list(row_sides) - 1)).alias("row_side"),
+            F.pmod("part", F.lit(asked_sides)).cast("int").alias("asked_side"), "asking")
+        return blocks.repartition(tasks, *sides).join(groups.repartition(tasks, *sides), sides).select("list_id", "rows", "asking")
+
+    def search(self, requests: DataFrame, probes: int = PROBES, widen: int = WIDEN) -> DataFrame:
+        """request_id, rank, id and distance of nearly the k nearest rows of
+        each request (request_id, query, k), ties by id.
+
+        Each request looks into its nearest lists, `probes` at least and as many
+        as hold `widen` rows for each that it wants, so it gets k rows wherever
+        there are as many. Distances are exact.
+        """
+        lists, pieces, stored = self.lists, self.pieces, self.rows.read()
+        asked = requests.where("k > 0 and query is not null").select("request_id", F.col("k").cast("int"), F.col("query").cast("array<float>"))
+
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for i in range(batch.num_rows):
@@ -128,13 +178,7 @@ class CompressedIndex:
                     rows, asking = rows.values, asking.values
                     codes = np.frombuffer(b"".join(rows.field("code").to_pylist()), np.uint8).reshape(len(rows), -1)
                     points = asking.field("query").flatten().to_numpy().reshape(len(asking), -1) - lists[near.as_py()]
-                    found, rough = [], []
-                    for point, k in zip(points, asking.field("k").to_pylist()):
-                        table = [((piece - point[p * PIECE:(p + 1) * PIECE]) ** 2).sum(axis=1) for p, piece in enumerate(pieces)]
-                        away = sum(part[codes[:, p]] for p, part in enumerate(table))
-                        best = np.argsort(away, kind="stable")[:widen * k]
-                        found.append(best)
-                        rough.append(away[best])
+                    found, rough = nearest_codes(codes, pieces, points, [widen * k for k in asking.field("k").to_pylist()])
                     request = np.repeat(np.arange(len(asking)), [len(f) for f in found])
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(request), near.as_py(), dtype=np.int32)), asking.field("request_id").take(pa.array(request)),
@@ -142,13 +186,7 @@ class CompressedIndex:
                         ["list_id", "request_id", key, "rough"])
 
         key, kind = self.key, dict(stored.dtypes)[self.key]
-        parts = F.create_map(*[F.lit(int(x)) for n, size in enumerate(sizes) for x in (n, size // ROW_BLOCK + 1)])
-        blocks = stored.groupBy("list_id", F.pmod(F.xxhash64(key), parts[F.col("list_id")]).alias("part")).agg(
-            F.collect_list(F.struct(key, "code")).alias("rows")).drop("part")
-        groups = asked.mapInArrow(sent, "list_id int, request_id bigint, k int, query array<float>").groupBy(
-            "list_id", F.pmod(F.xxhash64("request_id"), F.lit(asked_parts)).alias("part")).agg(
-            F.collect_list(F.struct("request_id", "k", "query")).alias("asking")).drop("part")
-        rough = blocks.join(groups, "list_id").mapInArrow(compare, f"list_id int, request_id bigint, {key} {kind}, rough double")
+        rough = self._meetings(asked, probes, widen).mapInArrow(compare, f"list_id int, request_id bigint, {key} {kind}, rough double")
         place = F.row_number().over(Window.partitionBy("request_id").orderBy("rough", key))
         chosen = rough.withColumn("place", place).join(asked, "request_id").where(F.col("place") <= widen * F.col("k"))
         exact = chosen.join(stored.select("list_id", key, "id", "embedding"), ["list_id", key]).select(

@@ -197,6 +197,25 @@ def test_compressed_index_takes_later_rows(spark, tmp_path):
     assert hits >= 0.95 * total
 
 
+def test_large_lists_are_searched_in_several_tasks(spark, tmp_path, monkeypatch):
+    """Vectors made for the test, all of them in few lists."""
+    from civicspark.operators import compressed_vectors
+
+    points = np.random.default_rng(1).normal(size=(300, 8)).astype("f4")
+    rows = spark.createDataFrame([(f"r{i}", i, p.tolist()) for i, p in enumerate(points)], "row_key string, id bigint, embedding array<float>")
+    monkeypatch.setattr(compressed_vectors, "LISTS", 2)
+    index = compressed_vectors.CompressedIndex(spark, str(tmp_path / "index"))
+    index.train(rows)
+    index.insert("all", rows)
+    asked = spark.createDataFrame([(i, points[i].tolist(), 3) for i in range(40)], "request_id bigint, query array<float>, k int")
+    whole = sorted(map(tuple, index.search(asked, probes=2).collect()))
+    for name, size in {"ROW_BLOCK": 20, "ROW_BLOCKS": 2, "REQUEST_BLOCK": 4, "REQUEST_BLOCKS": 2}.items():
+        monkeypatch.setattr(compressed_vectors, name, size)
+    met = index._meetings(asked.select("request_id", "k", "query"), 2, 12).select("list_id", F.spark_partition_id().alias("task")).distinct()
+    assert all(row["count"] > 2 for row in met.groupBy("list_id").count().collect())
+    assert whole == sorted(map(tuple, index.search(asked, probes=2).collect())) and len(whole) == 120
+
+
 def test_documents_join_the_table_that_is_named(spark, data_dir, tmp_path):
     from civicspark.plans import vectors
 
