@@ -206,6 +206,20 @@ def test_queries_build_the_parts_of_the_graph_that_they_need(spark, data_dir):
     assert graph.graph_triple_count(spark, source).first()[0] == whole.count() == whole.select(*TRIPLE_KEY).distinct().count()
 
 
+def test_graph_is_stored_with_a_file_open_for_every_predicate(spark, tmp_path, monkeypatch):
+    """So no task sorts its triples by predicate first."""
+    from pyspark.sql import DataFrameWriter
+
+    key, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *args: (seen.append(int(spark.conf.get(key))), write(self, *args)))
+    before = spark.conf.get(key)
+    rows = [_iri(EX + str(i), EX + f"p{i % 5}", None if i == 7 else EX + "o") for i in range(40)]
+    graph.store_graph(_triples(spark, rows), str(tmp_path / "graph"))
+    assert seen[0] >= 5 and spark.conf.get(key) == before
+    stored = graph.read_graph(spark, str(tmp_path / "graph")).collect()
+    assert sorted(tuple(r[:3]) for r in stored if r.o) == sorted(r[:3] for r in rows if r[2]) and len(stored) == len(rows)
+
+
 def test_tables_that_share_files_share_blank_nodes(spark, data_dir, tmp_path):
     """Every row is said to be from one made-up file."""
     import shutil
