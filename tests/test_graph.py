@@ -220,6 +220,18 @@ def test_graph_is_stored_with_a_file_open_for_every_predicate(spark, tmp_path, m
     assert sorted(tuple(r[:3]) for r in stored if r.o) == sorted(r[:3] for r in rows if r[2]) and len(stored) == len(rows)
 
 
+def test_tasks_read_less_while_a_graph_is_stored(spark):
+    from civicspark.session import smaller_tasks
+
+    files, shuffles = keys = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = [spark.conf.get(k) for k in keys]
+    spark.conf.set(files, "1m")
+    with smaller_tasks(spark, graph.TASK_BYTES):
+        assert [int(spark.conf.get(k)) for k in keys] == [1 << 20, graph.TASK_BYTES]
+    assert (spark.conf.get(files), spark.conf.get(shuffles)) == ("1m", before[1])
+    spark.conf.set(files, before[0])
+
+
 def test_tables_that_share_files_share_blank_nodes(spark, data_dir, tmp_path):
     """Every row is said to be from one made-up file."""
     import shutil
